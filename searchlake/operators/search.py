@@ -1,8 +1,8 @@
 """Search-performance reports over raw impressions.
 
 Every report first removes re-delivered copies (rows sharing an ``impression_id`` are
-identical). The dedup shuffles on ``impression_id``, a unique key, so a hot client spreads
-over all tasks; the report aggregation that follows is partial (map-side) before its own,
+identical). The dedup shuffles on a hash of the whole projected row, which includes the
+unique ``impression_id``, so a hot client spreads over all tasks; the report aggregation that follows is partial (map-side) before its own,
 much smaller, shuffle.
 """
 
@@ -18,7 +18,10 @@ NO_FILTER = "0"
 
 
 def dedupe_impressions(impressions: DataFrame) -> DataFrame:
-    return impressions.dropDuplicates(["impression_id"])
+    """Drop re-delivered copies. Copies share every column, so a distinct over the projected
+    columns (which include ``impression_id``) equals a dedup by id, and it stays a hash
+    aggregation instead of a sort-based ``first()`` per column."""
+    return impressions.distinct()
 
 
 def with_day(impressions: DataFrame) -> DataFrame:

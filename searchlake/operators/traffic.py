@@ -25,7 +25,8 @@ NO_VALUE = "0"
 
 
 def dedupe_hits(hits: DataFrame) -> DataFrame:
-    return hits.dropDuplicates(["hit_id"])
+    """Drop repeated copies (rows sharing a ``hit_id`` are identical) with a hash distinct."""
+    return hits.distinct()
 
 
 def sessionize(hits: DataFrame) -> DataFrame:
