@@ -55,3 +55,27 @@ def pending_traffic_days(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
 def pending_rank_periods(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return periods.rank_windows(_registry(spark, root), as_of).select(
         "client_id", "account_id", "frequency", "start_key", "end_key", "pending_count")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PENDING_SEARCH_DAYS_SQL = """
+SELECT client_id, CAST(unnest(generate_series(search_last_pull + 1, DATE '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS day
+FROM client_registry WHERE search_last_pull IS NOT NULL AND search_last_pull + 1 <= DATE '2024-03-31'
+"""
+
+CRAWL_ERROR_REQUESTS_SQL = """
+SELECT client_id, site_url, category, 'web' AS platform
+FROM client_registry, (VALUES ('authPermissions'), ('notFollowed'), ('notFound'), ('other'), ('serverError'),
+                              ('soft404')) c(category)
+WHERE site_url IS NOT NULL
+"""
+
+NORMALIZE_CLIENT_REGISTRY_SQL = """
+SELECT client_id, regexp_replace(site_url, '/$', '') AS site_url, split_part(trim(view_ref), '=', 1) AS property_id,
+       CAST(split_part(split_part(trim(view_ref), '=', 1), '-', 2) AS BIGINT) AS ga_account_id,
+       CAST(split_part(trim(view_ref), '=', 2) AS BIGINT) AS view_id, traffic_table,
+       list_filter([lower(name), extra_brand], lambda x: x IS NOT NULL) AS brands
+FROM client_registry
+WHERE view_ref IS NOT NULL AND traffic_table IS NOT NULL AND regexp_matches(trim(view_ref), '^UA-[0-9]+-[0-9]+=[0-9]+$')
+"""

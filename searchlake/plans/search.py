@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from searchlake.functions.dates import utc_day
 from searchlake.functions.similarity import best_token_set_ratio
-from searchlake.functions.text import brand_terms, local_flag, question_flag
+from searchlake.functions.text import LOCAL_WORDS, QUESTION_WORDS, brand_terms, local_flag, question_flag
 from searchlake.operators import publishing, search
 from searchlake.plans.common import AS_OF
 from searchlake.tables import (
@@ -170,3 +170,144 @@ def client_data_freshness(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
                 F.datediff(yesterday, "traffic_last_pull").cast("int").alias("traffic_lag_days"),
                 utc_day("_ts").alias("last_impression_day"), utc_day("_hts").alias("last_hit_day"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement restates a job over the tables registered as views under their names;
+# the tests compare the job's rows with it.
+
+_UTC_DAY = "CAST(timezone('UTC', {ts}) AS DATE)"
+_CLICKS = "CAST(count(*) FILTER (WHERE clicked) AS BIGINT)"
+
+
+def _search_report_sql(dim: str, where: str = "") -> str:
+    return f"""
+WITH imp AS (SELECT DISTINCT impression_id, client_id, event_ts, {dim}, clicked, position
+             FROM search_impressions {where})
+SELECT client_id, {_UTC_DAY.format(ts='event_ts')} AS day, {dim}, {_CLICKS} AS clicks,
+       CAST(count(*) AS BIGINT) AS impressions, count(*) FILTER (WHERE clicked) / count(*) AS ctr,
+       avg(position) AS position
+FROM imp GROUP BY 1, 2, 3
+"""
+
+
+SEARCH_PAGE_REPORT_SQL = _search_report_sql("page")
+SEARCH_QUERY_REPORT_SQL = _search_report_sql("query")
+SEARCH_DEVICE_REPORT_SQL = _search_report_sql("page", "WHERE device = 'MOBILE'")
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH imp AS (SELECT DISTINCT impression_id, client_id, event_ts, logged_at FROM search_impressions),
+d AS (SELECT *, {_UTC_DAY.format(ts='event_ts')} AS day FROM imp)
+SELECT client_id, day, CAST(count(*) AS BIGINT) AS impressions,
+       CAST(count(*) FILTER (WHERE timezone('UTC', logged_at) >= CAST(day AS TIMESTAMP) + INTERVAL 3 DAY) AS BIGINT)
+         AS late,
+       count(*) FILTER (WHERE timezone('UTC', logged_at) >= CAST(day AS TIMESTAMP) + INTERVAL 3 DAY) / count(*)
+         AS late_share,
+       max(epoch_us(logged_at) - epoch_us(event_ts)) / 3600000000.0 AS max_delay_hours
+FROM d GROUP BY 1, 2
+"""
+
+WEEKLY_SEARCH_TREND_SQL = f"""
+WITH imp AS (SELECT DISTINCT impression_id, client_id, event_ts, clicked FROM search_impressions),
+w AS (SELECT client_id, CAST(date_trunc('week', {_UTC_DAY.format(ts='event_ts')}) AS DATE) AS week_start,
+             {_CLICKS} AS clicks, CAST(count(*) AS BIGINT) AS impressions
+      FROM imp GROUP BY 1, 2),
+f AS (SELECT client_id, min(week_start) AS first_week FROM w GROUP BY 1),
+j AS (SELECT w.*, CASE WHEN w.week_start = f.first_week THEN NULL ELSE coalesce(p.clicks, 0) END AS prev_clicks
+      FROM w JOIN f USING (client_id)
+      LEFT JOIN w p ON p.client_id = w.client_id AND p.week_start = w.week_start - 7)
+SELECT client_id, week_start, clicks, impressions, clicks / impressions AS ctr, CAST(prev_clicks AS BIGINT) AS prev_clicks,
+       CAST(clicks - prev_clicks AS BIGINT) AS click_change
+FROM j
+"""
+
+TOP_QUERIES_PER_PAGE_SQL = f"""
+WITH imp AS (SELECT DISTINCT impression_id, client_id, page, query, clicked FROM search_impressions
+             WHERE query IS NOT NULL),
+c AS (SELECT client_id, page, query, {_CLICKS} AS clicks, CAST(count(*) AS BIGINT) AS impressions
+      FROM imp GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY client_id, page
+                                   ORDER BY clicks DESC, impressions DESC, query ASC) AS rank FROM c)
+SELECT client_id, page, CAST(rank AS INTEGER) AS rank, query, clicks, impressions FROM r WHERE rank <= 5
+"""
+
+MISSING_SEARCH_DAYS_SQL = """
+WITH r AS (SELECT client_id, min(report_date) AS lo, max(report_date) AS hi FROM published_search_pages GROUP BY 1),
+days AS (SELECT client_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM r)
+SELECT client_id, day FROM days
+WHERE NOT EXISTS (SELECT 1 FROM published_search_pages p WHERE p.client_id = days.client_id AND p.report_date = days.day)
+"""
+
+DEDUPE_PUBLISHED_SEARCH_PAGES_SQL = """
+SELECT client_id, input_type, load_date, report_date, page_path, clicks, impressions, ctr, position FROM (
+  SELECT *, row_number() OVER (PARTITION BY client_id, report_date, page_path
+                               ORDER BY load_date DESC, impressions DESC, clicks DESC) AS rn
+  FROM published_search_pages WHERE page_path IS NOT NULL) WHERE rn = 1
+"""
+
+PUBLISH_STAGED_SEARCH_PAGES_SQL = f"""
+WITH imp AS (SELECT DISTINCT impression_id, client_id, event_ts, page, clicked, position FROM search_impressions),
+rep AS (SELECT client_id, {_UTC_DAY.format(ts='event_ts')} AS day, page, {_CLICKS} AS clicks,
+               CAST(count(*) AS BIGINT) AS impressions, count(*) FILTER (WHERE clicked) / count(*) AS ctr,
+               avg(position) AS position FROM imp GROUP BY 1, 2, 3),
+staged AS (SELECT client_id, 'auto' AS input_type, DATE '2024-04-01' AS load_date, day AS report_date,
+                  page AS page_path, clicks, impressions, ctr, position, 1 AS staged
+           FROM rep WHERE day BETWEEN DATE '2024-02-20' AND DATE '2024-03-31'),
+rows_ AS (SELECT client_id, input_type, load_date, report_date, page_path, clicks, impressions, ctr, position,
+                 0 AS staged FROM published_search_pages
+          UNION ALL SELECT * FROM staged)
+SELECT client_id, input_type, load_date, report_date, page_path, clicks, impressions, ctr, position FROM (
+  SELECT *, row_number() OVER (PARTITION BY client_id, report_date, page_path
+                               ORDER BY load_date DESC, staged DESC, impressions DESC, clicks DESC) AS rn
+  FROM rows_ WHERE client_id IS NOT NULL AND report_date IS NOT NULL AND page_path IS NOT NULL) WHERE rn = 1
+"""
+
+ADVANCE_SEARCH_CURSORS_SQL = """
+SELECT r.client_id, r.search_last_pull AS previous_cursor, p.latest_loaded,
+       CASE WHEN r.search_last_pull IS NULL THEN p.latest_loaded
+            WHEN p.latest_loaded IS NULL THEN r.search_last_pull
+            ELSE greatest(r.search_last_pull, p.latest_loaded) END AS new_cursor
+FROM client_registry r
+LEFT JOIN (SELECT client_id, max(report_date) AS latest_loaded FROM published_search_pages GROUP BY 1) p USING (client_id)
+"""
+
+CLIENT_DATA_FRESHNESS_SQL = f"""
+SELECT r.client_id, CAST(DATE '2024-03-31' - r.search_last_pull AS INTEGER) AS search_lag_days,
+       CAST(DATE '2024-03-31' - r.traffic_last_pull AS INTEGER) AS traffic_lag_days,
+       i.last_impression_day, h.last_hit_day
+FROM client_registry r
+LEFT JOIN (SELECT client_id, max({_UTC_DAY.format(ts='event_ts')}) AS last_impression_day
+           FROM search_impressions GROUP BY 1) i USING (client_id)
+LEFT JOIN (SELECT client_id, max({_UTC_DAY.format(ts='hit_ts')}) AS last_hit_day FROM web_hits GROUP BY 1) h
+  USING (client_id)
+"""
+
+_LOCAL_LIST = "[" + ", ".join(f"'{w}'" for w in LOCAL_WORDS) + "]"
+_QUESTION_LIST = "[" + ", ".join(f"'{w}'" for w in QUESTION_WORDS) + "]"
+_TOKENS = r"string_split_regex(lower(query), '[ \t\n\v\f\r]+')"
+
+QUERY_INTENT_FLAGS_SQL = f"""
+WITH q AS (SELECT DISTINCT query FROM search_impressions WHERE query IS NOT NULL),
+t AS (SELECT query, {_TOKENS} AS tokens FROM q)
+SELECT query, CAST(list_has_any(tokens, {_LOCAL_LIST}) AS INTEGER) AS local,
+       CAST(list_has_any(tokens, {_QUESTION_LIST}) AS INTEGER) AS question FROM t
+"""
+
+INTENT_SEARCH_REPORT_SQL = f"""
+WITH imp AS (SELECT DISTINCT impression_id, client_id, event_ts, query, clicked, position FROM search_impressions
+             WHERE query IS NOT NULL),
+t AS (SELECT *, {_TOKENS} AS tokens FROM imp)
+SELECT client_id, {_UTC_DAY.format(ts='event_ts')} AS day,
+       CAST(list_has_any(tokens, {_LOCAL_LIST}) AS INTEGER) AS local,
+       CAST(list_has_any(tokens, {_QUESTION_LIST}) AS INTEGER) AS question,
+       CAST(count(*) AS BIGINT) AS impressions, {_CLICKS} AS clicks,
+       count(*) FILTER (WHERE clicked) / count(*) AS ctr, avg(position) AS position
+FROM t GROUP BY 1, 2, 3, 4
+"""
+
+APPROX_HEAVY_QUERIES_SQL = """
+WITH imp AS (SELECT DISTINCT impression_id, client_id, query FROM search_impressions WHERE query IS NOT NULL),
+c AS (SELECT client_id, query, count(*) AS n FROM imp GROUP BY 1, 2),
+t AS (SELECT client_id, sum(n) AS total FROM c GROUP BY 1)
+SELECT client_id, query, CAST(n AS DOUBLE) AS est_impressions FROM c JOIN t USING (client_id) WHERE n >= 0.01 * total
+"""
