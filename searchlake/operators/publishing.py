@@ -68,6 +68,8 @@ def merge_rows(existing: DataFrame, staged: DataFrame, keys, preference) -> Data
 def publish(spark: SparkSession, staged: DataFrame, target: str, keys, preference, partition_col: str,
             staging: str) -> None:
     """Merge ``staged`` into the Parquet table at ``target``, replacing only touched partitions."""
+    if staged.isEmpty():
+        return
     touched = staged.select(partition_col).distinct()
     try:
         existing = spark.read.parquet(target).join(touched, partition_col, "left_semi")
