@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from searchlake.functions.html import result_card
 from searchlake.functions.rating import diamond_rating
 from searchlake.functions.similarity import similarity_scores
+from searchlake.session import spread_for_python
 from searchlake.functions.text import ascii_only, clean_name, has_non_ascii, percent_encode
 
 MATCH_THRESHOLD = 80
@@ -85,7 +86,7 @@ def name_pairs(roster: DataFrame, cards: DataFrame) -> DataFrame:
 
 def score_pairs(pairs: DataFrame) -> DataFrame:
     """Four similarity scores per pair; each distinct (name, card_name) is scored once."""
-    distinct = pairs.select("name", "card_name").distinct()
+    distinct = spread_for_python(pairs.select("name", "card_name").distinct(), "name", "card_name")
     scored = distinct.select("name", "card_name", similarity_scores("name", "card_name").alias("s"))
     return pairs.join(scored, [pairs["name"].eqNullSafe(scored["name"]), pairs["card_name"] == scored["card_name"]]) \
         .select(pairs["location_id"], pairs["name_form"], *[F.col("s." + n).alias(n) for n in SCORE_NAMES])

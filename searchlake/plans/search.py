@@ -12,6 +12,7 @@ from searchlake.functions.similarity import best_token_set_ratio
 from searchlake.functions.text import LOCAL_WORDS, QUESTION_WORDS, brand_terms, local_flag, question_flag
 from searchlake.operators import publishing, search
 from searchlake.plans.common import AS_OF
+from searchlake.session import spread_for_python
 from searchlake.tables import (
     CLIENT_REGISTRY, PUBLISHED_SEARCH_PAGES, SEARCH_IMPRESSIONS, WEB_HITS, read_table,
 )
@@ -63,7 +64,8 @@ def classify_queries(impressions: DataFrame, registry: DataFrame) -> DataFrame:
     The brand score is the best token_set_ratio of the client's lower-cased brand terms
     against the lower-cased query; 75 or more is Branded.
     """
-    pairs = impressions.where(F.col("query").isNotNull()).select("client_id", "query").distinct()
+    pairs = spread_for_python(
+        impressions.where(F.col("query").isNotNull()).select("client_id", "query").distinct(), "client_id", "query")
     brands = registry.select("client_id", brand_terms("name", "extra_brand").alias("brands"))
     scored = pairs.join(brands, "client_id", "left").withColumn(
         "brand_score", best_token_set_ratio(F.col("query"), F.col("brands")))

@@ -46,3 +46,14 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/searchlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_for_python(df, *cols):
+    """Hash-repartition rows headed for a Python (Arrow) UDF over the configured shuffle partitions.
+
+    A small shuffle output is otherwise coalesced into one or two partitions, which would
+    run the per-row Python work in as many tasks. Hashing on ``cols`` keeps the layout
+    deterministic, so a retried task sees the same rows.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
