@@ -81,6 +81,15 @@ def publish(spark: SparkSession, staged: DataFrame, target: str, keys, preferenc
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(partition_col).parquet(target))
 
 
+def append_facts(df: DataFrame, target: str, partition_cols=(), fmt: str = "parquet", options: dict | None = None) -> None:
+    """Append rows to a fact table: partitioned Parquet, or a JDBC table with batched inserts."""
+    if fmt == "jdbc":
+        df.write.format("jdbc").options(**{"batchsize": "10000", **(options or {}), "dbtable": target}) \
+            .mode("append").save()
+        return
+    df.write.mode("append").partitionBy(*partition_cols).parquet(target)
+
+
 def load_log(rows_per_day: DataFrame, table_name: str, client_col: str = "client_id",
              date_col: str = "date") -> DataFrame:
     """Per client and day: rows loaded, the table, and Complete (or Error with 0 rows when failed)."""
