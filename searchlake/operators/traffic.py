@@ -30,16 +30,18 @@ def dedupe_hits(hits: DataFrame) -> DataFrame:
 
 
 def sessionize(hits: DataFrame) -> DataFrame:
-    """Add landing page, hit count and the gap in whole seconds to the next hit of the session."""
-    session = Window.partitionBy("client_id", "session_id")
-    ordered = session.orderBy("hit_ts", "hit_id")
+    """Add landing page, hit count and the gap in whole seconds to the next hit of the session.
+
+    Every session function uses the same partitioning and order, so they share one sort.
+    """
+    ordered = Window.partitionBy("client_id", "session_id").orderBy("hit_ts", "hit_id")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     next_ts = F.lead("hit_ts").over(ordered)
     gap = F.coalesce(F.floor((F.unix_micros(next_ts) - F.unix_micros("hit_ts")) / F.lit(MICROS_PER_SECOND)),
                      F.lit(0))
     return (
         hits.withColumn("landing_page", F.first("page_path").over(whole))
-        .withColumn("session_hits", F.count(F.lit(1)).over(session))
+        .withColumn("session_hits", F.count(F.lit(1)).over(whole))
         .withColumn("gap", gap.cast("long"))
     )
 
@@ -75,7 +77,8 @@ def traffic_report(hits: DataFrame, client_specs: DataFrame) -> DataFrame:
         return F.try_element_at(F.col("dv"), F.col(name_col))
 
     in_segment = F.coalesce(lookup("segment_dim") == F.col("segment_value"), F.lit(False))
-    seg_window = Window.partitionBy("client_id", "session_id")
+    seg_window = Window.partitionBy("client_id", "session_id").orderBy("hit_ts", "hit_id").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumn("session_in_segment", F.max(in_segment.cast("int")).over(seg_window) == 1)
     keep = (
         ((F.col("filter_dim") == NO_VALUE) | F.coalesce(lookup("filter_dim") == F.col("filter_value"), F.lit(False)))
@@ -83,9 +86,9 @@ def traffic_report(hits: DataFrame, client_specs: DataFrame) -> DataFrame:
     )
     dims = F.transform(F.filter("dimensions", lambda d: d != "date"), lambda d: F.try_element_at(F.col("dv"), d))
     hit_rows = rows.where(keep).withColumn("dims", dims)
-    group = ["client_id", "spec_name", "date", "dims"]
+    # The metric list is constant per client; keeping it in the key avoids a non-hashable buffer.
+    group = ["client_id", "spec_name", "date", "dims", "metrics"]
     per_session = hit_rows.groupBy(*group, "session_id").agg(
-        F.first("metrics").alias("metrics"),
         F.max(F.col("session_hits") == 1).alias("bounce"),
         F.count_if(F.col("hit_type") == "pageview").alias("pageviews"),
         F.count_if(F.col("hit_type") == "goal").alias("goals"),
@@ -94,7 +97,6 @@ def traffic_report(hits: DataFrame, client_specs: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("hit_type") == "pageview", F.col("gap"))).alias("time_on_page"),
     )
     per_group = per_session.groupBy(*group).agg(
-        F.first("metrics").alias("metrics"),
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("bounce").alias("bounces"),
         F.sum("pageviews").alias("pageviews"),
@@ -104,9 +106,10 @@ def traffic_report(hits: DataFrame, client_specs: DataFrame) -> DataFrame:
         F.coalesce(F.sum("time_on_page"), F.lit(0)).alias("timeOnPage"),
     )
     values = F.create_map(*[x for m in METRICS for x in (F.lit(m), F.col(m).cast("double"))])
+    out = ["client_id", "spec_name", "date", "dims"]
     return (
-        per_group.select(*group, F.explode("metrics").alias("metric"), values.alias("_values"))
-        .select(*group, "metric", F.try_element_at(F.col("_values"), F.col("metric")).alias("value"))
+        per_group.select(*out, F.explode("metrics").alias("metric"), values.alias("_values"))
+        .select(*out, "metric", F.try_element_at(F.col("_values"), F.col("metric")).alias("value"))
     )
 
 

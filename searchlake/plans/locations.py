@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlake.operators import locations as loc
 from searchlake.plans.common import DIRECTORY_SEARCH_BASE
+from searchlake.session import materialize
 from searchlake.tables import LOCATION_ROSTER, RESULT_PAGES, read_table
 
 
@@ -42,19 +43,19 @@ def location_name_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_locations_exact(spark: SparkSession, root: str) -> DataFrame:
-    roster, cards = _roster(spark, root), _latest_cards(spark, root)
+    roster, cards = _roster(spark, root), materialize(_latest_cards(spark, root))
     return loc.rating_report(roster, loc.exact_matches(roster, cards), loc.ratings(cards))
 
 
 def enrich_locations_fuzzy(spark: SparkSession, root: str) -> DataFrame:
-    roster, cards = _roster(spark, root), _latest_cards(spark, root)
+    roster, cards = _roster(spark, root), materialize(_latest_cards(spark, root))
     matched = loc.fuzzy_matches(loc.name_similarity(roster, cards), roster)
     return loc.rating_report(roster, matched, loc.ratings(cards))
 
 
 def location_match_audit(spark: SparkSession, root: str) -> DataFrame:
-    roster, cards = _roster(spark, root), _latest_cards(spark, root)
-    similarity = loc.name_similarity(roster, cards)
+    roster, cards = _roster(spark, root), materialize(_latest_cards(spark, root))
+    similarity = materialize(loc.name_similarity(roster, cards))
     return loc.match_audit(roster, cards, loc.exact_matches(roster, cards), loc.fuzzy_matches(similarity, roster),
                            loc.best_scores(similarity))
 

@@ -57,3 +57,12 @@ def spread_for_python(df, *cols):
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *cols)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where an expensive intermediate (for example Python-parsed cards) feeds several branches.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
