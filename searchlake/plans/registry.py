@@ -79,3 +79,49 @@ SELECT client_id, regexp_replace(site_url, '/$', '') AS site_url, split_part(tri
 FROM client_registry
 WHERE view_ref IS NOT NULL AND traffic_table IS NOT NULL AND regexp_matches(trim(view_ref), '^UA-[0-9]+-[0-9]+=[0-9]+$')
 """
+
+PENDING_RANK_PERIODS_SQL = """
+WITH c AS (SELECT client_id, account_id, rank_last_pull AS d,
+                  CASE WHEN rank_frequency = 'weekly' THEN 'weekly' ELSE 'monthly' END AS frequency
+           FROM client_registry WHERE account_id IS NOT NULL AND rank_last_pull IS NOT NULL),
+e AS (SELECT *, CASE WHEN frequency = 'weekly' THEN DATE '2024-03-25' ELSE DATE '2024-03-01' END AS ed FROM c)
+SELECT client_id, account_id, frequency,
+       CAST(CASE WHEN frequency = 'weekly' THEN isoyear(d) * 100 + week(d) ELSE year(d) * 100 + month(d) END AS INTEGER)
+         AS start_key,
+       CAST(CASE WHEN frequency = 'weekly' THEN isoyear(ed) * 100 + week(ed) ELSE year(ed) * 100 + month(ed) END
+            AS INTEGER) AS end_key,
+       CAST(greatest(0, CASE WHEN frequency = 'weekly'
+                             THEN (CAST(date_trunc('week', ed) AS DATE) - CAST(date_trunc('week', d) AS DATE)) // 7
+                             ELSE (year(ed) * 12 + month(ed)) - (year(d) * 12 + month(d)) END) AS INTEGER)
+         AS pending_count
+FROM e
+"""
+
+ATTACH_TRAFFIC_SPECS_SQL = """
+WITH specs AS (SELECT * FROM report_specs QUALIFY row_number() OVER (PARTITION BY spec_name ORDER BY version DESC) = 1)
+SELECT r.client_id, r.traffic_table, s.version, s.dimensions, s.metrics, nullif(s.filter_dim, '0') AS filter_dim,
+       nullif(s.filter_value, '0') AS filter_value, nullif(s.segment_dim, '0') AS segment_dim,
+       nullif(s.segment_value, '0') AS segment_value
+FROM client_registry r LEFT JOIN specs s ON s.spec_name = r.traffic_table
+WHERE r.traffic_table IS NOT NULL
+"""
+
+VALIDATE_CLIENT_REGISTRY_SQL = """
+WITH specs AS (SELECT * FROM report_specs QUALIFY row_number() OVER (PARTITION BY spec_name ORDER BY version DESC) = 1),
+p AS (SELECT r.client_id, list_filter([
+        CASE WHEN r.site_url IS NULL THEN 'no_site_url' END,
+        CASE WHEN r.view_ref IS NULL OR NOT regexp_matches(trim(r.view_ref), '^UA-[0-9]+-[0-9]+=[0-9]+$')
+             THEN 'bad_view_ref' END,
+        CASE WHEN t.spec_name IS NULL THEN 'unknown_traffic_spec' END,
+        CASE WHEN r.search_last_pull IS NULL THEN 'no_search_cursor' END,
+        CASE WHEN r.traffic_last_pull IS NULL THEN 'no_traffic_cursor' END,
+        CASE WHEN r.account_id IS NOT NULL AND coalesce(r.rank_frequency NOT IN ('weekly', 'monthly'), true)
+             THEN 'bad_rank_frequency' END,
+        CASE WHEN r.account_id IS NOT NULL AND k.spec_name IS NULL THEN 'unknown_keyword_spec' END,
+        CASE WHEN r.account_id IS NOT NULL AND k.spec_name IS NOT NULL
+              AND (CASE WHEN r.rank_frequency = 'weekly' THEN 'weekly' ELSE 'monthly' END)
+                  <> coalesce(k.time_grain, '') THEN 'grain_mismatch' END], lambda x: x IS NOT NULL) AS problems
+      FROM client_registry r LEFT JOIN specs t ON t.spec_name = r.traffic_table
+      LEFT JOIN specs k ON k.spec_name = r.keyword_spec)
+SELECT client_id, problems FROM p WHERE len(problems) > 0
+"""

@@ -115,3 +115,50 @@ def crawl_errors_by_page_type(spark: SparkSession, root: str) -> DataFrame:
     return crawl_error_report(spark, root).groupBy("client_id", "category", "page_type").agg(
         F.count(F.lit(1)).alias("samples"), F.countDistinct("page_url").alias("pages"),
         F.min("first_detected").alias("first_detected"), F.max("last_crawled").alias("last_crawled"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PARAMS_KEY = ("array_to_string(list_sort(list_transform(map_entries(request_params), "
+               "lambda e: e.key || '=' || coalesce(e.value, '<null>'))), '&')")
+_VALID_BODY = "CASE WHEN json_valid(body) THEN body END"
+_GOOD = f"(http_status = 200 AND coalesce(json_type({_VALID_BODY}) = 'OBJECT', false))"
+
+LATEST_PAGES_SQL = f"""
+latest AS (SELECT * FROM api_responses
+           QUALIFY row_number() OVER (PARTITION BY kind, client_id, account_id, request_date, page_index, {_PARAMS_KEY}
+                                      ORDER BY landed_at DESC, response_id DESC) = 1)
+"""
+
+LOAD_SEARCH_RESPONSES_SQL = f"""
+WITH {LATEST_PAGES_SQL},
+good AS (SELECT * FROM latest WHERE kind = 'search' AND {_GOOD}),
+r AS (SELECT client_id, request_date,
+             unnest(from_json(json_extract(body, '$.rows'),
+                    '[{{"keys": ["VARCHAR"], "clicks": "DOUBLE", "impressions": "DOUBLE", "ctr": "DOUBLE",
+                       "position": "DOUBLE"}}]')) AS e FROM good)
+SELECT client_id AS clientID, 'auto' AS input_type, DATE '2024-04-01' AS timeStamp, request_date AS date,
+       e.keys[1] AS pagepath, CAST(e.clicks AS BIGINT) AS clicks, CAST(e.impressions AS BIGINT) AS impressions,
+       e.ctr AS ctr, e.position AS position
+FROM r
+"""
+
+SEARCH_LOAD_LOG_SQL = f"""
+WITH {LATEST_PAGES_SQL},
+pages AS (SELECT client_id, request_date, {_GOOD} AS good,
+                 CASE WHEN {_GOOD} THEN coalesce(json_array_length(body, '$.rows'), 0) ELSE 0 END AS n
+          FROM latest WHERE kind = 'search')
+SELECT client_id, request_date AS date,
+       CAST(CASE WHEN bool_and(good) THEN sum(n) ELSE 0 END AS BIGINT) AS row_count,
+       'search_pages' AS table_name, CASE WHEN bool_and(good) THEN 'Complete' ELSE 'Error' END AS status
+FROM pages GROUP BY 1, 2
+"""
+
+QUARANTINE_BAD_RESPONSES_SQL = f"""
+SELECT response_id, kind, client_id, request_date, http_status, reason FROM (
+  SELECT *, CASE WHEN http_status <> 200 THEN 'http_error'
+                 WHEN body IS NULL OR trim(body) = '' THEN 'no_body'
+                 WHEN NOT coalesce(json_type({_VALID_BODY}) = 'OBJECT', false) THEN 'malformed'
+                 WHEN json_exists({_VALID_BODY}, '$.error') THEN 'error_object' END AS reason
+  FROM api_responses) WHERE reason IS NOT NULL
+"""

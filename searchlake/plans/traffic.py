@@ -25,3 +25,55 @@ def traffic_daily_report(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_session_totals(spark: SparkSession, root: str) -> DataFrame:
     return daily_sessions(read_table(spark, root, WEB_HITS))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DIM_VALUE = """CASE {d} WHEN 'date' THEN strftime(date, '%Y-%m-%d') WHEN 'deviceCategory' THEN device_category
+  WHEN 'source' THEN source WHEN 'medium' THEN medium WHEN 'landingPagePath' THEN landing
+  WHEN 'pagePath' THEN page_path WHEN 'hitType' THEN hit_type END"""
+
+TRAFFIC_REPORT_BODY_SQL = f"""
+hits AS (SELECT DISTINCT hit_id, client_id, session_id, hit_ts, hit_type, page_path, device_category, source, medium,
+                revenue FROM web_hits),
+s1 AS (SELECT h.*, cs.spec_name, cs.dimensions, cs.metrics, cs.filter_dim, cs.filter_value, cs.segment_dim,
+              cs.segment_value, CAST(timezone('UTC', h.hit_ts) AS DATE) AS date,
+              first(page_path) OVER w AS landing, count(*) OVER w AS session_hits,
+              coalesce(CAST(floor((epoch_us(lead(hit_ts) OVER w) - epoch_us(hit_ts)) / 1000000) AS BIGINT), 0) AS gap
+       FROM hits h JOIN client_specs cs USING (client_id)
+       WINDOW w AS (PARTITION BY h.client_id, h.session_id ORDER BY h.hit_ts, h.hit_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+s2 AS (SELECT *, max(coalesce(({_DIM_VALUE.format(d='segment_dim')}) = segment_value, false))
+                   OVER (PARTITION BY client_id, session_id) AS in_segment FROM s1),
+kept AS (SELECT *, list_transform(list_filter(dimensions, lambda d: d <> 'date'),
+                                  lambda d: {_DIM_VALUE.format(d='d')}) AS dims
+         FROM s2
+         WHERE (filter_dim = '0' OR coalesce(({_DIM_VALUE.format(d='filter_dim')}) = filter_value, false))
+           AND (segment_dim = '0' OR in_segment)),
+per_session AS (SELECT client_id, spec_name, date, dims, metrics, session_id,
+                       max(session_hits) = 1 AS bounce,
+                       count(*) FILTER (WHERE hit_type = 'pageview') AS pageviews,
+                       count(*) FILTER (WHERE hit_type = 'goal') AS goals,
+                       count(*) FILTER (WHERE hit_type = 'purchase') AS transactions,
+                       sum(revenue) FILTER (WHERE hit_type = 'purchase') AS revenue,
+                       sum(gap) FILTER (WHERE hit_type = 'pageview') AS time_on_page
+                FROM kept GROUP BY 1, 2, 3, 4, 5, 6),
+per_group AS (SELECT client_id, spec_name, date, dims, metrics, count(*) AS sessions,
+                     count(*) FILTER (WHERE bounce) AS bounces, sum(pageviews) AS pageviews,
+                     sum(goals) AS goalCompletionsAll, sum(transactions) AS transactions,
+                     coalesce(sum(revenue), 0) AS transactionRevenue, coalesce(sum(time_on_page), 0) AS timeOnPage
+              FROM per_session GROUP BY 1, 2, 3, 4, 5),
+report AS (SELECT client_id, spec_name, date, dims, metric,
+                  CAST(CASE metric WHEN 'sessions' THEN sessions WHEN 'bounces' THEN bounces
+                       WHEN 'pageviews' THEN pageviews WHEN 'goalCompletionsAll' THEN goalCompletionsAll
+                       WHEN 'transactions' THEN transactions WHEN 'transactionRevenue' THEN transactionRevenue
+                       WHEN 'timeOnPage' THEN timeOnPage END AS DOUBLE) AS value
+           FROM (SELECT *, unnest(metrics) AS metric FROM per_group))
+"""
+
+TRAFFIC_DAILY_REPORT_SQL = f"""
+WITH specs AS (SELECT * FROM report_specs QUALIFY row_number() OVER (PARTITION BY spec_name ORDER BY version DESC) = 1),
+client_specs AS (SELECT r.client_id, s.* FROM client_registry r JOIN specs s ON s.spec_name = r.traffic_table),
+{TRAFFIC_REPORT_BODY_SQL}
+SELECT client_id, spec_name, date, dims, metric, value FROM report
+"""
