@@ -170,9 +170,14 @@ def flatten_keyword_rows(pages: DataFrame) -> DataFrame:
     )
 
 
+# Dimension keys of a keyword-group page; every other key is a measure.
+KEYWORD_GROUP_DIMENSIONS = ("domain", "domain:raw_name", "keywordgroup", "search_engine", "search_engine:id[0]",
+                            "search_engine[0]", "time")
+
+
 def flatten_keyword_group_rows(pages: DataFrame) -> DataFrame:
     """Keyword-group rows: the dimensions by name, and every other key (but ``time``) as a double measure."""
-    dims = F.array(*[F.lit(k) for k, _ in KEYWORD_DIMENSION_COLUMNS])
+    dims = F.array(*[F.lit(k) for k in KEYWORD_GROUP_DIMENSIONS])
     measures = F.transform_values(
         F.map_filter(F.col("v"), lambda k, _v: ~F.array_contains(dims, k)),
         lambda _k, v: v.try_cast("double"))
