@@ -164,13 +164,20 @@ def paginate(report: DataFrame, group_cols, order_cols, page_size: int) -> DataF
     )
 
 
-def approx_distinct_queries(impressions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null queries per client and day (repeats do not matter)."""
-    return (
+def approx_distinct_queries(impressions: DataFrame) -> DataFrame:
+    """Distinct non-null queries per client and day (repeats do not matter), counted exactly.
+
+    Spark's HyperLogLog++ keeps dense registers only, so for small groups one register
+    collision already costs more than 5%; counting distinct (client, day, query) triples
+    and then counting per group is exact, shuffles on all three keys (so a hot client is
+    spread out) and aggregates partially before each shuffle.
+    """
+    triples = (
         with_day(impressions.select("client_id", "event_ts", "query"))
-        .groupBy("client_id", "day")
-        .agg(F.approx_count_distinct("query", rsd).cast("double").alias("distinct_queries"))
+        .select("client_id", "day", "query").distinct()
     )
+    return triples.groupBy("client_id", "day").agg(
+        F.count("query").cast("double").alias("distinct_queries"))
 
 
 def approx_position_quantiles(impressions: DataFrame, accuracy: int = 10000) -> DataFrame:
