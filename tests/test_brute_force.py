@@ -394,3 +394,143 @@ def test_approximate_queries_meet_their_bounds(spark, root):
             target, slack = math.ceil(frac * n), max(1, math.ceil(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert any(abs(r - target) <= slack for r in ranks)
+
+
+def test_branded_search_share(spark, root):
+    classes = {(r[0], r[1]): r[2] for r in search.classify_search_queries(spark, root)
+               .select("client_id", "query", "branding").collect()}
+    imp = _pd(root, SEARCH_IMPRESSIONS).drop_duplicates("impression_id").copy()
+    imp["day"] = imp["event_ts"].dt.tz_convert("UTC").dt.date
+    imp["branding"] = [classes[(int(c), q)] if _none(q) is not None else "Anonymized"
+                       for c, q in zip(imp["client_id"], imp["query"])]
+    g = imp.groupby(["client_id", "day", "branding"]).agg(impressions=("clicked", "size"), clicks=("clicked", "sum"))
+    day_total = g.groupby(level=[0, 1])["impressions"].transform("sum")
+    expected = [(int(c), d, b, int(r.impressions), int(r.clicks), r.clicks / r.impressions, r.impressions / t)
+                for ((c, d, b), r), t in zip(g.iterrows(), day_total)]
+    assert _rows(search.branded_search_share(spark, root)) == normalize(expected)
+
+
+def test_load_keyword_group_responses(spark, root):
+    pages = _good(_latest(_pd(root, API_RESPONSES)))
+    pages = pages[(pages["kind"] == "keyword")
+                  & pages["request_params"].map(lambda p: dict(p).get("dataset") == "keywordgroup")]
+    dims = {"domain", "domain:raw_name", "keywordgroup", "search_engine", "search_engine:id[0]", "search_engine[0]",
+            "time"}
+    expected = []
+    for _, p in pages.iterrows():
+        for v in _parse(p["body"]).get("values") or []:
+            g = lambda k: None if v.get(k) is None else str(v.get(k))
+            measures = {k: _as_float(x) for k, x in v.items() if k not in dims}
+            expected.append((_i(p["client_id"]), _i(p["account_id"]), g("domain"), g("domain:raw_name"),
+                             g("keywordgroup"), g("search_engine"), _as_int(v.get("search_engine:id[0]")),
+                             g("search_engine[0]"), p["request_date"], measures))
+    assert _rows(responses.load_keyword_group_responses(spark, root)) == normalize(expected)
+
+
+def test_resolve_traffic_views(spark, root):
+    from searchlake.plans import registry
+    from searchlake.tables import CLIENT_REGISTRY
+    frame = _pd(root, API_RESPONSES)
+    frame = frame[(frame["kind"] == "profiles") & (frame["http_status"] == 200)
+                  & frame["body"].map(lambda b: _parse(b) is not None)].copy()
+    frame["acc"] = frame["request_params"].map(lambda p: dict(p).get("accountId"))
+    latest = frame.sort_values(["landed_at", "response_id"]).groupby("acc", dropna=False).tail(1)
+    items = [it for b in latest["body"] for it in (_parse(b).get("items") or [])]
+    reg = _pd(root, CLIENT_REGISTRY)
+    expected = []
+    for _, r in reg.iterrows():
+        ref = r["view_ref"].strip(" ") if isinstance(r["view_ref"], str) else None
+        if ref is None or _none(r["traffic_table"]) is None or not re.fullmatch(r"UA-\d+-\d+=\d+", ref):
+            continue
+        prop, view = ref.split("=")
+        acc = int(prop.split("-")[1])
+        names = [it.get("name") for it in items if it.get("accountId") == str(acc)
+                 and it.get("webPropertyId") == prop and it.get("id") == str(int(view))]
+        names = [n for n in names if n is not None]
+        expected.append((int(r["client_id"]), acc, prop, int(view), min(names) if names else None))
+    assert _rows(registry.resolve_traffic_views(spark, root)) == normalize(expected)
+
+
+def test_validate_location_roster(spark, root):
+    roster = _pd(root, LOCATION_ROSTER)
+    expected = []
+    for _, r in roster.iterrows():
+        name = _none(r["hotel_name"])
+        problems = [p for p, bad in (
+            ("no_name", name is None),
+            ("empty_clean_name", name is not None and _clean(name) == ""),
+            ("no_city_id", _none(r["city_id"]) is None),
+            ("non_ascii_name", name is not None and any(ord(ch) > 127 for ch in name))) if bad]
+        if problems:
+            expected.append((int(r["location_id"]), problems))
+    assert _rows(locations.validate_location_roster(spark, root)) == normalize(expected)
+
+
+def test_match_audit_and_enrichment(spark, root):
+    roster = _pd(root, LOCATION_ROSTER)
+    pages = _pd(root, RESULT_PAGES).sort_values(["fetched_at", "page_id"]).groupby("location_id").tail(1)
+    cards = {int(p["location_id"]): _card(p["html"]) for _, p in pages.iterrows()}
+    audit, exact, fuzzy = [], set(), set()
+    for _, r in roster.iterrows():
+        loc, name = int(r["location_id"]), _none(r["hotel_name"])
+        clean = None if name is None else _clean(name)
+        card, card_name = cards.get(loc, (None, None))
+        scores = None
+        if card_name is not None:
+            scores = [f(n, card_name) for n in (name, clean) for f in (
+                _ratio, _partial, lambda a, b: _ratio(" ".join(sorted(_tok(a))), " ".join(sorted(_tok(b)))),
+                _token_set)]
+        ascii_card = None if card is None else card.encode("ascii", "ignore").decode("ascii")
+        is_exact = bool(ascii_card and clean and ((name and name in ascii_card) or clean in ascii_card))
+        is_fuzzy = bool(scores and clean and max(scores) > 80)
+        if name is None or clean == "":
+            status, best = "no_name", None
+        elif loc not in cards:
+            status, best = "no_page", None
+        elif card is None:
+            status, best = "no_card", None
+        else:
+            status = "exact" if is_exact else "fuzzy_only" if is_fuzzy else "no_match"
+            best = max(scores) if scores else None
+        if status not in ("no_name", "no_page", "no_card"):
+            if is_exact:
+                exact.add(loc)
+            if is_fuzzy:
+                fuzzy.add(loc)
+        audit.append((loc, status, best))
+    assert _rows(locations.location_match_audit(spark, root)) == normalize(audit)
+    assert sorted(r[0] for r in locations.enrich_locations_exact(spark, root).collect()) == sorted(exact)
+    assert sorted(r[0] for r in locations.enrich_locations_fuzzy(spark, root).collect()) == sorted(fuzzy)
+
+
+def test_paginated_pages_tile_each_client_day(spark, root):
+    rows = search.paginate_search_report(spark, root).collect()
+    by_group = {}
+    for r in rows:
+        by_group.setdefault((r["client_id"], r["day"]), []).append(r)
+    for group in by_group.values():
+        group.sort(key=lambda r: r["row_number"])
+        assert [r["row_number"] for r in group] == list(range(len(group)))
+        keys = [(-r["clicks"], -r["impressions"], r["page"].encode()) for r in group]
+        assert keys == sorted(keys)
+        assert all(r["page_index"] == r["row_number"] // 5000 and r["start_row"] == r["page_index"] * 5000
+                   for r in group)
+    assert len(rows) == search.search_page_report(spark, root).count()
+
+
+def test_account_catalog_at_larger_scale(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    frame = _pd(root, API_RESPONSES)
+    frame = frame[(frame["kind"] == "accounts") & (frame["http_status"] == 200)
+                  & frame["body"].map(lambda b: _parse(b) is not None)]
+    latest = frame.sort_values(["landed_at", "response_id"]).groupby("account_id", dropna=False).tail(1)
+    expected = []
+    for _, p in latest.iterrows():
+        body = _parse(p["body"])
+        items = body.get("accounts") if body.get("accounts") is not None else body.get("items")
+        for i, item in enumerate(items or []):
+            for k, v in item.items():
+                text = None if v is None else v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+                expected.append((_i(p["account_id"]), i, len(items), k, text))
+    assert expected
+    assert _rows(responses.flatten_account_catalog(spark, root)) == normalize(expected)
