@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from searchlake.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, day_start_micros, utc_day, week_start
 from searchlake.functions.text import local_flag, question_flag
-
-NO_FILTER = "0"
-
+from searchlake.operators.filters import filter_dimensions
 
 def dedupe_impressions(impressions: DataFrame) -> DataFrame:
     """Drop re-delivered copies. Copies share every column, so a distinct over the projected
@@ -47,8 +45,7 @@ def search_report(impressions: DataFrame, dimensions=("page",), device: str | No
     ``device`` restricts to one device, as a device-filtered vendor request does; ``'0'`` or
     ``None`` means no filter. The filter is applied before the dedup so it reaches the scan.
     """
-    if device is not None and device != NO_FILTER:
-        impressions = impressions.where(F.col("device") == device)
+    impressions = filter_dimensions(impressions, [("device", device)])
     dims = list(dimensions)
     report = (
         with_day(dedupe_impressions(impressions.select("impression_id", "client_id", "event_ts", "clicked",

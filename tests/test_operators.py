@@ -239,3 +239,26 @@ def test_location_matching_and_audit(spark):
     assert audit[1] == ("exact", 100) and audit[2][0] == "no_name" and audit[3] == ("no_name", None)
     assert audit[4][0] == "fuzzy_only" and audit[5][0] == "fuzzy_only" and audit[6] == ("no_card", None)
     assert audit[7][0] == "no_match" and audit[7][1] <= 80
+
+
+def test_filters(spark):
+    from searchlake.operators.filters import filter_dimensions, filter_periods, filter_segment
+    df = spark.createDataFrame([(1, "MOBILE"), (2, "DESKTOP")], "id int, device string")
+    assert filter_dimensions(df, [("device", "0")]).count() == 2
+    assert [r[0] for r in filter_dimensions(df, [("device", "MOBILE")]).collect()] == [1]
+    facts = spark.createDataFrame([(1, D(2024, 1, 1)), (1, D(2024, 2, 1)), (2, D(2024, 2, 1))], "client_id int, t date")
+    windows = spark.createDataFrame([(1, D(2024, 2, 1), D(2024, 3, 1))], "client_id int, first_start date, last_start date")
+    assert [tuple(r) for r in filter_periods(facts, windows, F.col("t")).collect()] == [(1, D(2024, 2, 1))]
+    hits = spark.createDataFrame([(1, "a", "referral"), (1, "a", "organic"), (1, "b", "organic")],
+                                 "client_id int, session_id string, medium string")
+    kept = filter_segment(hits, F.col("medium") == "referral").collect()
+    assert sorted((r["session_id"], r["medium"]) for r in kept) == [("a", "organic"), ("a", "referral")]
+
+
+def test_keyword_report_column_layout():
+    from searchlake.operators.publishing import report_columns
+    from searchlake.plans.loads import GROUP_DIMENSIONS, RANK_COLUMNS
+    dims = ["domain", "domain:raw_name", "keyword", "search_engine", "search_engine:id[0]", "search_engine[0]", "time"]
+    assert report_columns(dims, ["rank", "search_volume", "blended_rank"]) == list(RANK_COLUMNS[4:])
+    group_dims = [d if d != "keyword" else "keywordgroup" for d in dims]
+    assert report_columns(group_dims, [])[:7] == list(GROUP_DIMENSIONS)
