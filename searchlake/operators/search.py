@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from searchlake.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, day_start_micros, utc_day, week_start
 from searchlake.functions.text import local_flag, question_flag
 from searchlake.operators.filters import filter_dimensions
+from searchlake.session import materialize
 
 def dedupe_impressions(impressions: DataFrame) -> DataFrame:
     """Drop re-delivered copies. Copies share every column, so a distinct over the projected
@@ -151,13 +152,37 @@ def branded_share(impressions: DataFrame, query_classes: DataFrame) -> DataFrame
     )
 
 
-def paginate(report: DataFrame, group_cols, order_cols, page_size: int) -> DataFrame:
-    """Number each group's rows from 0 in a total order and cut them into fixed-size pages."""
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
+LOCAL_INDEX_BITS = 33  # monotonically_increasing_id keeps the row's index within its partition in the low 33 bits
+
+
+def paginate(report: DataFrame, group_cols, order_cols, page_size: int, partitions: int | None = None) -> DataFrame:
+    """Number each group's rows from 0 in a total order and cut them into fixed-size pages.
+
+    No task ever holds a whole group: rows are range-partitioned and sorted by (group, order),
+    so a hot group spans several tasks. Each row's index within its task, the row count of
+    every (task, group) span and each span's offset inside its group (a window over spans,
+    at most one per task per group) give the row number. The ranged layout is checkpointed
+    once so every step sees the same partitioning.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    n = partitions or int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) if isinstance(c, str) else c for c in group_cols] + list(order_cols)
+    mask = (1 << LOCAL_INDEX_BITS) - 1
+    ranged = materialize(
+        report.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(mask)))
+    )
+    spans = ranged.groupBy("_part", *group_cols).agg(
+        F.min("_local").alias("_first_local"), F.count(F.lit(1)).alias("_span_rows"))
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_span_offset", F.coalesce(F.sum("_span_rows").over(before), F.lit(0)))
     return (
-        report.withColumn("row_number", (F.row_number().over(w) - 1).cast("long"))
+        ranged.join(spans, ["_part", *group_cols])
+        .withColumn("row_number", (F.col("_span_offset") + F.col("_local") - F.col("_first_local")).cast("long"))
         .withColumn("page_index", F.floor(F.col("row_number") / F.lit(page_size)).cast("int"))
         .withColumn("start_row", F.col("page_index").cast("long") * F.lit(page_size))
+        .drop("_part", "_local", "_first_local", "_span_rows", "_span_offset")
     )
 
 

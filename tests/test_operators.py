@@ -262,3 +262,20 @@ def test_keyword_report_column_layout():
     assert report_columns(dims, ["rank", "search_volume", "blended_rank"]) == list(RANK_COLUMNS[4:])
     group_dims = [d if d != "keyword" else "keywordgroup" for d in dims]
     assert report_columns(group_dims, [])[:7] == list(GROUP_DIMENSIONS)
+
+
+def test_paginate_splits_a_hot_group_over_tasks(spark):
+    from searchlake.operators.search import paginate
+    rows = [(1, D(2024, 1, 1), f"/p{i:04d}", i % 7, i % 13) for i in range(700)]
+    rows += [(2, D(2024, 1, 1), "/only", 1, 1), (1, D(2024, 1, 2), "/x", 0, 1)]
+    report = spark.createDataFrame(rows, "client_id bigint, day date, page string, clicks bigint, impressions bigint")
+    order = [F.desc("clicks"), F.desc("impressions"), F.asc("page")]
+    out = paginate(report, ["client_id", "day"], order, 100, partitions=6).collect()
+    hot = sorted((r for r in out if r["client_id"] == 1 and r["day"] == D(2024, 1, 1)), key=lambda r: r["row_number"])
+    expected = sorted(rows[:700], key=lambda r: (-r[3], -r[4], r[2]))
+    assert [r["page"] for r in hot] == [r[2] for r in expected]
+    assert [r["row_number"] for r in hot] == list(range(700))
+    assert {r["page_index"] for r in hot} == set(range(7))
+    others = {(r["client_id"], r["day"]): (r["row_number"], r["page_index"], r["start_row"]) for r in out
+              if r["page"] in ("/only", "/x")}
+    assert others == {(2, D(2024, 1, 1)): (0, 0, 0), (1, D(2024, 1, 2)): (0, 0, 0)}
