@@ -46,6 +46,11 @@ def _i(v):
     return None if v is None else int(v)
 
 
+def _text(values, key):
+    v = values.get(key)
+    return None if v is None else str(v)
+
+
 def _rows(df):
     return normalize([tuple(r) for r in df.collect()])
 
@@ -104,10 +109,9 @@ def test_load_keyword_responses(spark, root):
     expected = []
     for _, p in pages.iterrows():
         for v in _parse(p["body"]).get("values") or []:
-            g = lambda k: None if v.get(k) is None else str(v.get(k))
-            expected.append((_i(p["client_id"]), _i(p["account_id"]), g("domain"), g("domain:raw_name"),
-                             g("keyword"), g("search_engine"), _as_int(v.get("search_engine:id[0]")),
-                             g("search_engine[0]"), p["request_date"], _as_int(v.get("blended_rank")),
+            expected.append((_i(p["client_id"]), _i(p["account_id"]), _text(v, "domain"), _text(v, "domain:raw_name"),
+                             _text(v, "keyword"), _text(v, "search_engine"), _as_int(v.get("search_engine:id[0]")),
+                             _text(v, "search_engine[0]"), p["request_date"], _as_int(v.get("blended_rank")),
                              _as_int(v.get("rank")), _as_int(v.get("search_volume"))))
     assert _rows(responses.load_keyword_responses(spark, root)) == normalize(expected)
 
@@ -419,11 +423,11 @@ def test_load_keyword_group_responses(spark, root):
     expected = []
     for _, p in pages.iterrows():
         for v in _parse(p["body"]).get("values") or []:
-            g = lambda k: None if v.get(k) is None else str(v.get(k))
             measures = {k: _as_float(x) for k, x in v.items() if k not in dims}
-            expected.append((_i(p["client_id"]), _i(p["account_id"]), g("domain"), g("domain:raw_name"),
-                             g("keywordgroup"), g("search_engine"), _as_int(v.get("search_engine:id[0]")),
-                             g("search_engine[0]"), p["request_date"], measures))
+            expected.append((_i(p["client_id"]), _i(p["account_id"]), _text(v, "domain"),
+                             _text(v, "domain:raw_name"), _text(v, "keywordgroup"), _text(v, "search_engine"),
+                             _as_int(v.get("search_engine:id[0]")), _text(v, "search_engine[0]"), p["request_date"],
+                             measures))
     assert _rows(responses.load_keyword_group_responses(spark, root)) == normalize(expected)
 
 

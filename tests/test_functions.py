@@ -125,6 +125,7 @@ def test_diamond_rating_rules(spark):
 
 def test_json_checks(spark):
     from searchlake.functions.json import bad_page_reason
+    # Made-up bodies for the test, some deliberately malformed.
     rows = [(500, '{"rows": []}'), (200, None), (200, "   "), (200, '{"rows": [1, 2'), (200, "[1]"),
             (200, '{"error": {"code": 1}}'), (200, "{}"), (200, '{"rows": []}')]
     df = spark.createDataFrame(rows, "s int, b string").select(bad_page_reason("s", "b").alias("r"))

@@ -36,6 +36,7 @@ def _page(rid, client, day, status, rows, landed_hour=1, index=0):
 
 
 def test_search_response_load_stops_cursor_before_first_failed_day(spark, scratch_dir):
+    # Made-up search pages for the test: a failed call on one client's second day, a re-delivered page.
     responses = spark.createDataFrame([
         _page(1, 7, D(2024, 1, 1), 200, ["/a", "/b"]),
         _page(2, 7, D(2024, 1, 2), 500, None),

@@ -27,6 +27,7 @@ def landed(spark, rows):
 
 
 def test_latest_landing_keeps_newest_and_ignores_param_order(spark):
+    # Made-up landings for the test: one page delivered three times, one failed call.
     p1 = {"startDate": "2024-01-01", "startRow": "0"}
     p2 = {"startRow": "0", "startDate": "2024-01-01"}
     rows = [
@@ -40,6 +41,7 @@ def test_latest_landing_keeps_newest_and_ignores_param_order(spark):
 
 
 def test_search_rows_keep_duplicates_and_skip_bad_pages(spark):
+    # Made-up pages for the test, including a deliberately truncated body and a failed call.
     body = json.dumps({"rows": [{"keys": ["/a"], "clicks": 2.0, "impressions": 10.0, "ctr": 0.2, "position": 1.5},
                                 {"keys": ["/a"], "clicks": 1.0, "impressions": 3.0, "ctr": 0.33, "position": 2.0}]})
     rows = [
@@ -91,6 +93,7 @@ def test_traffic_rows_split_dimensions_and_metrics(spark):
 
 
 def test_segments_keep_timestamps_only_when_created(spark):
+    # Made-up segment listings for the test; "u" is not a real user.
     body = json.dumps({"username": "u", "items": [
         {"id": "1", "segmentId": "gaid::1", "name": "A", "created": "2023-01-01", "updated": "2023-02-01"},
         {"id": "2", "segmentId": "gaid::2", "name": "B", "updated": "2023-02-01"},
