@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlake.session import new_subfolder, remove_own_folder
 from searchlake.sources.responses import KEYWORD_DIMENSION_COLUMNS
 
 AUTO = "auto"
@@ -76,9 +77,11 @@ def publish(spark: SparkSession, staged: DataFrame, target: str, keys, preferenc
     except Exception:  # the target does not exist yet
         existing = spark.createDataFrame([], staged.schema)
     merged = merge_rows(existing.select(*staged.columns), staged, keys, preference)
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (spark.read.parquet(staging).select(*staged.columns).write
+    own = new_subfolder(staging, "merge")
+    merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(own)
+    (spark.read.parquet(own).select(*staged.columns).repartition(partition_col).write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(partition_col).parquet(target))
+    remove_own_folder(spark, own)
 
 
 def append_facts(df: DataFrame, target: str, partition_cols=(), fmt: str = "parquet", options: dict | None = None) -> None:

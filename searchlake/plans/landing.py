@@ -18,6 +18,7 @@ from searchlake.plans.common import AS_OF, SEARCH_TABLE
 from searchlake.plans.loads import LoadTargets, as_published, write_cursors
 from searchlake.plans.responses import page_status, search_facts
 from searchlake.plans.search import PUBLISHED_KEY, dedupe_published
+from searchlake.session import new_subfolder, remove_own_folder
 from searchlake.sources import responses as rs
 from searchlake.streaming.sinks import replace_partitions
 
@@ -91,9 +92,11 @@ def run_dedupe_published(spark: SparkSession, published_path: str, staging: str)
 
     The repaired rows go to staging first, because a table cannot be overwritten while it is read.
     """
-    dedupe_published(spark.read.parquet(published_path)).write.mode("overwrite").partitionBy(
-        "report_date").parquet(staging)
-    replace_partitions(spark.read.parquet(staging), published_path, "report_date")
+    own = new_subfolder(staging, "dedupe")
+    dedupe_published(spark.read.parquet(published_path)).repartition("report_date").write.mode(
+        "overwrite").partitionBy("report_date").parquet(own)
+    replace_partitions(spark.read.parquet(own), published_path, "report_date")
+    remove_own_folder(spark, own)
 
 
 def quarantine_clients(registry: DataFrame, specs: DataFrame, path: str) -> DataFrame:

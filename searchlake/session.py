@@ -43,6 +43,18 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
 
 
+def new_subfolder(parent: str, label: str) -> str:
+    """A fresh, unique folder name under ``parent`` for files this run creates and later removes."""
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (never one named by an argument, a setting or the data)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/searchlake/{label}-{uuid.uuid4().hex[:12]}"
