@@ -62,3 +62,9 @@ def location_match_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_summary_by_state(spark: SparkSession, root: str) -> DataFrame:
     return loc.rating_summary(_roster(spark, root), location_ratings(spark, root))
+
+
+def write_rating_report(spark: SparkSession, root: str, path: str, mode: str = "exact") -> None:
+    """Write the matched locations' rating report as CSV under its display headers."""
+    report = enrich_locations_exact(spark, root) if mode == "exact" else enrich_locations_fuzzy(spark, root)
+    loc.export_report(report, path, loc.REPORT_HEADERS)

@@ -111,6 +111,17 @@ def crawl_error_report(spark: SparkSession, root: str) -> DataFrame:
                           page_type("page_url").alias("page_type"), "page_url")
 
 
+CRAWL_REPORT_HEADERS = ("Error Category", "First Detected", "Last Crawled", "PageType", "pageUrl")
+
+
+def write_crawl_error_report(spark: SparkSession, root: str, path: str) -> None:
+    """Write every sampled crawl error as CSV under its display headers, one folder per client."""
+    report = crawl_error_report(spark, root)
+    (report.select("category", "first_detected", "last_crawled", "page_type", "page_url", "client_id")
+     .toDF(*CRAWL_REPORT_HEADERS, "client_id")
+     .write.mode("overwrite").partitionBy("client_id").option("header", True).csv(path))
+
+
 def crawl_errors_by_page_type(spark: SparkSession, root: str) -> DataFrame:
     return crawl_error_report(spark, root).groupBy("client_id", "category", "page_type").agg(
         F.count(F.lit(1)).alias("samples"), F.countDistinct("page_url").alias("pages"),

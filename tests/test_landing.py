@@ -128,3 +128,17 @@ def test_traffic_and_keyword_syncs_rerun_add_nothing(spark, data_dir, scratch_di
     before = {r["client_id"]: r["rank_last_pull"] for r in registry.collect()}
     after = {r["client_id"]: r["rank_last_pull"] for r in snap.collect()}
     assert all(before[c] is None or after[c] >= before[c] for c in before)
+
+
+def test_csv_reports_carry_display_headers(spark, data_dir, scratch_dir):
+    from searchlake.plans import locations, responses
+    root = os.path.join(data_dir, "sf0.01")
+    locations.write_rating_report(spark, root, f"{scratch_dir}/ratings")
+    ratings = spark.read.option("header", True).csv(f"{scratch_dir}/ratings")
+    assert ratings.columns == ["LocationID", "CustomerName", "City", "State", "Country", "Primary Category",
+                               "Diamond Rating"]
+    assert ratings.count() == locations.enrich_locations_exact(spark, root).count()
+    responses.write_crawl_error_report(spark, root, f"{scratch_dir}/crawl")
+    crawl = spark.read.option("header", True).csv(f"{scratch_dir}/crawl")
+    assert crawl.columns[:5] == ["Error Category", "First Detected", "Last Crawled", "PageType", "pageUrl"]
+    assert crawl.count() == responses.crawl_error_report(spark, root).count()
