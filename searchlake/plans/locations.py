@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlake.operators import locations as loc
+from searchlake.operators.publishing import export_report
 from searchlake.plans.common import DIRECTORY_SEARCH_BASE
 from searchlake.session import materialize
 from searchlake.tables import LOCATION_ROSTER, RESULT_PAGES, read_table
@@ -67,4 +68,4 @@ def rating_summary_by_state(spark: SparkSession, root: str) -> DataFrame:
 def write_rating_report(spark: SparkSession, root: str, path: str, mode: str = "exact") -> None:
     """Write the matched locations' rating report as CSV under its display headers."""
     report = enrich_locations_exact(spark, root) if mode == "exact" else enrich_locations_fuzzy(spark, root)
-    loc.export_report(report, path, loc.REPORT_HEADERS)
+    export_report(report, path, loc.REPORT_HEADERS)
