@@ -14,6 +14,8 @@ pageview hits, the whole seconds to the session's next hit (0 for its last hit).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,19 +61,45 @@ def dimension_values() -> F.Column:
     )
 
 
-def traffic_report(hits: DataFrame, client_specs: DataFrame) -> DataFrame:
+def session_hits(hits: DataFrame, after: DataFrame | None = None) -> DataFrame:
+    """Hits without copies, hash-partitioned by (client_id, session_id).
+
+    The dedup, the session window and the per-session aggregation all reuse this one
+    partitioning. With ``after`` (client_id, after_day), only sessions having a hit on a UTC
+    day after the client's ``after_day`` are kept, whole, so sessions crossing midnight keep
+    their earlier hits.
+    """
+    rows = dedupe_hits(
+        hits.select("hit_id", "client_id", "session_id", "hit_ts", "hit_type", "page_path", "device_category",
+                    "source", "medium", "revenue").repartition("client_id", "session_id"))
+    if after is None:
+        return rows
+    # Session keys come from the raw scan (copies do not change a set of keys), aggregated
+    # partially, so only distinct keys are shuffled; the earliest cursor bounds the scan.
+    earliest = after.agg(F.min("after_day")).first()[0]
+    source = hits.select("client_id", "session_id", "hit_ts")
+    if earliest is not None:
+        bound = dt.datetime.combine(earliest + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
+        source = source.where(F.col("hit_ts") >= F.lit(bound))
+    recent = (
+        source.join(after.select("client_id", "after_day"), "client_id")
+        .where(utc_day("hit_ts") > F.col("after_day"))
+        .select("client_id", "session_id").distinct()
+    )
+    return rows.join(recent, ["client_id", "session_id"], "left_semi")
+
+
+def traffic_report(hits: DataFrame, client_specs: DataFrame, after: DataFrame | None = None) -> DataFrame:
     """Long-form report (client_id, spec_name, date, dims, metric, value) for each client's spec.
 
     ``client_specs`` has client_id, spec_name, dimensions, metrics, filter_dim, filter_value,
-    segment_dim and segment_value ('0' meaning none), one row per client.
+    segment_dim and segment_value ('0' meaning none), one row per client. ``after``
+    optionally restricts the work to sessions active after a per-client day (see
+    :func:`session_hits`); rows of earlier days are then incomplete and must be filtered out.
     """
     specs = client_specs.select("client_id", "spec_name", "dimensions", "metrics", "filter_dim", "filter_value",
                                 "segment_dim", "segment_value")
-    rows = (
-        dedupe_hits(hits.select("hit_id", "client_id", "session_id", "hit_ts", "hit_type", "page_path",
-                                "device_category", "source", "medium", "revenue"))
-        .join(specs, "client_id")
-    )
+    rows = session_hits(hits, after).join(specs, "client_id")
     rows = sessionize(rows).withColumn("date", utc_day("hit_ts")).withColumn("dv", dimension_values())
     def lookup(name_col):
         return F.try_element_at(F.col("dv"), F.col(name_col))
