@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,18 @@ def filter_segment(hits: DataFrame, condition: Column, session_keys=("client_id"
 def load_counts(facts: DataFrame, keys) -> DataFrame:
     """Rows loaded per key (per page, per request or per client and day)."""
     return facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def after_earliest(facts: DataFrame, column: str, windows: DataFrame, first_col: str, days_after: int = 0,
+                   as_timestamp: bool = False) -> DataFrame:
+    """Bound ``facts`` by the earliest window start as a literal, so the scan can skip old data.
+
+    The per-client range condition stays exact; this only adds ``column >= earliest`` (one
+    scalar read from the small window table), which Parquet filters and partition pruning use.
+    """
+    earliest = windows.agg(F.min(first_col)).first()[0]
+    if earliest is None:
+        return facts
+    earliest = earliest + dt.timedelta(days=days_after)
+    bound = dt.datetime.combine(earliest, dt.time(0), tzinfo=dt.timezone.utc) if as_timestamp else earliest
+    return facts.where(F.col(column) >= F.lit(bound))

@@ -14,12 +14,11 @@ pageview hits, the whole seconds to the session's next hit (0 for its last hit).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlake.functions.dates import MICROS_PER_SECOND, utc_day
+from searchlake.operators.filters import after_earliest
 
 METRICS = ("sessions", "bounces", "pageviews", "goalCompletionsAll", "transactions", "transactionRevenue",
            "timeOnPage")
@@ -76,11 +75,8 @@ def session_hits(hits: DataFrame, after: DataFrame | None = None) -> DataFrame:
         return rows
     # Session keys come from the raw scan (copies do not change a set of keys), aggregated
     # partially, so only distinct keys are shuffled; the earliest cursor bounds the scan.
-    earliest = after.agg(F.min("after_day")).first()[0]
-    source = hits.select("client_id", "session_id", "hit_ts")
-    if earliest is not None:
-        bound = dt.datetime.combine(earliest + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
-        source = source.where(F.col("hit_ts") >= F.lit(bound))
+    source = after_earliest(hits.select("client_id", "session_id", "hit_ts"), "hit_ts", after, "after_day",
+                            days_after=1, as_timestamp=True)
     recent = (
         source.join(after.select("client_id", "after_day"), "client_id")
         .where(utc_day("hit_ts") > F.col("after_day"))
