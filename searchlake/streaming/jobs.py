@@ -4,6 +4,7 @@
   impression counts only when logged before its UTC day's start plus the allowed lateness;
   copies are dropped within the watermark; day rows are upserted as they change and their
   state is dropped once the watermark passes the day plus the lateness.
+  ``closed_daily_search_totals`` appends each day once, when it closes.
 * ``daily_sessions``: per-client daily sessions, pageviews, purchases and revenue from the
   hit stream, kept as one row per (client, day, session) and summed on read.
 * ``latest_keyword_ranks``: an upserted table of each series' latest observed day and that
@@ -54,6 +55,17 @@ def daily_search_totals_stream(impressions: DataFrame, lateness_days: int = LATE
     )
 
 
+def closed_daily_search_totals(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Append each client-day's totals exactly once, after the watermark has closed the day.
+
+    Append mode with the Parquet file sink: the sink's commit log makes output exactly-once
+    across restarts. Days still open when the input ends are emitted by later micro-batches.
+    """
+    query = (daily_search_totals_stream(stream).writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", checkpoint).option("path", target).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def run_daily_search_totals(stream: DataFrame, target: str, checkpoint: str, staging: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch, batch_id, target, ["client_id", "day"], "day", staging)

@@ -56,3 +56,19 @@ def test_daily_search_totals_drop_late_rows(spark, data_dir):
     batch = search_report(on_time.withColumn("page", F.lit("")), ["page"]).drop("page").select(
         "client_id", "day", "impressions", "clicks", "ctr", "position")
     assert _rows(jobs.stream_daily_search_totals(spark, root)) == _rows(batch)
+
+
+def test_closed_days_are_emitted_once_and_final(spark, data_dir, scratch_dir):
+    from pyspark.sql import functions as F
+    from searchlake.tables import SEARCH_IMPRESSIONS
+    root = os.path.join(data_dir, "sf0.001")
+    final = {(r[0], r[1]): tuple(r) for r in jobs.stream_daily_search_totals(spark, root).collect()}
+    for run in range(2):
+        jobs.closed_daily_search_totals(stream_table(spark, root, SEARCH_IMPRESSIONS), f"{scratch_dir}/closed",
+                                        f"{scratch_dir}/ckpt")
+    closed = spark.read.parquet(f"{scratch_dir}/closed")
+    rows = closed.collect()
+    assert rows and len(rows) == closed.select("client_id", "day").distinct().count()
+    assert all(tuple(r) == final[(r[0], r[1])] for r in rows)
+    last_event = read_table(spark, root, SEARCH_IMPRESSIONS).agg(F.max("event_ts")).first()[0].date()
+    assert max(r["day"] for r in rows) < last_event
