@@ -17,8 +17,29 @@ DEFAULT_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, total_cores: int) -> dict:
+    """Shuffle and scan sizing for a given input size and cluster.
+
+    Shuffle partitions start at about one per 128 MB of input (at least three waves of
+    tasks); adaptive execution coalesces small ones and splits skewed ones, so the number
+    only needs to be large enough that no partition has to spill heavily.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * TARGET_PARTITION_BYTES),
+    }
+
+
 def build_session(app_name: str = "searchlake", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+    """Create (or reuse) a session with the settings the jobs assume; ``conf`` overrides them
+    (for example with :func:`sizing_conf` on a cluster)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

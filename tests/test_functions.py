@@ -131,3 +131,11 @@ def test_json_checks(spark):
     df = spark.createDataFrame(rows, "s int, b string").select(bad_page_reason("s", "b").alias("r"))
     assert [r["r"] for r in df.collect()] == ["http_error", "no_body", "no_body", "malformed", "malformed",
                                               "error_object", None, None]
+
+
+def test_sizing_conf_scales_with_input():
+    from searchlake.session import sizing_conf
+    small = sizing_conf(10 * 2**20, 8)
+    big = sizing_conf(100 * 2**40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
