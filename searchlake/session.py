@@ -18,16 +18,18 @@ DEFAULT_CONF = {
 
 
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 512 * 1024 * 1024
 
 
 def sizing_conf(input_bytes: int, total_cores: int) -> dict:
     """Shuffle and scan sizing for a given input size and cluster.
 
-    Shuffle partitions start at about one per 128 MB of input (at least three waves of
-    tasks); adaptive execution coalesces small ones and splits skewed ones, so the number
-    only needs to be large enough that no partition has to spill heavily.
+    Shuffled bytes are usually well below input bytes (columns are pruned and aggregations
+    are partial before the shuffle), so shuffle partitions start at one per 512 MB of input
+    and at least three waves of tasks; adaptive execution then coalesces partitions towards
+    128 MB and splits skewed ones.
     """
-    partitions = max(3 * total_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    partitions = max(3 * total_cores, -(-input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),

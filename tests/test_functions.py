@@ -138,4 +138,4 @@ def test_sizing_conf_scales_with_input():
     small = sizing_conf(10 * 2**20, 8)
     big = sizing_conf(100 * 2**40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "24"
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (512 * 2**20)
