@@ -84,12 +84,12 @@ def test_traffic_rows_split_dimensions_and_metrics(spark):
     body = json.dumps({"totalResults": 1, "columnHeaders": [{"name": "ga:date"}, {"name": "ga:source"},
                                                             {"name": "ga:sessions"}, {"name": "ga:medium"},
                                                             {"name": "ga:transactionRevenue"}],
-                       "rows": [["20240104", "google", "8", "cpc", "733.00"]]})
+                       "rows": [["20240104", "northstar", "8", "cpc", "733.00"]]})
     params = {"metrics": "ga:sessions,ga:transactionRevenue", "spec": "s1"}
     rows = [(1, "traffic", 7, None, D(2024, 1, 4), 0, params, ts(2024, 1, 5), 200, body)]
     out = rs.flatten_traffic_rows(rs.good_pages(landed(spark, rows), "traffic")).orderBy("metric").collect()
     assert [(r["spec_name"], r["dims"], r["metric"], r["value"]) for r in out] == [
-        ("s1", ["google", "cpc"], "sessions", 8.0), ("s1", ["google", "cpc"], "transactionRevenue", 733.0)]
+        ("s1", ["northstar", "cpc"], "sessions", 8.0), ("s1", ["northstar", "cpc"], "transactionRevenue", 733.0)]
 
 
 def test_segments_keep_timestamps_only_when_created(spark):
@@ -169,10 +169,10 @@ def _hits(spark, rows):
 
 def test_traffic_report_sessions(spark):
     hits = _hits(spark, [
-        (1, 7, "v.1", ts(2024, 1, 1, 23, 59, 0), "pageview", "/land", "mobile", "google", "organic", None),
-        (2, 7, "v.1", ts(2024, 1, 2, 0, 0, 30, 900000), "pageview", "/next", "mobile", "google", "organic", None),
-        (2, 7, "v.1", ts(2024, 1, 2, 0, 0, 30, 900000), "pageview", "/next", "mobile", "google", "organic", None),
-        (3, 7, "v.1", ts(2024, 1, 2, 0, 1, 0), "purchase", "/buy", "mobile", "google", "organic", decimal.Decimal("12.50")),
+        (1, 7, "v.1", ts(2024, 1, 1, 23, 59, 0), "pageview", "/land", "mobile", "northstar", "organic", None),
+        (2, 7, "v.1", ts(2024, 1, 2, 0, 0, 30, 900000), "pageview", "/next", "mobile", "northstar", "organic", None),
+        (2, 7, "v.1", ts(2024, 1, 2, 0, 0, 30, 900000), "pageview", "/next", "mobile", "northstar", "organic", None),
+        (3, 7, "v.1", ts(2024, 1, 2, 0, 1, 0), "purchase", "/buy", "mobile", "northstar", "organic", decimal.Decimal("12.50")),
         (4, 7, "w.1", ts(2024, 1, 2, 5, 0, 0), "pageview", "/solo", "desktop", "bing", "referral", None),
     ])
     specs = spark.createDataFrame(
