@@ -18,6 +18,7 @@ from searchlake.functions.text import ascii_only, clean_name, has_non_ascii, per
 
 MATCH_THRESHOLD = 80
 SCORE_NAMES = ("ratio", "partial_ratio", "token_sort_ratio", "token_set_ratio")
+# Display headers of the rating report, in column order.
 REPORT_HEADERS = ("LocationID", "CustomerName", "City", "State", "Country", "Primary Category", "Diamond Rating")
 
 

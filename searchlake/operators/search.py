@@ -165,11 +165,12 @@ def paginate(report: DataFrame, group_cols, order_cols, page_size: int, partitio
     once so every step sees the same partitioning.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
-    n = partitions or int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in group_cols] + list(order_cols)
     mask = (1 << LOCAL_INDEX_BITS) - 1
+    # Without an explicit count, adaptive execution sizes (and may merge adjacent) ranges.
+    ranged_rows = report.repartitionByRange(partitions, *keys) if partitions else report.repartitionByRange(*keys)
     ranged = materialize(
-        report.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        ranged_rows.sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(mask)))
     )

@@ -111,6 +111,7 @@ def crawl_error_report(spark: SparkSession, root: str) -> DataFrame:
                           page_type("page_url").alias("page_type"), "page_url")
 
 
+# Display headers of the crawl-error report, in column order.
 CRAWL_REPORT_HEADERS = ("Error Category", "First Detected", "Last Crawled", "PageType", "pageUrl")
 
 

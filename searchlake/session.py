@@ -84,13 +84,13 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def spread_for_python(df, *cols):
-    """Hash-repartition rows headed for a Python (Arrow) UDF over the configured shuffle partitions.
+    """Hash-repartition rows headed for a Python (Arrow) UDF over two tasks per core.
 
     A small shuffle output is otherwise coalesced into one or two partitions, which would
     run the per-row Python work in as many tasks. Hashing on ``cols`` keeps the layout
     deterministic, so a retried task sees the same rows.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = 2 * df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n, *cols)
 
 

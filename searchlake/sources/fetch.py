@@ -2,7 +2,7 @@
 
 Each row of a request table is one page to fetch. The caller supplies
 ``fetch(request: dict, attempt: int) -> (http_status, body)``, which holds its own
-credentials and client. Rows are hash-spread over tasks and each task calls ``fetch``
+credentials and client. Rows are hash-spread over two tasks per core (unless ``partitions`` is given) and each task calls ``fetch``
 for its rows, retrying statuses worth retrying (429 and 5xx, or an exception) up to
 ``max_attempts`` times; the last answer is kept with the number of attempts made.
 
@@ -58,7 +58,7 @@ def call_with_retries(fetch: Callable, request: dict, max_attempts: int, backoff
 def fetch_pages(requests: DataFrame, fetch: Callable, key_cols, max_attempts: int = 3,
                 backoff_seconds: float = 0.0, partitions: int | None = None) -> DataFrame:
     """One response row per request row: the request's columns plus status, body, attempts, landed_at."""
-    n = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or 2 * requests.sparkSession.sparkContext.defaultParallelism
     spread = requests.repartition(n, *key_cols)
     schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
 
