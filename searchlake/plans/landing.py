@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlake.functions.dates import utc_day
+from searchlake.functions.json import is_good_page
 from searchlake.operators import publishing
 from searchlake.operators.locations import validate_roster
 from searchlake.operators.registry import validate_registry
@@ -112,3 +113,33 @@ def quarantine_roster(roster: DataFrame, path: str) -> DataFrame:
     skipped = problems.where(F.array_contains("problems", "no_name") | F.array_contains("problems", "empty_clean_name"))
     skipped.write.mode("overwrite").parquet(path)
     return roster.join(skipped.select("location_id"), "location_id", "left_anti")
+
+
+def run_traffic_response_load(spark: SparkSession, responses: DataFrame, target: str, log: str, quarantine: str,
+                              staging: str, as_of=AS_OF) -> None:
+    """Load landed traffic pages: quarantine bad pages, log each client-day, write facts per spec.
+
+    A client-day is Complete with its row count when all its pages are good, else Error with
+    0 rows. Facts are partitioned by spec (the client's table) and date; as with keyword
+    pages, ``responses`` is the whole landing table and touched partitions are rewritten whole.
+    """
+    pages = responses.where(F.col("kind") == "traffic")
+    write_quarantine(rs.quarantine_bad_responses(pages), quarantine)
+    latest = rs.latest_landing(pages).withColumn("good", is_good_page("http_status", "body"))
+    rows = rs.flatten_traffic_rows(latest.where("good"))
+    counts = rows.groupBy(F.col("clientID").alias("client_id"), F.col("date").alias("request_date")).agg(
+        F.count(F.lit(1)).alias("row_count"))
+    status = (
+        latest.groupBy("client_id", "request_date").agg(F.bool_or(~F.col("good")).alias("failed"),
+                                                        F.max(rs.param("spec")).alias("table_name"))
+        .join(counts, ["client_id", "request_date"], "left")
+        .withColumn("row_count", F.coalesce("row_count", F.lit(0)))
+    )
+    per_day = publishing.load_log(status, "", date_col="request_date").drop("table_name").join(
+        status.select("client_id", F.col("request_date").alias("date"), "table_name"), ["client_id", "date"])
+    per_day.select("client_id", "date", "row_count", "table_name", "status").write.mode("append").parquet(log)
+    stamped = publishing.stamp_audit(rows, as_of, client_col="clientID")
+    stamped.write.mode("overwrite").parquet(f"{staging}/rows")
+    fresh = spark.read.parquet(f"{staging}/rows")
+    (fresh.repartition("spec_name", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("spec_name", "date").parquet(target))

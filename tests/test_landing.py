@@ -142,3 +142,20 @@ def test_csv_reports_carry_display_headers(spark, data_dir, scratch_dir):
     crawl = spark.read.option("header", True).csv(f"{scratch_dir}/crawl")
     assert crawl.columns[:5] == ["Error Category", "First Detected", "Last Crawled", "PageType", "pageUrl"]
     assert crawl.count() == responses.crawl_error_report(spark, root).count()
+
+
+def test_traffic_response_load(spark, data_dir, scratch_dir):
+    from searchlake.plans import responses as plan
+    root = os.path.join(data_dir, "odd")
+    responses = read_table(spark, root, API_RESPONSES)
+    for run in range(2):
+        landing.run_traffic_response_load(spark, responses, f"{scratch_dir}/facts", f"{scratch_dir}/log{run}",
+                                          f"{scratch_dir}/q", f"{scratch_dir}/stg{run}")
+        facts = spark.read.parquet(f"{scratch_dir}/facts")
+        assert facts.count() == plan.load_traffic_responses(spark, root).count()
+    log = spark.read.parquet(f"{scratch_dir}/log1")
+    assert log.where("status = 'Error' AND row_count <> 0").count() == 0
+    assert log.where("status = 'Error'").count() > 0
+    assert log.groupBy("client_id", "date").count().where("count > 1").count() == 0
+    bad = spark.read.parquet(f"{scratch_dir}/q")
+    assert bad.count() == plan.quarantine_bad_responses(spark, root).where("kind = 'traffic'").count()
