@@ -72,3 +72,56 @@ def test_closed_days_are_emitted_once_and_final(spark, data_dir, scratch_dir):
     assert all(tuple(r) == final[(r[0], r[1])] for r in rows)
     last_event = read_table(spark, root, SEARCH_IMPRESSIONS).agg(F.max("event_ts")).first()[0].date()
     assert max(r["day"] for r in rows) < last_event
+
+
+def _split_files(root, name, dest, order_col, parts):
+    import pyarrow.parquet as pq
+    table = pq.read_table(table_path(root, name))
+    frame = table.to_pandas().sort_values(order_col, kind="stable").reset_index(drop=True)
+    os.makedirs(dest, exist_ok=True)
+    step = -(-len(frame) // parts)
+    files = []
+    for i in range(parts):
+        path = os.path.join(dest, f"part-{i:02d}.parquet")
+        pq.write_table(type(table).from_pandas(frame.iloc[i * step:(i + 1) * step], schema=table.schema,
+                                               preserve_index=False), path)
+        files.append(path)
+    return files
+
+
+def _file_stream(spark, folder, schema):
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
+def test_landed_responses_across_batches_and_restart(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    schema = read_table(spark, root, "api_responses").schema
+    files = _split_files(root, "api_responses", f"{scratch_dir}/all", "landed_at", 4)
+    live = f"{scratch_dir}/live"
+    os.makedirs(live)
+    base = f"{scratch_dir}/out"
+    args = [f"{base}/landings", f"{base}/published", f"{base}/quarantine", f"{base}/log", f"{base}/ckpt",
+            f"{base}/staging"]
+    for f in files[:2]:
+        shutil.copy(f, live)
+    jobs.run_landed_search_responses(_file_stream(spark, live, schema), *args)
+    for f in files[2:]:
+        shutil.copy(f, live)
+    jobs.run_landed_search_responses(_file_stream(spark, live, schema), *args)
+    cols = ("clientID", "input_type", "timeStamp", "date", "pagepath", "clicks", "impressions", "ctr", "position")
+    got = spark.read.parquet(f"{base}/published").select(*cols)
+    assert _rows(got) == _rows(responses.load_search_responses(spark, root))
+
+
+def test_latest_ranks_ignore_older_days_arriving_later(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    schema = read_table(spark, root, "rank_observations").schema
+    files = _split_files(root, "rank_observations", f"{scratch_dir}/all", "observed_on", 3)
+    live = f"{scratch_dir}/live"
+    os.makedirs(live)
+    base = f"{scratch_dir}/out"
+    for f in reversed(files):
+        shutil.copy(f, live)
+        jobs.run_latest_ranks(_file_stream(spark, live, schema), f"{base}/latest", f"{base}/ckpt", f"{base}/stg")
+    got = spark.read.parquet(f"{base}/latest").drop("bucket")
+    assert _rows(got) == _rows(keywords.latest_keyword_ranks(spark, root))
