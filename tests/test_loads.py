@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from searchlake.operators import publishing
 from searchlake.plans import loads, search
