@@ -9,7 +9,7 @@ good pages (status 200, body a JSON object), then explodes the body's array with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlake.functions.json import bad_page_reason, is_good_page
@@ -53,15 +53,16 @@ def latest_landing(responses: DataFrame, key_cols=REQUEST_PAGE_KEY, extra_key: d
     """Keep, per request page, the row with the latest ``landed_at`` (ties: highest response_id).
 
     Request pages are equal when the key columns and the parameter set are equal, nulls
-    equal to nulls. One aggregation with map-side partial aggregation; no window sort.
+    equal to nulls. The winner is chosen on a narrow projection (keys, landed_at,
+    response_id), and the full rows, bodies included, are then kept by a semi-join on the
+    unique response_id, so bodies are shuffled once and never sorted.
     """
     extra_key = extra_key if extra_key is not None else {"_params": params_key()}
-    cols = responses.columns
-    keyed = responses.select(*[F.col(c) for c in key_cols], *[v.alias(k) for k, v in extra_key.items()],
-                             F.struct(*cols).alias("_row"))
-    latest = keyed.groupBy(*key_cols, *extra_key.keys()).agg(
-        F.max_by("_row", F.struct(F.col("_row.landed_at"), F.col("_row.response_id"))).alias("_row"))
-    return latest.select("_row.*")
+    narrow = responses.select(*[F.col(c) for c in key_cols], *[v.alias(k) for k, v in extra_key.items()],
+                              "landed_at", "response_id")
+    newest = Window.partitionBy(*key_cols, *extra_key.keys()).orderBy(F.desc("landed_at"), F.desc("response_id"))
+    winners = narrow.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).select("response_id")
+    return responses.join(winners, "response_id", "left_semi").select(*responses.columns)
 
 
 def latest_response_pages(responses: DataFrame) -> DataFrame:
