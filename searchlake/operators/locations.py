@@ -7,7 +7,7 @@ except the similarity scores, which run on distinct (name, card name) pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlake.functions.html import result_card
@@ -57,12 +57,17 @@ def extract_cards(pages: DataFrame) -> DataFrame:
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """Each location's latest stored page (greatest fetched_at, then greatest page_id)."""
-    return (
-        pages.groupBy("location_id")
-        .agg(F.max_by(F.struct("page_id", "html"), F.struct("fetched_at", "page_id")).alias("p"))
-        .select(F.col("p.page_id").alias("page_id"), "location_id", F.col("p.html").alias("html"))
+    """Each location's latest stored page (greatest fetched_at, then greatest page_id).
+
+    The winner is picked on (location_id, fetched_at, page_id) only; the HTML is then kept
+    by a semi-join on the unique page_id, so pages are never sorted.
+    """
+    newest = Window.partitionBy("location_id").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    winners = (
+        pages.select("location_id", "fetched_at", "page_id")
+        .withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).select("page_id")
     )
+    return pages.join(winners, "page_id", "left_semi").select("page_id", "location_id", "html")
 
 
 def latest_cards(pages: DataFrame) -> DataFrame:
