@@ -65,10 +65,10 @@ FROM client_registry WHERE search_last_pull IS NOT NULL AND search_last_pull + 1
 """
 
 CRAWL_ERROR_REQUESTS_SQL = """
-SELECT client_id, site_url, category, 'web' AS platform
-FROM client_registry, (VALUES ('authPermissions'), ('notFollowed'), ('notFound'), ('other'), ('serverError'),
-                              ('soft404')) c(category)
-WHERE site_url IS NOT NULL
+SELECT client_id, site_url, category, 'web' AS platform FROM (
+  SELECT client_id, site_url,
+         unnest(['authPermissions', 'notFollowed', 'notFound', 'other', 'serverError', 'soft404']) AS category
+  FROM client_registry WHERE site_url IS NOT NULL)
 """
 
 NORMALIZE_CLIENT_REGISTRY_SQL = """
