@@ -9,6 +9,7 @@ from searchlake.session import build_session
 
 
 def main(argv=None) -> None:
+    """List the jobs, or run one over a folder of tables and write its rows."""
     parser = argparse.ArgumentParser(prog="searchlake")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the job names")

@@ -26,6 +26,7 @@ def award_rules():
 
 
 def diamond_rating(card_html) -> Column:
+    """The award text of a card: the first rule whose icon text the card contains, else no award."""
     card = F.col(card_html) if isinstance(card_html, str) else card_html
     expr = None
     for needle, rating in award_rules():

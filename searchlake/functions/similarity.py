@@ -32,6 +32,7 @@ _TOKEN = re.compile(r"[a-z0-9_]+")
 
 
 def lcs_length(a: str, b: str) -> int:
+    """Length of the longest common subsequence, one bit-parallel step per character of ``b``."""
     if not a or not b:
         return 0
     masks: dict[str, int] = {}
@@ -55,6 +56,7 @@ def ratio(a: str | None, b: str | None) -> int:
 
 
 def partial_ratio(a: str | None, b: str | None) -> int:
+    """Best ratio of the shorter string against every equally long window of the longer."""
     if not a or not b:
         return 0
     short, long_ = (a, b) if len(a) <= len(b) else (b, a)
@@ -78,6 +80,7 @@ def token_sort_ratio(a: str | None, b: str | None) -> int:
 
 
 def token_set_ratio(a: str | None, b: str | None) -> int:
+    """Best ratio among shared tokens and each side's shared-then-remaining tokens."""
     ta, tb = set(tokens(a)), set(tokens(b))
     shared = sorted(ta & tb)
     inter = " ".join(shared)

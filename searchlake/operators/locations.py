@@ -28,6 +28,7 @@ def clean_names(roster: DataFrame) -> DataFrame:
 
 
 def validate_roster(roster: DataFrame) -> DataFrame:
+    """Each location's problems, in a fixed order; locations without problems are left out."""
     cleaned = clean_name("hotel_name")
     checks = [
         ("no_name", F.col("hotel_name").isNull()),
@@ -138,6 +139,7 @@ def rating_report(roster: DataFrame, matched: DataFrame, rated: DataFrame) -> Da
 
 def match_audit(roster: DataFrame, cards: DataFrame, exact: DataFrame, fuzzy: DataFrame,
                 best: DataFrame) -> DataFrame:
+    """Why each roster location did or did not reach the rating report, with its best score."""
     base = roster.select("location_id", "hotel_name", clean_name("hotel_name").alias("clean_name"))
     j = (
         base.join(cards.select("location_id", F.lit(True).alias("has_page"), "card_html"), "location_id", "left")

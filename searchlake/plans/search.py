@@ -160,6 +160,7 @@ def advance_search_cursors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def client_data_freshness(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Per client: cursor lag behind yesterday, and the latest day with impressions and with hits."""
     registry = read_table(spark, root, CLIENT_REGISTRY)
     yesterday = F.date_sub(F.lit(as_of), 1)
     last_imp = _impressions(spark, root).groupBy("client_id").agg(F.max("event_ts").alias("_ts"))

@@ -152,6 +152,7 @@ def run_landed_search_responses(stream: DataFrame, landings: str, published: str
     """Keep the latest landing per search request page; republish the request dates a batch touches."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        """Merge the batch's landings, republish touched dates, quarantine and log."""
         spark = batch.sparkSession
         pages = batch.where(F.col("kind") == "search").withColumn("_params", rs.params_key())
         if pages.isEmpty():
@@ -177,6 +178,7 @@ def run_landed_search_responses(stream: DataFrame, landings: str, published: str
 
 
 def stream_landed_search_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Run the landed-responses stream over the folder's api_responses and return the published rows."""
     base = run_folder(spark, "landed-search-responses")
     run_landed_search_responses(stream_table(spark, root, API_RESPONSES), f"{base}/landings", f"{base}/published",
                                 f"{base}/quarantine", f"{base}/log", f"{base}/checkpoint", f"{base}/staging")
