@@ -76,3 +76,20 @@ def test_publish_keeps_other_clients_in_touched_days(spark, scratch_dir):
                            "report_date", f"{scratch_dir}/s{i}")
         got = sorted((r["client_id"], r["page_path"], r["clicks"]) for r in spark.read.parquet(f"{scratch_dir}/t").collect())
         assert got == [(1, "/a", 4), (1, "/z", 1), (2, "/b", 2), (3, "/c", 3)]
+
+
+def test_two_incremental_search_loads_equal_one_full_load(spark, data_dir, scratch_dir):
+    import datetime as dt
+    root = os.path.join(data_dir, "sf0.01")
+    registry = read_table(spark, root, CLIENT_REGISTRY)
+    impressions = read_table(spark, root, SEARCH_IMPRESSIONS)
+    full = _targets(f"{scratch_dir}/full")
+    loads.run_search_sync(spark, registry, impressions, full, f"{scratch_dir}/full-snap", dt.date(2024, 4, 1))
+    steps = _targets(f"{scratch_dir}/steps")
+    snap = loads.run_search_sync(spark, registry, impressions, steps, f"{scratch_dir}/snap1", dt.date(2024, 3, 1))
+    second = loads.LoadTargets(steps.published, steps.log, steps.cursors, f"{scratch_dir}/steps2")
+    loads.run_search_sync(spark, snap, impressions, second, f"{scratch_dir}/snap2", dt.date(2024, 4, 1))
+    facts = ["client_id", "report_date", "page_path", "clicks", "impressions", "ctr", "position"]
+    got = sorted(tuple(r) for r in spark.read.parquet(steps.published).select(*facts).collect())
+    want = sorted(tuple(r) for r in spark.read.parquet(full.published).select(*facts).collect())
+    assert got == want and got
