@@ -162,17 +162,20 @@ def run_landed_search_responses(stream: DataFrame, landings: str, published: str
                    lambda rows: keep_latest(rows, key, ["landed_at", "response_id"]),
                    f"{staging}/landings-{batch_id}")
         touched = pages.select("request_date").distinct()
-        current = spark.read.parquet(landings).join(touched, "request_date", "left_semi").drop("_params")
-        good = current.where(is_good_page("http_status", "body"))
-        replace_partitions(search_facts(good, as_of), published, "date")
+        current = (spark.read.parquet(landings).join(touched, "request_date", "left_semi").drop("_params")
+                   .withColumn("good", is_good_page("http_status", "body")).persist())
+        try:
+            replace_partitions(search_facts(current.where("good").drop("good"), as_of), published, "date")
+            counted = rs.search_row_counts(current)
+            per_day = counted.groupBy("client_id", "request_date").agg(
+                F.sum(F.when(F.col("good"), F.col("row_count")).otherwise(0)).alias("row_count"),
+                F.bool_or(~F.col("good")).alias("failed"))
+            replace_partitions(load_log(per_day, SEARCH_TABLE, date_col="request_date"), log, "date")
+        finally:
+            current.unpersist()
         bad = batch.select("response_id", "kind", "client_id", "request_date", "http_status",
                            bad_page_reason("http_status", "body").alias("reason")).where(F.col("reason").isNotNull())
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        counted = rs.search_row_counts(current).withColumn("good", is_good_page("http_status", "body"))
-        per_day = counted.groupBy("client_id", "request_date").agg(
-            F.sum(F.when(F.col("good"), F.col("row_count")).otherwise(0)).alias("row_count"),
-            F.bool_or(~F.col("good")).alias("failed"))
-        replace_partitions(load_log(per_day, SEARCH_TABLE, date_col="request_date"), log, "date")
 
     run_available_now(stream, checkpoint, handle)
 
