@@ -104,5 +104,8 @@ def materialize(df):
 
     Used where an expensive intermediate (for example Python-parsed cards) feeds several branches.
     """
-    shared_root(df.sparkSession)
+    spark = df.sparkSession
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{root}/searchlake/checkpoints")
     return df.checkpoint(eager=True)
