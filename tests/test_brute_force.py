@@ -538,3 +538,16 @@ def test_account_catalog_at_larger_scale(spark, data_dir):
                 expected.append((_i(p["account_id"]), i, len(items), k, text))
     assert expected
     assert _rows(responses.flatten_account_catalog(spark, root)) == normalize(expected)
+
+
+def test_rating_summary_by_state(spark, root):
+    ratings = {r["location_id"]: r["rating"] for r in locations.location_ratings(spark, root).collect()}
+    roster = _pd(root, LOCATION_ROSTER)
+    counts = {}
+    for _, r in roster.iterrows():
+        loc = int(r["location_id"])
+        if loc in ratings:
+            key = (r["state"], r["primary_category"], ratings[loc])
+            counts[key] = counts.get(key, 0) + 1
+    expected = [(*k, n) for k, n in counts.items()]
+    assert _rows(locations.rating_summary_by_state(spark, root)) == normalize(expected)
