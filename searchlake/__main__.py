@@ -21,7 +21,9 @@ def main(argv=None) -> None:
     run.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(sorted(JOBS)))
+        for name in sorted(JOBS):
+            doc = (JOBS[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:34s} {doc}")
         return
     spark = build_session(f"searchlake-{args.job}", master=args.master)
     df = JOBS[args.job](spark, args.tables)

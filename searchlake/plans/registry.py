@@ -21,38 +21,46 @@ def _specs(spark, root):
 
 
 def normalize_client_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Registry rows usable by the traffic loader, with parsed view reference and brand terms."""
     return reg.normalize_clients(_registry(spark, root))
 
 
 def validate_client_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's configuration problems."""
     return reg.validate_registry(_registry(spark, root), _specs(spark, root))
 
 
 def attach_traffic_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's current traffic report definition, or nulls when its spec does not exist."""
     return reg.attach_specs(_registry(spark, root), _specs(spark, root), "traffic_table")
 
 
 def resolve_traffic_views(spark: SparkSession, root: str) -> DataFrame:
+    """The analytics view named by each client's view reference, from landed profile listings."""
     responses = read_table(spark, root, API_RESPONSES)
     pages = responses.where((F.col("kind") == "profiles") & is_good_page("http_status", "body"))
     return reg.resolve_views(reg.normalize_clients(_registry(spark, root)), flatten_profiles(pages))
 
 
 def crawl_error_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One crawl-error request per client site and error category."""
     return reg.crawl_error_requests(_registry(spark, root), CRAWL_ERROR_CATEGORIES)
 
 
 def pending_search_days(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Every day after each client's search cursor through yesterday."""
     return periods.pending_days(_registry(spark, root), "search_last_pull", as_of)
 
 
 def pending_traffic_days(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Every day after each usable traffic client's cursor through yesterday."""
     clients = reg.traffic_clients(_registry(spark, root), _specs(spark, root))
     return periods.pending_days(clients.withColumnRenamed("traffic_table", "spec_name"), "traffic_last_pull",
                                 as_of, keep=("client_id", "spec_name"))
 
 
 def pending_rank_periods(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Each rank-tracked client's window of complete weeks or months still to load."""
     return periods.rank_windows(_registry(spark, root), as_of).select(
         "client_id", "account_id", "frequency", "start_key", "end_key", "pending_count")
 

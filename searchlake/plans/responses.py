@@ -18,10 +18,12 @@ def _responses(spark, root):
 
 
 def latest_response_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The latest landing of every request page."""
     return rs.latest_response_pages(_responses(spark, root))
 
 
 def quarantine_bad_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Landed pages that failed, are empty, malformed or error objects, with the reason."""
     return rs.quarantine_bad_responses(_responses(spark, root))
 
 
@@ -32,28 +34,34 @@ def search_facts(responses: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def load_search_responses(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Stamped per-page daily facts from the good landed search pages."""
     return search_facts(_responses(spark, root), as_of)
 
 
 def load_traffic_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form traffic facts from the good landed traffic pages."""
     return rs.flatten_traffic_rows(rs.good_pages(_responses(spark, root), "traffic"))
 
 
 def load_keyword_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Typed keyword-rank facts from the good landed keyword pages."""
     return rs.flatten_keyword_rows(rs.good_pages(_responses(spark, root), "keyword", dataset="keyword"))
 
 
 def load_keyword_group_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword-group facts with measures by name from the good landed pages."""
     return rs.flatten_keyword_group_rows(rs.good_pages(_responses(spark, root), "keyword", dataset="keywordgroup"))
 
 
 def segment_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Every analytics user's segments from the latest good listing of each user."""
     responses = _responses(spark, root)
     pages = responses.where((F.col("kind") == "segments") & is_good_page("http_status", "body"))
     return rs.flatten_segments(pages)
 
 
 def flatten_account_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The accounts catalog as attribute/value pairs with positions and counts."""
     responses = _responses(spark, root)
     pages = responses.where((F.col("kind") == "accounts") & is_good_page("http_status", "body"))
     return rs.flatten_catalog(pages)
@@ -69,6 +77,7 @@ def page_status(responses: DataFrame, kind: str) -> DataFrame:
 
 
 def search_load_log(spark: SparkSession, root: str) -> DataFrame:
+    """Rows delivered per client and day by landed search pages, or an error."""
     pages = page_status(_responses(spark, root), "search")
     per_day = pages.groupBy("client_id", "request_date").agg(
         F.sum("row_count").alias("row_count"), F.bool_or(~F.col("good")).alias("failed"))
@@ -124,6 +133,7 @@ def write_crawl_error_report(spark: SparkSession, root: str, path: str) -> None:
 
 
 def crawl_errors_by_page_type(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled crawl errors per client, category and page type."""
     return crawl_error_report(spark, root).groupBy("client_id", "category", "page_type").agg(
         F.count(F.lit(1)).alias("samples"), F.countDistinct("page_url").alias("pages"),
         F.min("first_detected").alias("first_detected"), F.max("last_crawled").alias("last_crawled"))

@@ -26,34 +26,42 @@ def _impressions(spark, root):
 
 
 def search_page_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily clicks, impressions, ctr and mean position per client page."""
     return search.search_report(_impressions(spark, root), ["page"])
 
 
 def search_query_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily clicks, impressions, ctr and mean position per client query."""
     return search.search_report(_impressions(spark, root), ["query"])
 
 
 def search_device_report(spark: SparkSession, root: str, device: str = "MOBILE") -> DataFrame:
+    """The daily page report restricted to one device."""
     return search.search_report(_impressions(spark, root), ["page"], device=device)
 
 
 def intent_search_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily search performance per client by local and question intent."""
     return search.intent_report(_impressions(spark, root))
 
 
 def top_queries_per_page(spark: SparkSession, root: str) -> DataFrame:
+    """The five queries with most clicks for each client page."""
     return search.top_queries_per_page(_impressions(spark, root), 5)
 
 
 def weekly_search_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly clicks and impressions per client with the change against the week before."""
     return search.weekly_trend(_impressions(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per client and day, how many impressions arrived three or more days late."""
     return search.late_arrivals(_impressions(spark, root), 3)
 
 
 def query_intent_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Local and question flags of every distinct query."""
     queries = _impressions(spark, root).where(F.col("query").isNotNull()).select("query").distinct()
     return queries.select("query", local_flag("query").alias("local"), question_flag("query").alias("question"))
 
@@ -77,16 +85,19 @@ def classify_queries(impressions: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def classify_search_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Branded, local and question classes of each client's distinct queries."""
     return classify_queries(_impressions(spark, root), read_table(spark, root, CLIENT_REGISTRY))
 
 
 def branded_search_share(spark: SparkSession, root: str) -> DataFrame:
+    """Daily clicks and impressions per client split into branded, not branded and anonymised."""
     impressions = _impressions(spark, root)
     classes = classify_queries(impressions, read_table(spark, root, CLIENT_REGISTRY))
     return search.branded_share(impressions, classes)
 
 
 def paginate_search_report(spark: SparkSession, root: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The daily page report cut into numbered fixed-size pages per client and day."""
     report = search_page_report(spark, root)
     paged = search.paginate(report, ["client_id", "day"], [F.desc("clicks"), F.desc("impressions"), F.asc("page")],
                             page_size)
@@ -94,18 +105,22 @@ def paginate_search_report(spark: SparkSession, root: str, page_size: int = PAGE
 
 
 def dedupe_search_impressions(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions with re-delivered copies removed."""
     return search.dedupe_impressions(_impressions(spark, root))
 
 
 def approx_distinct_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct queries per client and day."""
     return search.approx_distinct_queries(_impressions(spark, root))
 
 
 def approx_position_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile of position per client page."""
     return search.approx_position_quantiles(_impressions(spark, root))
 
 
 def approx_heavy_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Queries holding at least 1% of their client's impressions."""
     return search.heavy_queries(_impressions(spark, root), 0.01)
 
 
@@ -122,6 +137,7 @@ def dedupe_published(published: DataFrame) -> DataFrame:
 
 
 def dedupe_published_search_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The published search table repaired to one row per client, day and page."""
     return dedupe_published(read_table(spark, root, PUBLISHED_SEARCH_PAGES))
 
 
@@ -135,6 +151,7 @@ def staged_search_pages(report: DataFrame, first_day, last_day, load_date) -> Da
 
 def publish_staged_search_pages(spark: SparkSession, root: str, first_day=dt.date(2024, 2, 20),
                                 last_day=dt.date(2024, 3, 31), load_date=AS_OF) -> DataFrame:
+    """The published search table with freshly staged page facts merged in."""
     staged = staged_search_pages(search_page_report(spark, root), first_day, last_day, load_date)
     published = read_table(spark, root, PUBLISHED_SEARCH_PAGES).select(*PUBLISHED_COLUMNS)
     return publishing.merge_rows(published, staged, PUBLISHED_KEY, ["load_date", "impressions", "clicks"])
@@ -154,6 +171,7 @@ def missing_search_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advance_search_cursors(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's search cursor moved to its latest published day, never backwards."""
     registry = read_table(spark, root, CLIENT_REGISTRY)
     latest = publishing.latest_loaded(read_table(spark, root, PUBLISHED_SEARCH_PAGES), ["client_id"], "report_date")
     return publishing.advance_cursor(registry, latest, "search_last_pull")

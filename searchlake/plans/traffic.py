@@ -18,12 +18,14 @@ def client_report_specs(registry: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def traffic_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's configured traffic report by day and spec dimensions."""
     registry = read_table(spark, root, CLIENT_REGISTRY)
     specs = read_table(spark, root, REPORT_SPECS)
     return traffic_report(read_table(spark, root, WEB_HITS), client_report_specs(registry, specs))
 
 
 def daily_session_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per client and day: sessions, pageviews, purchases and revenue."""
     return daily_sessions(read_table(spark, root, WEB_HITS))
 
 

@@ -67,6 +67,7 @@ def closed_daily_search_totals(stream: DataFrame, target: str, checkpoint: str)
 
 
 def run_daily_search_totals(stream: DataFrame, target: str, checkpoint: str, staging: str) -> None:
+    """Run the daily-totals stream into a keyed table upserted per micro-batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch, batch_id, target, ["client_id", "day"], "day", staging)
 
@@ -74,6 +75,7 @@ def run_daily_search_totals(stream: DataFrame, target: str, checkpoint: str, sta
 
 
 def stream_daily_search_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily-totals stream over the folder's impressions and return the totals."""
     base = run_folder(spark, "daily-search-totals")
     run_daily_search_totals(stream_table(spark, root, SEARCH_IMPRESSIONS), f"{base}/totals", f"{base}/checkpoint",
                             f"{base}/staging")
@@ -98,12 +100,14 @@ def session_days_stream(hits: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def sessions_by_day(session_days: DataFrame) -> DataFrame:
+    """Daily totals from the per-session day rows."""
     return session_days.groupBy("client_id", "day").agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("pageviews").alias("pageviews"),
         F.sum("purchases").alias("purchases"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
 
 
 def run_session_days(stream: DataFrame, target: str, checkpoint: str, staging: str) -> None:
+    """Run the session stream into a (client, day, session) table upserted per micro-batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch, batch_id, target, ["client_id", "day", "session_id"], "day", staging)
 
@@ -111,6 +115,7 @@ def run_session_days(stream: DataFrame, target: str, checkpoint: str, staging: s
 
 
 def stream_daily_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Run the session stream over the folder's hits and return daily totals."""
     base = run_folder(spark, "daily-sessions")
     run_session_days(stream_table(spark, root, WEB_HITS), f"{base}/session_days", f"{base}/checkpoint",
                      f"{base}/staging")
@@ -139,6 +144,7 @@ def run_latest_ranks(stream: DataFrame, target: str, checkpoint: str, staging: s
 
 
 def stream_latest_keyword_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Run the latest-rank stream over the folder's observations and return the table."""
     base = run_folder(spark, "latest-keyword-ranks")
     run_latest_ranks(stream_table(spark, root, RANK_OBSERVATIONS), f"{base}/latest", f"{base}/checkpoint",
                      f"{base}/staging")
