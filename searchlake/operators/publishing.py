@@ -84,7 +84,8 @@ def publish(spark: SparkSession, staged: DataFrame, target: str, keys, preferenc
     remove_own_folder(spark, own)
 
 
-def append_facts(df: DataFrame, target: str, partition_cols=(), fmt: str = "parquet", options: dict | None = None) -> None:
+def append_facts(df: DataFrame, target: str, partition_cols=(), fmt: str = "parquet",
+                 options: dict | None = None) -> None:
     """Append rows to a fact table: partitioned Parquet, or a JDBC table with batched inserts."""
     if fmt == "jdbc":
         df.write.format("jdbc").options(**{"batchsize": "10000", **(options or {}), "dbtable": target}) \

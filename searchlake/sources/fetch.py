@@ -2,7 +2,8 @@
 
 Each row of a request table is one page to fetch. The caller supplies
 ``fetch(request: dict, attempt: int) -> (http_status, body)``, which holds its own
-credentials and client. Rows are hash-spread over two tasks per core (unless ``partitions`` is given) and each task calls ``fetch``
+credentials and client. Rows are hash-spread over two tasks per core (unless ``partitions`` is
+given) and each task calls ``fetch``
 for its rows, retrying statuses worth retrying (429 and 5xx, or an exception) up to
 ``max_attempts`` times; the last answer is kept with the number of attempts made.
 

@@ -16,7 +16,8 @@ from searchlake.functions.json import bad_page_reason, is_good_page
 
 REQUEST_PAGE_KEY = ("kind", "client_id", "account_id", "request_date", "page_index")
 
-SEARCH_BODY = "struct<rows:array<struct<keys:array<string>,clicks:double,impressions:double,ctr:double,position:double>>>"
+SEARCH_BODY = ("struct<rows:array<struct<keys:array<string>,clicks:double,impressions:double,ctr:double,"
+               "position:double>>>")
 TRAFFIC_BODY = "struct<totalResults:bigint,columnHeaders:array<struct<name:string>>,rows:array<array<string>>>"
 KEYWORD_BODY = "struct<total:string,values:array<map<string,string>>>"
 CRAWL_BODY = ("struct<urlCrawlErrorSample:array<struct<pageUrl:string,first_detected:string,"
