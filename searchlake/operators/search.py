@@ -3,8 +3,7 @@
 Every report first removes re-delivered copies (rows sharing an ``impression_id`` are
 identical). The dedup shuffles on a hash of the whole projected row, which includes the
 unique ``impression_id``, so a hot client spreads over all tasks; the report aggregation that
-follows is partial (map-side) before its own,
-much smaller, shuffle.
+follows is partial (map-side) before its own, much smaller, shuffle.
 """
 
 from __future__ import annotations
