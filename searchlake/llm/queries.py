@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from searchlake.llm import exact_dedup, mixing, packing
+from searchlake.llm import exact_dedup, language_id, license_scan, mixing, packing, vector_search
 from searchlake.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -34,3 +35,21 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of each tokenized document, or piece of one, in sequences of 2048 tokens."""
     return packing.pack_documents(documents(spark, tables_dir), tokenizer_path())
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, by a model that never saw every fifth document."""
+    docs = documents(spark, tables_dir)
+    fold = language_id.fold("doc_id", 5)
+    rated = language_id.identify_languages(docs, language_id.fit_languages(docs.where(fold != 0)))
+    return rated.select("doc_id", (fold == 0).alias("held_out"), "lang_pred", "score")
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document names its license."""
+    return license_scan.scan_licenses(documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products for every vector whose id is divisible by 50."""
+    return vector_search.search_top(read_table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0)
