@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlake.llm import exact_dedup, language_id, license_scan, mixing, packing, vector_search
+from searchlake.llm import exact_dedup, language_id, license_scan, mixing, ngram_join, packing, vector_search, warc
+from searchlake.session import run_folder
 from searchlake.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -53,3 +54,18 @@ def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest inner products for every vector whose id is divisible by 50."""
     return vector_search.search_top(read_table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to a web archive in the shared folder, read it back and describe each page's record."""
+    archive = run_folder(spark, "archive")
+    warc.write_archive(warc.mark_revisits(read_table(spark, tables_dir, "pages")), archive)
+    return warc.read_archive(spark, archive).select(
+        F.col("name").cast("long").alias("page_id"), "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), F.regexp_replace("digest", "^sha256:", "")).alias("payload_digest"),
+        F.col("type").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their runs of four words."""
+    return ngram_join.near_duplicates(documents(spark, tables_dir), n=4, percent=85)
