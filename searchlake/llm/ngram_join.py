@@ -133,10 +133,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     4. Overlaps inside a family are counted fragment by fragment and summed per pair, in cells of bounded
        size. A cell returns only links that connect new documents, fewer than it has documents.
 
-    Null, empty and blank texts have no n-grams and stay alone. Rows that repeat an id share its component.
-    An empty table gives no rows; other columns are ignored.
+    Null, empty and blank texts have no n-grams and stay alone. Rows without an id take no part; rows
+    that repeat an id share its component. An empty table gives no rows; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     summaries = materialize(set_summaries(texts, n))
     set_key = ["key", "check", "size", "early"]
     sets = materialize(summaries.where("size > 0").groupBy(*set_key).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlake.llm import exact_dedup, language_id, license_scan, mixing, ngram_join, packing, vector_search, warc
+from searchlake.llm import exact_dedup, language_id, license_scan, mixing, ngram_join, packing, substring_dedup, vector_search, warc
 from searchlake.session import run_folder
 from searchlake.tables import read_table
 
@@ -69,3 +69,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their runs of four words."""
     return ngram_join.near_duplicates(documents(spark, tables_dir), n=4, percent=85)
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the passages of 13 words or more that an earlier document has."""
+    return substring_dedup.remove_repeats(documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

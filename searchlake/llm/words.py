@@ -77,7 +77,7 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
         first = end
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the multiplier and of its inverse, modulo 2**64."""
     cache = process_cache("powers")
     if len(cache.get("up", ())) < n:
@@ -104,7 +104,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     blocks = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), HASH_BLOCK_BYTES)), len(starts)))
     for a, b in zip(blocks[:-1].tolist(), blocks[1:].tolist()):
         low, high = int(starts[a]), int(ends[b - 1])
-        up, down = _powers(high - low + 1)
+        up, down = powers(high - low + 1)
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(codes[data[low:high]] * up[:high - low], out=sums[1:])
         first, last = starts[a:b] - low, ends[a:b] - low
