@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlake.llm import exact_dedup, language_id, license_scan, mixing, ngram_join, packing, substring_dedup, vector_search, warc
+from searchlake.llm import exact_dedup, language_id, license_scan, mixing, ngram_join, packing, substring_dedup, tree_model, vector_search, warc
 from searchlake.session import run_folder
 from searchlake.tables import read_table
 
@@ -75,3 +75,10 @@ def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the passages of 13 words or more that an earlier document has."""
     return substring_dedup.remove_repeats(documents(spark, tables_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is to a model that never saw every seventh document."""
+    fold = language_id.fold("doc_id", 7)
+    scored = tree_model.score_texts(documents(spark, tables_dir), fold != 2)
+    return scored.select("doc_id", (fold == 2).alias("held_out"), *scored.columns[1:])
