@@ -126,3 +126,16 @@ def mix_sources(docs: DataFrame, plan: Curriculum = Curriculum(), id_col: str =
     )
     return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), id_col)
 
+
+
+def mixed_documents(docs: DataFrame, plan: Curriculum = Curriculum(), id_col: str = "doc_id", source_col: str = "source",
+                    text_col: str = "text") -> DataFrame:
+    """The documents of the mix in training order, each as often as it is used; the columns stay the same.
+
+    Ids should be unique: rows that repeat one are used as often as all of them together.
+    """
+    mixed = mix_sources(docs, plan, id_col, source_col, text_col)
+    uses = mixed.select(F.col(id_col).alias("used_id"), F.explode("positions").alias("training_position"))
+    own = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    placed = own.join(uses, F.col("document")[id_col].eqNullSafe(F.col("used_id")))
+    return placed.orderBy("training_position", "used_id").select("document.*")

@@ -201,3 +201,10 @@ def family_links(texts: DataFrame, families: DataFrame, n: int, percent: int) ->
 
     rows = cells.join(texts, F.col("member") == F.col("id")).select("id", "text", "family", "block", "low", "high", "cell")
     return rows.groupBy("cell").applyInArrow(link, "a long, b long")
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without those that a similar document with a smaller id stands for; all columns stay."""
+    dropped = near_duplicates(docs, n, percent, id_col, text_col).where(F.col(id_col) != F.col("component_id")) \
+        .select(F.col(id_col).alias("dropped_id"))
+    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")

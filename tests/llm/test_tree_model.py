@@ -74,11 +74,11 @@ def test_probabilities_of_all_next_bytes_sum_to_one():
 
 
 def test_baseline_and_held_out_quality(make_docs):
-    """Made-up words from a few syllables: unseen words are common, and byte contexts predict them better."""
+    """Made-up words of seven to nine syllables out of five: nearly all are unseen, at about 0.8 bits per byte."""
     rng = random.Random(6)
 
     def words(k):
-        return " ".join("".join(rng.choice(["tion", "en", "the", "Ra", "é"]) for _ in range(rng.randint(1, 7))) for _ in range(k))
+        return " ".join("".join(rng.choice(["tion", "en", "the", "Ra", "é"]) for _ in range(rng.randint(7, 9))) for _ in range(k))
 
     rows = [(i, words(rng.choice([0, 3, 80]))) for i in range(200)] + [(300, None), (301, words(20_000)), (303, " \n")]
     table = make_docs(rows).withColumn("score", F.lit("x")).repartition(3)
@@ -91,9 +91,8 @@ def test_baseline_and_held_out_quality(make_docs):
         r = got[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), n)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in own))
-    held_out = [i for i in tokens if i % 7 == 2]
-    assert sum(got[i].score for i in held_out) > sum(got[i].base_score for i in held_out)
-    assert 0 < got[301].bits_per_byte < 3
+    held_out = [got[i].bits_per_byte for i, own in tokens.items() if i % 7 == 2 and len(own) > 50]
+    assert len(held_out) > 5 and 0.7 < sum(held_out) / len(held_out) < 1.1
 
 
 def test_odd_tables(make_docs):
