@@ -26,16 +26,17 @@ CARD_CLASS = ("rs_media_content",)
 NAME_CLASSES = ("rs_hotel_name", "rs_a_style")
 
 _TAG = re.compile(r"<!--.*?-->|<(/?)([A-Za-z][A-Za-z0-9:_-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_CLASS = re.compile(r"""(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _RAW_TEXT = {"script", "style"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
 def _classes(attrs: str) -> set[str]:
-    m = _CLASS.search(attrs)
-    if not m:
-        return set()
-    return set((m.group(1) or m.group(2) or m.group(3) or "").split())
+    """Tokens of the class attribute; attributes are read one by one, so text inside other values never counts."""
+    for name, double, single, bare in _ATTRIBUTE.findall(attrs):
+        if name.lower() == "class":
+            return set((double or single or bare).split())
+    return set()
 
 
 def _tags(html: str, start: int = 0, end: int | None = None):

@@ -11,9 +11,8 @@ def _col(c) -> Column:
 
 
 def is_json_object(body) -> Column:
-    """True when the body is valid JSON whose top level is an object."""
-    body = _col(body)
-    return F.coalesce(F.try_parse_json(body).isNotNull() & F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the body is a JSON object, of any length; repeated keys are allowed."""
+    return F.json_object_keys(_col(body)).isNotNull()
 
 
 def has_top_level_key(body, key: str) -> Column:

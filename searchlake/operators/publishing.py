@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlake.session import new_subfolder, remove_own_folder
+from searchlake.session import has_data, new_subfolder, remove_own_folder
 from searchlake.sources.responses import KEYWORD_DIMENSION_COLUMNS
 
 AUTO = "auto"
@@ -72,14 +72,14 @@ def publish(spark: SparkSession, staged: DataFrame, target: str, keys, preferenc
     if staged.isEmpty():
         return
     touched = staged.select(partition_col).distinct()
-    try:
+    if has_data(spark, target):
         existing = spark.read.parquet(target).join(touched, partition_col, "left_semi")
-    except Exception:  # the target does not exist yet
+    else:
         existing = spark.createDataFrame([], staged.schema)
     merged = merge_rows(existing.select(*staged.columns), staged, keys, preference)
     own = new_subfolder(staging, "merge")
-    merged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(own)
-    (spark.read.parquet(own).select(*staged.columns).repartition(partition_col).write
+    merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(own)
+    (spark.read.parquet(own).select(*staged.columns).hint("rebalance", partition_col).write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(partition_col).parquet(target))
     remove_own_folder(spark, own)
 

@@ -85,7 +85,7 @@ def run_keyword_response_load(spark: SparkSession, responses: DataFrame, dataset
 def run_dedupe_impressions(impressions: DataFrame, target: str) -> None:
     """Write impressions without re-delivered copies, partitioned by UTC event day."""
     deduped = dedupe_impressions(impressions).withColumn("event_day", utc_day("event_ts"))
-    deduped.repartition("event_day").write.mode("overwrite").partitionBy("event_day").parquet(target)
+    deduped.hint("rebalance", "event_day").write.mode("overwrite").partitionBy("event_day").parquet(target)
 
 
 def run_dedupe_published(spark: SparkSession, published_path: str, staging: str) -> None:
@@ -94,7 +94,7 @@ def run_dedupe_published(spark: SparkSession, published_path: str, staging: str)
     The repaired rows go to staging first, because a table cannot be overwritten while it is read.
     """
     own = new_subfolder(staging, "dedupe")
-    dedupe_published(spark.read.parquet(published_path)).repartition("report_date").write.mode(
+    dedupe_published(spark.read.parquet(published_path)).hint("rebalance", "report_date").write.mode(
         "overwrite").partitionBy("report_date").parquet(own)
     replace_partitions(spark.read.parquet(own), published_path, "report_date")
     remove_own_folder(spark, own)
@@ -141,5 +141,5 @@ def run_traffic_response_load(spark: SparkSession, responses: DataFrame, target:
     stamped = publishing.stamp_audit(rows, as_of, client_col="clientID")
     stamped.write.mode("overwrite").parquet(f"{staging}/rows")
     fresh = spark.read.parquet(f"{staging}/rows")
-    (fresh.repartition("spec_name", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (fresh.hint("rebalance", "spec_name", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("spec_name", "date").parquet(target))

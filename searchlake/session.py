@@ -83,6 +83,25 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds a data file. Every error other than absence stops the caller."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(hadoop_path):
+        return False
+    found = files.listFiles(hadoop_path, True)
+    while found.hasNext():
+        if not found.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/searchlake/{label}-{uuid.uuid4().hex[:12]}"

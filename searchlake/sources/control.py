@@ -39,5 +39,6 @@ def read_registry(spark: SparkSession, source: str, kind: str = "parquet", optio
 def read_locations(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """The hotel roster: seven columns by position; CSV files carry a header row that is skipped."""
     if fmt == "csv":
-        return spark.read.schema(ROSTER_SCHEMA).option("header", True).option("encoding", "UTF-8").csv(path)
+        return spark.read.schema(ROSTER_SCHEMA).option("header", True).option("encoding", "UTF-8") \
+            .option("escape", '"').csv(path)
     return spark.read.parquet(path).select(*ROSTER_SCHEMA.fieldNames())

@@ -19,7 +19,7 @@ import sys
 import time
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -63,16 +63,15 @@ def fetch_pages(requests: DataFrame, fetch: Callable, key_cols, max_attempts: in
     spread = requests.repartition(n, *key_cols)
     schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = (pa.int32(), pa.string(), pa.int32(), pa.timestamp("us", "UTC"))
         for batch in batches:
-            out = []
-            for request in batch.to_dict("records"):
-                status, body, attempts = call_with_retries(fetch, request, max_attempts, backoff_seconds)
-                out.append({**request, "http_status": status, "body": body, "attempts": attempts,
-                            "landed_at": dt.datetime.now(dt.timezone.utc)})
-            yield pd.DataFrame(out, columns=schema.fieldNames())
-
-    return spread.mapInPandas(run, schema)
+            answers = [(*call_with_retries(fetch, request, max_attempts, backoff_seconds), dt.datetime.now(dt.timezone.utc))
+                       for request in batch.to_pylist(maps_as_pydicts="lossy")]
+            columns = [pa.array([answer[i] for answer in answers], kind) for i, kind in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=schema.fieldNames())
+
+    return spread.mapInArrow(run, schema)
 
 
 def land_pages(spark: SparkSession, requests: DataFrame, fetch: Callable, key_cols, path: str,

@@ -6,7 +6,7 @@
   state is dropped once the watermark passes the day plus the lateness.
   ``closed_daily_search_totals`` appends each day once, when it closes.
 * ``daily_sessions``: per-client daily sessions, pageviews, purchases and revenue from the
-  hit stream, kept as one row per (client, day, session) and summed on read.
+  hit stream, whose narrow rows are kept per micro-batch and summed on read.
 * ``latest_keyword_ranks``: an upserted table of each series' latest observed day and that
   day's best ranks; an older day never overwrites a newer one.
 * ``landed_search_responses``: keeps the latest landing of every search request page and
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from searchlake.functions.dates import MICROS_PER_DAY, day_start_micros, utc_day
 from searchlake.operators import keywords as kw
 from searchlake.operators.publishing import keep_latest
+from searchlake.operators.traffic import daily_sessions
 from searchlake.plans.common import AS_OF, SEARCH_TABLE
 from searchlake.plans.responses import search_facts
 from searchlake.session import run_folder
@@ -33,9 +34,9 @@ from searchlake.tables import API_RESPONSES, RANK_OBSERVATIONS, SEARCH_IMPRESSIO
 from searchlake.functions.json import bad_page_reason, is_good_page
 from searchlake.operators.publishing import load_log
 
-LATENESS = "3 days"
 LATENESS_DAYS = 3
 SERIES_BUCKETS = 64
+SESSION_COLUMNS = ("hit_id", "client_id", "session_id", "hit_ts", "hit_type", "revenue")
 
 
 # ---------------------------------------------------------------- search totals
@@ -85,41 +86,23 @@ def stream_daily_search_totals(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sessions
 
-def session_days_stream(hits: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming aggregate (update mode) per client, UTC day and session."""
-    return (
-        hits.withWatermark("hit_ts", lateness)
-        .dropDuplicatesWithinWatermark(["hit_id"])
-        .groupBy("client_id", F.window("hit_ts", "1 day").alias("w"), "session_id")
-        .agg(F.count_if(F.col("hit_type") == "pageview").alias("pageviews"),
-             F.count_if(F.col("hit_type") == "purchase").alias("purchases"),
-             F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
-        .select("client_id", utc_day(F.col("w.start")).alias("day"), "session_id", "pageviews", "purchases",
-                "revenue")
-    )
-
-
-def sessions_by_day(session_days: DataFrame) -> DataFrame:
-    """Daily totals from the per-session day rows."""
-    return session_days.groupBy("client_id", "day").agg(
-        F.count(F.lit(1)).alias("sessions"), F.sum("pageviews").alias("pageviews"),
-        F.sum("purchases").alias("purchases"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+def run_landed_hits(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Keep the columns that session totals need, one folder per micro-batch.
 
-
-def run_session_days(stream: DataFrame, target: str, checkpoint: str, staging: str) -> None:
-    """Run the session stream into a (client, day, session) table upserted per micro-batch."""
+    A replayed batch overwrites its own folder. No hit is ever too late, and copies that arrive
+    in different batches are removed when the totals are computed.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, batch_id, target, ["client_id", "day", "session_id"], "day", staging)
+        batch.select(*SESSION_COLUMNS).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    run_available_now(session_days_stream(stream), checkpoint, handle, output_mode="update")
+    run_available_now(stream, checkpoint, handle)
 
 
 def stream_daily_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Run the session stream over the folder's hits and return daily totals."""
+    """Run the hit stream over the folder's hits and return daily totals."""
     base = run_folder(spark, "daily-sessions")
-    run_session_days(stream_table(spark, root, WEB_HITS), f"{base}/session_days", f"{base}/checkpoint",
-                     f"{base}/staging")
-    return sessions_by_day(spark.read.parquet(f"{base}/session_days"))
+    run_landed_hits(stream_table(spark, root, WEB_HITS), f"{base}/hits", f"{base}/checkpoint")
+    return daily_sessions(spark.read.parquet(f"{base}/hits"))
 
 
 # ---------------------------------------------------------------- latest keyword ranks

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searchlake.session import is_folder
+
 CLIENT_REGISTRY = "client_registry"
 REPORT_SPECS = "report_specs"
 CLICK_CURVE = "click_curve"
@@ -29,12 +31,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read one table of the folder as a file stream; new files matching the name are picked up."""
-    schema = read_table(spark, root, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(root.rstrip("/"))
-    )
+def stream_table(spark: SparkSession, root: str, name: str, max_bytes_per_trigger: int = 8 * 2**30) -> DataFrame:
+    """Read one table of the folder as a file stream: a single file, or a folder to which files are added.
+
+    A micro-batch takes as many new files as fit in ``max_bytes_per_trigger``, at least one.
+    """
+    path = table_path(root, name)
+    stream = spark.readStream.schema(read_table(spark, root, name).schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))

@@ -3,6 +3,8 @@
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from searchlake.plans import keywords, responses
 from searchlake.operators.traffic import daily_sessions
 from searchlake.streaming import jobs
@@ -21,17 +23,15 @@ def _copy_table(root, name, dest, index):
     shutil.copy(table_path(root, name), os.path.join(dest, f"{name}.parquet"))
 
 
-def test_daily_sessions_stream_equals_batch_and_survives_restart(spark, data_dir, scratch_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    landing = f"{scratch_dir}/landing"
-    _copy_table(root, WEB_HITS, landing, 0)
-    target, ckpt, staging = f"{scratch_dir}/sd", f"{scratch_dir}/ckpt", f"{scratch_dir}/stg"
-    jobs.run_session_days(stream_table(spark, landing, WEB_HITS), target, ckpt, staging)
-    first = _rows(jobs.sessions_by_day(spark.read.parquet(target)))
-    jobs.run_session_days(stream_table(spark, landing, WEB_HITS), target, ckpt, staging)
-    assert _rows(jobs.sessions_by_day(spark.read.parquet(target))) == first
-    assert first == _rows(daily_sessions(read_table(spark, root, WEB_HITS)).select(
-        "client_id", "day", "sessions", "pageviews", "purchases", "revenue"))
+def test_daily_sessions_of_hits_in_any_order_across_restarts(spark, data_dir, scratch_dir):
+    """Hits dealt at random over the files of a folder table, half of them after a restart, lose nothing."""
+    hits = read_table(spark, f"{data_dir}/sf0.001", WEB_HITS)
+    path, target, checkpoint = table_path(scratch_dir, WEB_HITS), f"{scratch_dir}/hits", f"{scratch_dir}/checkpoint"
+    parts = hits.randomSplit([0.5, 0.5], seed=5)
+    for part in parts:
+        part.repartition(3, F.rand(1)).write.mode("append").parquet(path)
+        jobs.run_landed_hits(stream_table(spark, scratch_dir, WEB_HITS, max_bytes_per_trigger=1), target, checkpoint)
+    assert _rows(daily_sessions(spark.read.parquet(target))) == _rows(daily_sessions(hits))
 
 
 def test_latest_ranks_stream_equals_batch(spark, data_dir):
