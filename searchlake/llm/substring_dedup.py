@@ -19,7 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: One in this many symbols is compared between documents.
 SAMPLED = 2
-PACKED = "bucket long, ids binary, counts binary, places binary, names binary"
+PACKED = "bucket long, part long, ids binary, counts binary, places binary, names binary"
+FOUND = "part long, ids binary, counts binary, places binary"
 PLACES = "id long, places array<int>"
 
 
@@ -74,6 +75,25 @@ def lists(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[starts]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(places))], names=["id", "places"])
 
 
+def packed(ids: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Entries that come document by document: the ids, how many places each has, and the places."""
+    opens = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
+    counts = np.diff(np.append(opens, len(ids)))
+    return ids[opens].tobytes(), counts.astype(np.int32).tobytes(), places.astype(np.int32).tobytes()
+
+
+def unpacked(ids: bytes, counts: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.int32)), np.frombuffer(places, np.int32)
+
+
+def batch_of(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows of numbers and packed columns as a batch."""
+    fields = [f.split() for f in schema.split(", ")]
+    columns = zip(*rows) if rows else [[]] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64() if kind == "long" else pa.binary()) for c, (_, kind) in zip(columns, fields)],
+                                      names=[name for name, _ in fields])
+
+
 def repeated(names: np.ndarray, ids: np.ndarray, only_later: bool) -> tuple[np.ndarray, np.ndarray]:
     """For each entry: is its name in another document (``only_later``: one with a smaller id); is its id the smallest."""
     order = np.lexsort((ids, names))
@@ -93,7 +113,7 @@ def find_repeated(docs: DataFrame, name: Callable[[pa.RecordBatch], Iterator[tup
     """The places whose name occurs in another document, as one list per document.
 
     ``name`` yields ids, places and names for parts of a batch. Entries travel packed in binary columns to the bucket of
-    their name. What a part already shows as repeated is not compared again elsewhere, so a name that
+    their name, and the answers, packed too, back to the part of the table that they came from. What a part already shows as repeated is not compared again elsewhere, so a name that
     very many documents share costs a bucket one document per part.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -103,35 +123,34 @@ def find_repeated(docs: DataFrame, name: Callable[[pa.RecordBatch], Iterator[tup
             for ids, places, names in name(batch):
                 found, least = repeated(names, ids, only_later)
                 bucket = ((names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                part = int(mix(np.unique(ids).view(np.uint64)).sum().view(np.int64)) if len(ids) else 0
                 rows = []
                 for sent in (True, False):  # entries to compare, then those whose answer is known
                     which = np.flatnonzero(least if sent else found)
                     which = which[np.argsort(bucket[which], kind="stable")]
                     cuts = np.searchsorted(bucket[which], np.arange(buckets + 1))
                     for b in np.flatnonzero(np.diff(cuts)).tolist():
-                        part = which[cuts[b]:cuts[b + 1]]
-                        opens = np.flatnonzero(np.append(True, ids[part][1:] != ids[part][:-1]))
-                        counts = np.diff(np.append(opens, len(part)))
-                        rows.append((b, ids[part][opens].tobytes(), counts.astype(np.int32).tobytes(), places[part].astype(np.int32).tobytes(),
-                                     names[part].tobytes() if sent else b""))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*rows))],
-                                                     names=["bucket", "ids", "counts", "places", "names"])
+                        own = which[cuts[b]:cuts[b + 1]]
+                        rows.append((b, part, *packed(ids[own], places[own]), names[own].tobytes() if sent else b""))
+                yield batch_of(rows, PACKED)
 
     def compare(table: pa.Table) -> pa.Table:
-        parts = {True: ([], [], []), False: ([], [], [])}
-        for row in zip(*(table[c].to_pylist() for c in ("ids", "counts", "places", "names"))):
-            ids, places, names = parts[bool(row[3])]
-            ids.append(np.repeat(np.frombuffer(row[0], np.int64), np.frombuffer(row[1], np.int32)))
-            places.append(np.frombuffer(row[2], np.int32))
-            names.append(np.frombuffer(row[3], np.uint64))
-        open_ids, open_places, names = (np.concatenate([*x, np.zeros(0, t)]) for x, t in zip(parts[True], (np.int64, np.int32, np.uint64)))
-        found, _ = repeated(names, open_ids, only_later)
-        known_ids, known_places = (np.concatenate([*x, np.zeros(0, t)]) for x, t in zip(parts[False][:2], (np.int64, np.int32)))
-        return pa.Table.from_batches([lists(np.append(open_ids[found], known_ids), np.append(open_places[found], known_places))])
-
-    packed = docs.mapInArrow(pack, PACKED).groupBy("bucket").applyInArrow(compare, PLACES)
-    return packed.groupBy(F.col("id").alias("found_id")).agg(F.flatten(F.collect_list("places")).alias("places"))
+        blocks = table.drop_columns(["bucket"]).to_pylist()
+        out = [(row["part"], row["ids"], row["counts"], row["places"]) for row in blocks if not row["names"]]
+        blocks = [(row["part"], *unpacked(row["ids"], row["counts"], row["places"]), np.frombuffer(row["names"], np.uint64)) for row in blocks if row["names"]]
+        if blocks:
+            found, _ = repeated(np.concatenate([b[3] for b in blocks]), np.concatenate([b[1] for b in blocks]), only_later)
+            for (part, ids, places, _), hit in zip(blocks, np.split(found, np.cumsum([len(b[3]) for b in blocks])[:-1])):
+                if hit.any():
+                    out.append((part, *packed(ids[hit], places[hit])))
+        return pa.Table.from_batches([batch_of(out, FOUND)])
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, places = zip(*(unpacked(row["ids"], row["counts"], row["places"]) for row in table.to_pylist()))
+        return pa.Table.from_batches([lists(np.concatenate(ids), np.concatenate(places))])
+
+    found = docs.mapInArrow(pack, PACKED).groupBy("bucket").applyInArrow(compare, FOUND).groupBy("part").applyInArrow(gather, PLACES)
+    return found.groupBy(F.col("id").alias("found_id")).agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
 def listed(column: pa.Array, texts: Words, first: int, end: int, size: int) -> np.ndarray:
