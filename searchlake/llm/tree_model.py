@@ -12,7 +12,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.llm.words import LOWERED, MULTIPLIER, find_words, process_cache, text_slices
+from searchlake.llm.substring_dedup import batch_of
+from searchlake.llm.words import LOWERED, MULTIPLIER, find_words, mix, process_cache, text_slices
 from searchlake.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -185,7 +186,8 @@ def tree_scores(model: TreeModel, data: np.ndarray, offsets: np.ndarray) -> np.n
     return np.diff(np.append(0.0, np.cumsum(values))[begins])
 
 
-WORD_BLOCKS = "bucket long, ids binary, names binary, trained binary, spread binary, texts binary, times binary"
+WORD_SUMS = "part long, ids binary, logs binary, known binary"
+WORD_BLOCKS = "bucket long, part long, ids binary, names binary, trained binary, spread binary, texts binary, times binary"
 
 
 def word_frequency_sums(docs: DataFrame) -> DataFrame:
@@ -210,35 +212,42 @@ def word_frequency_sums(docs: DataFrame) -> DataFrame:
                 borders = np.append(0, np.cumsum(spread))
                 cuts = np.searchsorted(names, [np.uint64(min(i * 2**64 // buckets, 2**64 - 1)) for i in range(buckets)] if buckets else [])
                 cuts = [*cuts.tolist(), len(names)]
+                part = int(mix(all_ids[start:end].astype(np.uint64)).sum().view(np.int64))
                 rows = []
                 for b, (x, y) in enumerate(zip(cuts, cuts[1:])):
                     if x < y:
                         inside = slice(borders[x], borders[y])
                         own, texts = np.unique(holder[inside], return_inverse=True)
-                        rows.append((b, all_ids[start + own].tobytes(), names[x:y].tobytes(), trained[x:y].tobytes(), spread[x:y].astype(np.int32).tobytes(),
+                        rows.append((b, part, all_ids[start + own].tobytes(), names[x:y].tobytes(), trained[x:y].tobytes(), spread[x:y].astype(np.int32).tobytes(),
                                      texts.astype(np.int32).tobytes(), times[inside].astype(np.int32).tobytes()))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*rows))],
-                                                     names=[f.split()[0] for f in WORD_BLOCKS.split(", ")])
+                yield batch_of(rows, WORD_BLOCKS)
 
     def count(table: pa.Table) -> pa.Table:
         blocks = [[np.frombuffer(raw, t) for raw, t in zip(row, (np.int64, np.uint64, *[np.int32] * 4))]
-                  for row in zip(*(table[c].to_pylist() for c in table.column_names[1:]))]
+                  for row in zip(*(table[c].to_pylist() for c in table.column_names[2:]))]
         names, place = np.unique(np.concatenate([b[1] for b in blocks]), return_inverse=True)
         total = np.bincount(place, np.concatenate([b[2] for b in blocks]), len(names))
-        ids, logs, known, at = [], [], [], 0
-        for own, block_names, _, spread, texts, times in blocks:
+        out, at = [], 0
+        for part, (own, block_names, _, spread, texts, times) in zip(table["part"].to_pylist(), blocks):
             c = np.repeat(total[place[at:at + len(block_names)]], spread)
             at += len(block_names)
-            ids.append(own)
-            logs.append(np.bincount(texts, times * np.log10(c + 1), len(own)))
-            known.append(np.bincount(texts, times * (c > 0), len(own)))
-        ids, where = np.unique(np.concatenate(ids), return_inverse=True)
-        logs, known = (np.bincount(where, np.concatenate(x), len(ids)) for x in (logs, known))
-        return pa.table({"id": pa.array([*ids.tolist(), None], pa.int64()), "logs": pa.array(np.append(logs, total.sum())),
-                         "n_known": pa.array(np.append(known, (total > 0).sum()).astype(np.int64))})
-
-    return docs.mapInArrow(pack, WORD_BLOCKS).groupBy("bucket").applyInArrow(count, "id long, logs double, n_known long") \
+            logs, known = (np.bincount(texts, times * x, len(own)) for x in (np.log10(c + 1), c > 0))
+            out.append((part, own.tobytes(), logs.tobytes(), known.tobytes()))
+        totals = np.array([total.sum(), (total > 0).sum()], float)
+        out.append((table["bucket"][0].as_py(), b"", totals[:1].tobytes(), totals[1:].tobytes()))
+        return pa.Table.from_batches([batch_of(out, WORD_SUMS)])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        rows = [[np.frombuffer(raw, t) for raw, t in zip(row, (np.int64, float, float))] for row in zip(*(table[c].to_pylist() for c in table.column_names[1:]))]
+        own, totals = [r for r in rows if len(r[0])], [r for r in rows if not len(r[0])]
+        ids, where = np.unique(np.concatenate([np.zeros(0, np.int64), *[r[0] for r in own]]), return_inverse=True)
+        logs, known = (np.bincount(where, np.concatenate([np.zeros(0), *[r[i] for r in own]]), len(ids)) for i in (1, 2))
+        logs, known = ([*x.tolist(), *[float(r[i][0]) for r in totals]] for i, x in ((1, logs), (2, known)))
+        return pa.table({"id": pa.array([*ids.tolist(), *[None] * len(totals)], pa.int64()), "logs": pa.array(logs, pa.float64()),
+                         "n_known": pa.array([int(x) for x in known], pa.int64())})
+
+    return docs.mapInArrow(pack, WORD_BLOCKS).groupBy("bucket").applyInArrow(count, WORD_SUMS) \
+        .groupBy("part").applyInArrow(add_up, "id long, logs double, n_known long") \
         .groupBy("id").agg(F.sum("logs").alias("logs"), F.sum("n_known").alias("n_known"))
 
 
