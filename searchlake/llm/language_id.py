@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
-KNOWN_TOKENS = 2_000_000
+KNOWN_TOKENS = 500_000
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from searchlake.llm.words import find_words, process_cache, ramp, text_slices
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DOCUMENTS_PER_GROUP = 40_000
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_000_000
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 

@@ -50,8 +50,13 @@ def process_cache(name: str) -> dict:
     """A dictionary that lives as long as this Python process.
 
     Module variables do not: functions that arrive by value get new ones with every task.
+    Spark uses a process for one job after another, so asking for a cache drops those of other jobs.
     """
-    return sys.__dict__.setdefault("_searchlake_caches", {}).setdefault(name, {})
+    caches = sys.__dict__.setdefault("_searchlake_caches", {})
+    if name != "powers":  # small, and shared by all
+        for other in caches.keys() - {name, "powers"}:
+            del caches[other]
+    return caches.setdefault(name, {})
 
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
