@@ -56,7 +56,7 @@ def after_earliest(facts: DataFrame, column: str, windows: DataFrame, first_col:
     """
     earliest = windows.agg(F.min(first_col)).first()[0]
     if earliest is None:
-        return facts
+        return facts.limit(0)  # no window, so nothing to load
     earliest = earliest + dt.timedelta(days=days_after)
     bound = dt.datetime.combine(earliest, dt.time(0), tzinfo=dt.timezone.utc) if as_timestamp else earliest
     return facts.where(F.col(column) >= F.lit(bound))

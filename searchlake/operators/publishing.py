@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlake.session import has_data, new_subfolder, remove_own_folder
+from searchlake.session import has_data
 from searchlake.sources.responses import KEYWORD_DIMENSION_COLUMNS
+from searchlake.streaming.sinks import finish_merge, swap_in
 
 AUTO = "auto"
 COMPLETE = "Complete"
@@ -68,20 +69,18 @@ def merge_rows(existing: DataFrame, staged: DataFrame, keys, preference) -> Data
 
 def publish(spark: SparkSession, staged: DataFrame, target: str, keys, preference, partition_col: str,
             staging: str) -> None:
-    """Merge ``staged`` into the Parquet table at ``target``, replacing only touched partitions."""
+    """Merge ``staged`` into the Parquet table at ``target``, replacing only touched partitions.
+
+    Use the same ``staging`` in every run: a merge that was stopped while it replaced partitions is finished first.
+    """
+    finish_merge(spark, target, partition_col, staging)
     if staged.isEmpty():
         return
-    touched = staged.select(partition_col).distinct()
     if has_data(spark, target):
-        existing = spark.read.parquet(target).join(touched, partition_col, "left_semi")
+        existing = spark.read.parquet(target).join(staged.select(partition_col).distinct(), partition_col, "left_semi")
     else:
         existing = spark.createDataFrame([], staged.schema)
-    merged = merge_rows(existing.select(*staged.columns), staged, keys, preference)
-    own = new_subfolder(staging, "merge")
-    merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(own)
-    (spark.read.parquet(own).select(*staged.columns).hint("rebalance", partition_col).write
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(partition_col).parquet(target))
-    remove_own_folder(spark, own)
+    swap_in(merge_rows(existing.select(*staged.columns), staged, keys, preference), target, partition_col, staging)
 
 
 def append_facts(df: DataFrame, target: str, partition_cols=(), fmt: str = "parquet",
@@ -94,6 +93,14 @@ def append_facts(df: DataFrame, target: str, partition_cols=(), fmt: str = "parq
     df.write.mode("append").partitionBy(*partition_cols).parquet(target)
 
 
+def append_log(rows: DataFrame, path: str) -> None:
+    """Append the log rows that the log does not have yet, so a repeated run logs nothing twice."""
+    if has_data(rows.sparkSession, path):
+        logged = rows.sparkSession.read.parquet(path)
+        rows = rows.join(logged, [rows[c].eqNullSafe(logged[c]) for c in rows.columns], "left_anti")
+    append_facts(rows, path)
+
+
 def load_log(rows_per_day: DataFrame, table_name: str, client_col: str = "client_id",
              date_col: str = "date") -> DataFrame:
     """Per client and day: rows loaded, the table, and Complete (or Error with 0 rows when failed)."""

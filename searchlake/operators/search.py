@@ -128,17 +128,17 @@ def late_arrivals(impressions: DataFrame, allowed_days: int = 3) -> DataFrame:
     )
 
 
-def branded_share(impressions: DataFrame, query_classes: DataFrame) -> DataFrame:
-    """Daily clicks and impressions split into Branded, Not Branded and Anonymized (null query).
-
-    Impressions are first reduced to (client, day, query) counts, so the join with the
-    per-query classes is between two aggregates, not raw rows.
-    """
-    per_query = (
+def query_days(impressions: DataFrame) -> DataFrame:
+    """Impressions and clicks per client, day and query."""
+    return (
         with_day(dedupe_impressions(impressions.select("impression_id", "client_id", "event_ts", "query", "clicked")))
         .groupBy("client_id", "day", "query")
         .agg(F.count(F.lit(1)).alias("impressions"), F.count_if("clicked").alias("clicks"))
     )
+
+
+def branded_share(per_query: DataFrame, query_classes: DataFrame) -> DataFrame:
+    """Daily clicks and impressions (see :func:`query_days`) split into Branded, Not Branded and Anonymized (null query)."""
     classes = query_classes.select("client_id", "query", "branding")
     labelled = per_query.join(classes, ["client_id", "query"], "left").withColumn(
         "branding", F.when(F.col("query").isNull(), F.lit("Anonymized")).otherwise(F.col("branding")))

@@ -68,11 +68,18 @@ def session_hits(hits: DataFrame, after: DataFrame | None = None) -> DataFrame:
     day after the client's ``after_day`` are kept, whole, so sessions crossing midnight keep
     their earlier hits.
     """
-    rows = dedupe_hits(
+    if after is not None:
+        hits = recent_sessions(hits, after)
+    return dedupe_hits(
         hits.select("hit_id", "client_id", "session_id", "hit_ts", "hit_type", "page_path", "device_category",
                     "source", "medium", "revenue").repartition("client_id", "session_id"))
-    if after is None:
-        return rows
+
+
+def recent_sessions(hits: DataFrame, after: DataFrame) -> DataFrame:
+    """All hits of the sessions with a hit on a UTC day after their client's ``after_day``.
+
+    A session id ends in the second its session started. The earliest start bounds the scan, so old hits are never read.
+    """
     # Session keys come from the raw scan (copies do not change a set of keys), aggregated
     # partially, so only distinct keys are shuffled; the earliest cursor bounds the scan.
     source = after_earliest(hits.select("client_id", "session_id", "hit_ts"), "hit_ts", after, "after_day",
@@ -82,7 +89,11 @@ def session_hits(hits: DataFrame, after: DataFrame | None = None) -> DataFrame:
         .where(utc_day("hit_ts") > F.col("after_day"))
         .select("client_id", "session_id").distinct()
     )
-    return rows.join(recent, ["client_id", "session_id"], "left_semi")
+    start = F.substring_index("session_id", ".", -1).try_cast("long")
+    first = recent.agg(F.when(F.count_if(start.isNull()) == 0, F.min(start))).first()[0]
+    if first is not None:
+        hits = hits.where(F.col("hit_ts") >= F.timestamp_seconds(F.lit(first)))
+    return hits.join(recent, ["client_id", "session_id"], "left_semi")
 
 
 def traffic_report(hits: DataFrame, client_specs: DataFrame, after: DataFrame | None = None) -> DataFrame:
@@ -95,6 +106,8 @@ def traffic_report(hits: DataFrame, client_specs: DataFrame, after: DataFrame |
     """
     specs = client_specs.select("client_id", "spec_name", "dimensions", "metrics", "filter_dim", "filter_value",
                                 "segment_dim", "segment_value")
+    if after is None:  # else only sessions of clients in ``after`` are read
+        hits = hits.join(specs.select("client_id"), "client_id", "left_semi")
     rows = session_hits(hits, after).join(specs, "client_id")
     rows = sessionize(rows).withColumn("date", utc_day("hit_ts")).withColumn("dv", dimension_values())
     def lookup(name_col):

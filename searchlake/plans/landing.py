@@ -19,9 +19,8 @@ from searchlake.plans.common import AS_OF, SEARCH_TABLE
 from searchlake.plans.loads import LoadTargets, as_published, write_cursors
 from searchlake.plans.responses import page_status, search_facts
 from searchlake.plans.search import PUBLISHED_KEY, dedupe_published
-from searchlake.session import new_subfolder, remove_own_folder
 from searchlake.sources import responses as rs
-from searchlake.streaming.sinks import replace_partitions
+from searchlake.streaming.sinks import finish_merge, replace_partitions, swap_in
 
 
 def write_quarantine(bad: DataFrame, path: str) -> None:
@@ -60,7 +59,7 @@ def run_search_response_load(spark: SparkSession, responses: DataFrame, registry
     publishing.publish(spark, as_published(rows), targets.published, list(PUBLISHED_KEY),
                        ["load_date", "impressions", "clicks"], "report_date", f"{targets.staging}/merged")
     status = search_day_status(responses)
-    publishing.load_log(status, SEARCH_TABLE, date_col="request_date").write.mode("append").parquet(targets.log)
+    publishing.append_log(publishing.load_log(status, SEARCH_TABLE, date_col="request_date"), targets.log)
     return write_cursors(spark, registry, loadable_through(status), "search_last_pull", snapshot)
 
 
@@ -79,7 +78,8 @@ def run_keyword_response_load(spark: SparkSession, responses: DataFrame, dataset
     flat = rs.flatten_keyword_rows(good) if dataset == "keyword" else rs.flatten_keyword_group_rows(good)
     stamped = publishing.stamp_audit(flat, as_of, client_col="clientID", with_account=True)
     stamped.write.mode("overwrite").parquet(f"{staging}/rows")
-    replace_partitions(spark.read.parquet(f"{staging}/rows"), target, "time")
+    replace_partitions(spark.read.parquet(f"{staging}/rows"), target, "time",
+                       touched=pages.select(F.col("request_date").alias("time")))
 
 
 def run_dedupe_impressions(impressions: DataFrame, target: str) -> None:
@@ -93,11 +93,8 @@ def run_dedupe_published(spark: SparkSession, published_path: str, staging: str)
 
     The repaired rows go to staging first, because a table cannot be overwritten while it is read.
     """
-    own = new_subfolder(staging, "dedupe")
-    dedupe_published(spark.read.parquet(published_path)).hint("rebalance", "report_date").write.mode(
-        "overwrite").partitionBy("report_date").parquet(own)
-    replace_partitions(spark.read.parquet(own), published_path, "report_date")
-    remove_own_folder(spark, own)
+    finish_merge(spark, published_path, "report_date", staging)
+    swap_in(dedupe_published(spark.read.parquet(published_path)), published_path, "report_date", staging)
 
 
 def quarantine_clients(registry: DataFrame, specs: DataFrame, path: str) -> DataFrame:
@@ -137,9 +134,8 @@ def run_traffic_response_load(spark: SparkSession, responses: DataFrame, target:
     )
     per_day = publishing.load_log(status, "", date_col="request_date").drop("table_name").join(
         status.select("client_id", F.col("request_date").alias("date"), "table_name"), ["client_id", "date"])
-    per_day.select("client_id", "date", "row_count", "table_name", "status").write.mode("append").parquet(log)
+    publishing.append_log(per_day.select("client_id", "date", "row_count", "table_name", "status"), log)
     stamped = publishing.stamp_audit(rows, as_of, client_col="clientID")
     stamped.write.mode("overwrite").parquet(f"{staging}/rows")
-    fresh = spark.read.parquet(f"{staging}/rows")
-    (fresh.hint("rebalance", "spec_name", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("spec_name", "date").parquet(target))
+    replace_partitions(spark.read.parquet(f"{staging}/rows"), target, "spec_name", "date",
+                       touched=pages.select(rs.param("spec").alias("spec_name"), F.col("request_date").alias("date")))

@@ -12,7 +12,7 @@ from searchlake.functions.similarity import best_token_set_ratio
 from searchlake.functions.text import LOCAL_WORDS, QUESTION_WORDS, brand_terms, local_flag, question_flag
 from searchlake.operators import publishing, search
 from searchlake.plans.common import AS_OF
-from searchlake.session import spread_for_python
+from searchlake.session import materialize, spread_for_python
 from searchlake.tables import (
     CLIENT_REGISTRY, PUBLISHED_SEARCH_PAGES, SEARCH_IMPRESSIONS, WEB_HITS, read_table,
 )
@@ -72,10 +72,9 @@ def classify_queries(impressions: DataFrame, registry: DataFrame) -> DataFrame:
     The brand score is the best token_set_ratio of the client's lower-cased brand terms
     against the lower-cased query; 75 or more is Branded.
     """
-    pairs = spread_for_python(
-        impressions.where(F.col("query").isNotNull()).select("client_id", "query").distinct(), "client_id", "query")
+    pairs = impressions.where(F.col("query").isNotNull()).select("client_id", "query").distinct()
     brands = registry.select("client_id", brand_terms("name", "extra_brand").alias("brands"))
-    scored = pairs.join(brands, "client_id", "left").withColumn(
+    scored = spread_for_python(pairs.join(brands, "client_id", "left"), "client_id", "query").withColumn(
         "brand_score", best_token_set_ratio(F.col("query"), F.col("brands")))
     return scored.select(
         "client_id", "query", "brand_score",
@@ -91,9 +90,8 @@ def classify_search_queries(spark: SparkSession, root: str) -> DataFrame:
 
 def branded_search_share(spark: SparkSession, root: str) -> DataFrame:
     """Daily clicks and impressions per client split into branded, not branded and anonymised."""
-    impressions = _impressions(spark, root)
-    classes = classify_queries(impressions, read_table(spark, root, CLIENT_REGISTRY))
-    return search.branded_share(impressions, classes)
+    per_query = materialize(search.query_days(_impressions(spark, root)))
+    return search.branded_share(per_query, classify_queries(per_query, read_table(spark, root, CLIENT_REGISTRY)))
 
 
 def paginate_search_report(spark: SparkSession, root: str, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -152,7 +150,10 @@ def staged_search_pages(report: DataFrame, first_day, last_day, load_date) -> Da
 def publish_staged_search_pages(spark: SparkSession, root: str, first_day=dt.date(2024, 2, 20),
                                 last_day=dt.date(2024, 3, 31), load_date=AS_OF) -> DataFrame:
     """The published search table with freshly staged page facts merged in."""
-    staged = staged_search_pages(search_page_report(spark, root), first_day, last_day, load_date)
+    first = dt.datetime.combine(first_day, dt.time(0), tzinfo=dt.timezone.utc)
+    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
+    impressions = _impressions(spark, root).where((F.col("event_ts") >= F.lit(first)) & (F.col("event_ts") < F.lit(end)))
+    staged = staged_search_pages(search.search_report(impressions, ["page"]), first_day, last_day, load_date)
     published = read_table(spark, root, PUBLISHED_SEARCH_PAGES).select(*PUBLISHED_COLUMNS)
     return publishing.merge_rows(published, staged, PUBLISHED_KEY, ["load_date", "impressions", "clicks"])
 

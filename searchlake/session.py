@@ -71,18 +71,6 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
 
 
-def new_subfolder(parent: str, label: str) -> str:
-    """A fresh, unique folder name under ``parent`` for files this run creates and later removes."""
-    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (never one named by an argument, a setting or the data)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
@@ -102,19 +90,26 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has written a table there to its end."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/searchlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def spread_for_python(df, *cols):
-    """Hash-repartition rows headed for a Python (Arrow) UDF over two tasks per core.
+    """Hash-repartition rows headed for a Python (Arrow) UDF over the shuffle partitions, and at least two tasks per core.
 
     A small shuffle output is otherwise coalesced into one or two partitions, which would
     run the per-row Python work in as many tasks. Hashing on ``cols`` keeps the layout
     deterministic, so a retried task sees the same rows.
     """
-    n = 2 * df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *cols)
 
 

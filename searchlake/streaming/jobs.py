@@ -120,8 +120,7 @@ def run_latest_ranks(stream: DataFrame, target: str, checkpoint: str, staging: s
         return _with_bucket(kw.latest_ranks(as_obs), buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into(_with_bucket(kw.latest_ranks(batch), buckets), target, "bucket", combine,
-                   f"{staging}/batch-{batch_id}")
+        merge_into(_with_bucket(kw.latest_ranks(batch), buckets), target, "bucket", combine, staging)
 
     run_available_now(stream, checkpoint, handle)
 
@@ -149,12 +148,13 @@ def run_landed_search_responses(stream: DataFrame, landings: str, published: str
         key = [*rs.REQUEST_PAGE_KEY, "_params"]
         merge_into(pages, landings, "request_date",
                    lambda rows: keep_latest(rows, key, ["landed_at", "response_id"]),
-                   f"{staging}/landings-{batch_id}")
+                   staging)
         touched = pages.select("request_date").distinct()
         current = (spark.read.parquet(landings).join(touched, "request_date", "left_semi").drop("_params")
                    .withColumn("good", is_good_page("http_status", "body")).persist())
         try:
-            replace_partitions(search_facts(current.where("good").drop("good"), as_of), published, "date")
+            replace_partitions(search_facts(current.where("good").drop("good"), as_of), published, "date",
+                               touched=touched.withColumnRenamed("request_date", "date"))
             counted = rs.search_row_counts(current)
             per_day = counted.groupBy("client_id", "request_date").agg(
                 F.sum(F.when(F.col("good"), F.col("row_count")).otherwise(0)).alias("row_count"),

@@ -116,7 +116,7 @@ def test_traffic_and_keyword_syncs_rerun_add_nothing(spark, data_dir, scratch_di
     loads.run_traffic_sync(spark, snap, specs, hits, t2, f"{scratch_dir}/tsnap2")
     assert _rows(spark.read.parquet(t.published)) == first
     errors = spark.read.parquet(t.log).where("status = 'Error'").count()
-    assert errors == 2 * loads.traffic_unusable(registry, specs).count()
+    assert errors == loads.traffic_unusable(registry, specs).count()  # logged once, not once a run
 
     obs, curve = read_table(spark, root, RANK_OBSERVATIONS), read_table(spark, root, CLICK_CURVE)
     rows = loads.keyword_group_sync_rows(registry, specs, obs, curve)
