@@ -22,6 +22,7 @@ DEPTH = 5
 CONTEXTS = 1 << 17
 EDGE = 0xFF  # never part of UTF-8: stands before each text and ends it
 CACHE_BITS = 21
+BYTES_AT_ONCE = 1 << 20  # each byte takes up to about 80 bytes of memory while it is counted or scored
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -149,7 +150,7 @@ def learn_tree(texts: DataFrame, depth: int = DEPTH, contexts: int = CONTEXTS) -
     def count(batches):
         known, numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
+            for _, _, data, offsets in text_slices(batch.column(0), BYTES_AT_ONCE):
                 codes, new = np.unique(byte_codes(data, offsets, depth)[0], return_counts=True)
                 known, place = np.unique(np.append(known, codes), return_inverse=True)
                 numbers = np.bincount(place, np.append(numbers, new), len(known)).astype(np.int64)
@@ -269,7 +270,7 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
     def score(batches):
         for batch in batches:
             sizes, lengths, logs = [], [], []
-            for _, _, data, offsets in text_slices(batch.column(1)):
+            for _, _, data, offsets in text_slices(batch.column(1), BYTES_AT_ONCE):
                 logs.append(tree_scores(model.value, data, offsets))
                 sizes.append(np.diff(find_words(data, offsets).texts) + 1)
                 lengths.append(np.diff(offsets) + 1)
