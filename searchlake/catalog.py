@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from searchlake.plans import keywords, loads, locations, registry, responses, search, traffic
+from searchlake.plans import crossings, keywords, loads, locations, nightly, registry, responses, search, traffic
 from searchlake.streaming import jobs as streams
 
 JOBS = {
@@ -77,6 +77,18 @@ JOBS = {
     "enrich_locations_fuzzy": locations.enrich_locations_fuzzy,
     "location_match_audit": locations.location_match_audit,
     "rating_summary_by_state": locations.rating_summary_by_state,
+    # across sources
+    "competing_search_pages": crossings.competing_search_pages,
+    "untracked_search_queries": crossings.untracked_search_queries,
+    "landing_page_outcomes": crossings.landing_page_outcomes,
+    "monthly_client_scorecard": crossings.monthly_client_scorecard,
+    # nightly run, its logs and repairs
+    "incomplete_report_pulls": responses.incomplete_report_pulls,
+    "traffic_load_log": nightly.traffic_load_log,
+    "keyword_load_log": nightly.keyword_load_log,
+    "advance_rank_cursors": nightly.advance_rank_cursors,
+    "restate_late_search_days": nightly.restate_late_search_days,
+    "nightly_client_loads": nightly.nightly_client_loads,
     # streams (run to completion over what is available, then read back)
     "stream_landed_search_responses": streams.stream_landed_search_responses,
     "stream_daily_search_totals": streams.stream_daily_search_totals,

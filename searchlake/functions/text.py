@@ -81,3 +81,19 @@ def strip_one_trailing_slash(url) -> Column:
 def brand_terms(name, extra_brand) -> Column:
     """The client's lower-cased name and its extra branded keyword, nulls removed."""
     return F.array_compact(F.array(F.lower(_col(name)), _col(extra_brand)))
+
+
+def normalized_query(text) -> Column:
+    """Lower-cased, every run of Unicode white space made one space, none left at the ends."""
+    return F.trim(F.regexp_replace(F.lower(_col(text)), "(?U)\\s+", " "))
+
+
+def url_host(url) -> Column:
+    """The host of a URL, with or without its scheme; no port."""
+    return F.regexp_extract(_col(url), "^([A-Za-z][A-Za-z0-9+.-]*://)?([^/?#:]*)", 2)
+
+
+def url_path(url) -> Column:
+    """What follows the host, up to the first '?' or '#'; '/' if that is empty. A bare path has no host."""
+    path = F.regexp_extract(_col(url), "^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)", 2)
+    return F.when(path == "", F.lit("/")).otherwise(path)

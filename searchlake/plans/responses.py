@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from searchlake.functions.dates import period_start
 from searchlake.functions.json import is_good_page
 from searchlake.functions.text import page_type
 from searchlake.operators import periods, publishing
@@ -53,6 +54,27 @@ def load_keyword_group_responses(spark: SparkSession, root: str) -> DataFrame:
     return rs.flatten_keyword_group_rows(rs.good_pages(_responses(spark, root), "keyword", dataset="keywordgroup"))
 
 
+def incomplete_report_pulls(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword and traffic reports whose good landed pages hold fewer rows than announced, or announce no total."""
+    pages = rs.latest_landing(_responses(spark, root).where(F.col("kind").isin("keyword", "traffic")))
+    keyword = F.col("kind") == "keyword"
+    body = F.when(is_good_page("http_status", "body"),
+                  F.from_json("body", "struct<total:string,totalResults:string,values:array<string>,rows:array<string>>"))
+    frequency = F.when(keyword, rs.param("time")).otherwise(F.lit("daily"))
+    period = period_start(rs.param("period").try_cast("int"), rs.param("time"))
+    rows = pages.select(
+        "kind", "client_id", "account_id", F.when(keyword, rs.param("dataset")).otherwise(rs.param("spec")).alias("report"),
+        frequency.alias("frequency"), F.when(keyword, period).otherwise(F.col("request_date")).alias("period_start"), body.alias("b"))
+    announced = F.when(keyword, F.col("b.total")).otherwise(F.col("b.totalResults")).try_cast("long")
+    landed = F.when(keyword, F.col("b.values")).otherwise(F.col("b.rows"))
+    return (
+        rows.groupBy("kind", "client_id", "account_id", "report", "frequency", "period_start")
+        .agg(F.max(announced).alias("expected"),
+             F.sum(F.when(landed.isNotNull(), F.size(landed)).otherwise(0)).alias("received"))
+        .where(F.col("expected").isNull() | (F.col("received") < F.col("expected")))
+    )
+
+
 def segment_listing(spark: SparkSession, root: str) -> DataFrame:
     """Every analytics user's segments from the latest good listing of each user."""
     responses = _responses(spark, root)
@@ -184,3 +206,18 @@ SELECT response_id, kind, client_id, request_date, http_status, reason FROM (
                  WHEN json_exists({_VALID_BODY}, '$.error') THEN 'error_object' END AS reason
   FROM api_responses) WHERE reason IS NOT NULL
 """
+
+INCOMPLETE_REPORT_PULLS_SQL = """
+WITH p AS (SELECT *, CASE WHEN http_status = 200 AND json_valid(body) THEN json(body) END AS b FROM api_responses
+           WHERE kind IN ('keyword', 'traffic')
+           QUALIFY row_number() OVER (PARTITION BY kind, client_id, account_id, request_date, page_index, list_sort(map_entries(request_params))
+                                      ORDER BY landed_at DESC, response_id DESC) = 1),
+r AS (SELECT kind, client_id, account_id, request_params['dataset'] AS report, request_params['time'] AS frequency,
+             CAST(CASE WHEN request_params['time'] = 'weekly' THEN strptime(request_params['period'] || '1', '%G%V%u')
+                       ELSE strptime(request_params['period'] || '01', '%Y%m%d') END AS DATE) AS period_start,
+             CAST(b->>'total' AS BIGINT) AS total, json_array_length(b, '$.values') AS n FROM p WHERE kind = 'keyword'
+      UNION ALL SELECT kind, client_id, account_id, request_params['spec'], 'daily', request_date,
+             CAST(b->>'totalResults' AS BIGINT), json_array_length(b, '$.rows') FROM p WHERE kind = 'traffic')
+SELECT kind, client_id, account_id, report, frequency, period_start, max(total) AS expected, CAST(coalesce(sum(n), 0) AS BIGINT) AS received
+FROM r GROUP BY ALL HAVING max(total) IS NULL OR coalesce(sum(n), 0) < max(total)
+"""

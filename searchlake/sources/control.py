@@ -8,6 +8,7 @@ in these tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROSTER_SCHEMA = T.StructType([
@@ -37,8 +38,12 @@ def read_registry(spark: SparkSession, source: str, kind: str = "parquet", optio
 
 
 def read_locations(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """The hotel roster: seven columns by position; CSV files carry a header row that is skipped."""
+    """The hotel roster: seven columns by position; CSV files carry a header row that is skipped.
+
+    Quoted fields may hold commas, doubled quotes and line breaks. Empty fields are null.
+    """
     if fmt == "csv":
-        return spark.read.schema(ROSTER_SCHEMA).option("header", True).option("encoding", "UTF-8") \
-            .option("escape", '"').csv(path)
+        rows = spark.read.schema(ROSTER_SCHEMA).option("header", True).option("encoding", "UTF-8") \
+            .option("escape", '"').option("multiLine", True).csv(path)
+        return rows.select(*[F.nullif(c, F.lit("")).alias(c) if kind == "string" else c for c, kind in rows.dtypes])
     return spark.read.parquet(path).select(*ROSTER_SCHEMA.fieldNames())
