@@ -40,18 +40,17 @@ def least_overlap(size: Column, percent: int) -> Column:
 
 
 def set_summaries(docs: DataFrame, n: int) -> DataFrame:
-    """``id``, ``size``, ``early`` (members in the first fragment) and two checksums of each document's set."""
+    """``id``, ``size`` and two checksums of each document's set."""
     def summarize(batches):
         for batch in batches:
-            rows = [(len(grams), int(np.searchsorted(grams, early_limit(), "right")), grams.sum(), mix(grams).sum())
-                    for grams in shingle_sets(batch.column(1), n)]
-            sizes, early, key, check = zip(*rows) if rows else ([],) * 4
+            rows = [(len(grams), grams.sum(), mix(grams).sum()) for grams in shingle_sets(batch.column(1), n)]
+            sizes, key, check = zip(*rows) if rows else ([],) * 3
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(early, pa.int64()),
+                [batch.column(0), pa.array(sizes, pa.int64()),
                  *[pa.array(np.array(x, np.uint64).view(np.int64)) for x in (key, check)]],
-                names=["id", "size", "early", "key", "check"])
+                names=["id", "size", "key", "check"])
 
-    return docs.mapInArrow(summarize, "id long, size long, early long, key long, check long")
+    return docs.mapInArrow(summarize, "id long, size long, key long, check long")
 
 
 def early_limit() -> np.uint64:
@@ -138,8 +137,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     summaries = materialize(set_summaries(texts, n))
-    set_key = ["key", "check", "size", "early"]
-    sets = materialize(summaries.where("size > 0").groupBy(*set_key).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
+    set_key = ["key", "check", "size"]
+    sets = materialize(summaries.where("size > 0").groupBy(*set_key).agg(F.min("id").alias("first")))
     families = find_families(texts, sets, n, percent)
     merged = components(family_links(texts, families, n, percent))
     return (
@@ -150,12 +149,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
 
 def find_families(texts: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
     """``id`` and ``family`` of the documents that may have a partner; partners are in the same family."""
-    early = ngram_rows(texts, n, early=True)
-    shared = early.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("gram")
-    found = early.join(shared, "gram").groupBy(F.col("id").alias("key")).agg(F.count(F.lit(1)).alias("found"))
+    alone = ngram_rows(texts, n, early=True).groupBy("gram").agg(F.min("id").alias("key"), F.max("id").alias("last")) \
+        .where(F.col("key") == F.col("last")).groupBy("key").agg(F.count(F.lit(1)).alias("alone"))
     spare = F.col("size") - least_overlap(F.col("size"), percent)
     open_sets = materialize(
-        sets.join(found, "key", "left").where(F.coalesce("found", F.lit(0)) >= (F.col("early") - spare) * F.col("copies"))
+        sets.join(alone, "key", "left").where(F.coalesce("alone", F.lit(0)) <= spare)
         .select(F.col("first").alias("open_id"), least_overlap(F.col("size"), percent).alias("needed")))
     grams = ngram_rows(texts.join(open_sets, F.col("id") == F.col("open_id"), "left_semi"), n)
     counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
