@@ -8,20 +8,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlake.llm.substring_dedup import batch_of
-from searchlake.llm.words import LOWERED, MULTIPLIER, find_words, mix, process_cache, text_slices
+from searchlake.llm.words import LOWERED, MULTIPLIER, find_words, mix, text_slices
 from searchlake.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEPTH = 5
-CONTEXTS = 1 << 17
+SHARED = 3
+PART_BYTES = 1 << 25  # the longer a part, the fewer different codes it has for its length
 EDGE = 0xFF  # never part of UTF-8: stands before each text and ends it
-CACHE_BITS = 21
+SLOT_BITS = 21
 BYTES_AT_ONCE = 1 << 20  # each byte takes up to about 80 bytes of memory while it is counted or scored
 
 
@@ -45,82 +47,67 @@ def kt_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Level:
-    """Nodes whose context is the last ``depth`` bytes. A key is the context, then the bits of the next byte so far.
+    """Nodes of contexts of one length. A key is the context, then the bits of the next byte so far.
 
-    ``stop`` is the posterior weight of the node's own estimate ``one`` (probability of a 1) against
-    the deeper ones; ``rest`` is the estimate that all rarer deeper contexts share.
+    ``stop`` is the posterior weight of the node's own estimate ``one`` (probability of a 1) against the deeper ones.
     """
 
-    contexts: np.ndarray
     keys: np.ndarray
     one: np.ndarray
     stop: np.ndarray
-    rest: np.ndarray
-
-
-def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
 def low_bytes(codes: np.ndarray, count: int) -> np.ndarray:
     return codes & np.uint64((1 << 8 * count) - 1)
 
 
-@dataclass(frozen=True)
-class TreeModel:
-    name: str
-    levels: list[Level]
-
-    def log2_probability(self, codes: np.ndarray) -> np.ndarray:
-        """Of the last byte of each code after the bytes before it: per bit, the mixture over all depths."""
-        total = np.zeros(len(codes))
-        byte, before = low_bytes(codes, 1), codes >> np.uint64(8)
-        contexts = [low_bytes(before, depth) for depth in range(len(self.levels))]
-        known = [find(level.contexts, context)[1] for level, context in zip(self.levels, contexts)]
-        for bit in range(8):
-            node = np.uint64(1 << bit) | (byte >> np.uint64(8 - bit))
-            one = np.full(len(codes), 0.5)
-            for depth in range(len(self.levels) - 1, -1, -1):
-                level = self.levels[depth]
-                at, seen = find(level.keys, (contexts[depth] << np.uint64(8)) | node)
-                if depth + 1 < len(self.levels) and len(level.keys):
-                    deeper = np.where(known[depth + 1], one, np.where(seen, level.rest[at], 0.5))
-                    one = np.where(seen, level.stop[at] * level.one[at] + (1 - level.stop[at]) * deeper, 0.5)
-                elif len(level.keys):
-                    one = np.where(seen, level.one[at], 0.5)
-            total += np.log2(np.where((byte >> np.uint64(7 - bit)) & np.uint64(1) == 1, one, 1 - one))
-        return total
-
-
-def build_tree(grams: list[np.ndarray], counts: list[np.ndarray]) -> TreeModel:
-    """Weigh the tree from the deepest contexts up. ``grams[d]`` are contexts of d bytes with the byte that follows."""
+def log2_probability(levels: list[Level], codes: np.ndarray) -> np.ndarray:
+    """Of the last byte of each code after the bytes before it: per bit, the mixture over all depths."""
+    total = np.zeros(len(codes))
+    byte, before = low_bytes(codes, 1), codes >> np.uint64(8)
+    for bit in range(8):
+        node = np.uint64(1 << bit) | (byte >> np.uint64(8 - bit))
+        one = np.full(len(codes), 0.5)
+        for depth in range(len(levels) - 1, -1, -1):
+            level = levels[depth]
+            if len(level.keys):
+                wanted = (low_bytes(before, depth) << np.uint64(8)) | node
+                at = np.minimum(np.searchsorted(level.keys, wanted), len(level.keys) - 1)
+                one = np.where(level.keys[at] == wanted, level.stop[at] * level.one[at] + (1 - level.stop[at]) * one, 0.5)
+        total += np.log2(np.where((byte >> np.uint64(7 - bit)) & np.uint64(1) == 1, one, 1 - one))
+    return total
+
+
+def count_bits(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, None]:
+    """The deepest nodes of these codes with their zeros and ones; nothing lies below them."""
+    byte, context = low_bytes(codes, 1), codes >> np.uint64(8)
+    nodes = np.concatenate([(context << np.uint64(8)) | np.uint64(1 << bit) | (byte >> np.uint64(8 - bit)) for bit in range(8)])
+    bits = np.concatenate([(byte >> np.uint64(7 - bit)) & np.uint64(1) for bit in range(8)])
+    keys, place = np.unique(nodes, return_inverse=True)
+    number = np.tile(counts.astype(float), 8)
+    zeros, ones = (np.bincount(place, number * (bits == b), len(keys)) for b in (0, 1))
+    return keys, zeros, ones, None
+
+
+def weigh(nodes: tuple, depths: range) -> tuple[list[Level], tuple]:
+    """Weigh nodes of the last of ``depths`` and all above them up to the first.
+
+    Nodes are keys, zeros, ones and the log probability that the deeper nodes give to the same bits.
+    Returns the levels and the nodes one depth above them.
+    """
+    keys, zeros, ones, below = nodes
     levels: list[Level] = []
-    deeper = None
-    for depth in range(len(grams) - 1, -1, -1):
-        byte, context = low_bytes(grams[depth], 1), grams[depth] >> np.uint64(8)
-        nodes = np.concatenate([(context << np.uint64(8)) | np.uint64(1 << bit) | (byte >> np.uint64(8 - bit)) for bit in range(8)])
-        bits = np.concatenate([(byte >> np.uint64(7 - bit)) & np.uint64(1) for bit in range(8)])
-        keys, place = np.unique(nodes, return_inverse=True)
-        number = np.tile(counts[depth].astype(float), 8)
-        zeros, ones = (np.bincount(place, number * (bits == b), len(keys)) for b in (0, 1))
+    for depth in reversed(depths):
         block = kt_block(zeros, ones)
-        rest_zeros, rest_ones, below = zeros.copy(), ones.copy(), np.zeros(len(keys))
-        if deeper is not None and len(keys):
-            child_keys, child_zeros, child_ones, child_block = deeper
-            parent = (low_bytes(child_keys >> np.uint64(8), depth) << np.uint64(8)) | low_bytes(child_keys, 1)
-            at, seen = find(keys, parent)
-            for target, value, sign in ((rest_zeros, child_zeros, -1), (rest_ones, child_ones, -1), (below, child_block, 1)):
-                target += sign * np.bincount(at[seen], value[seen], len(keys))
-        rest_zeros, rest_ones = np.maximum(rest_zeros, 0), np.maximum(rest_ones, 0)
         weighted, stop = block, np.ones(len(keys))
-        if deeper is not None:
-            weighted = np.logaddexp(block, below + kt_block(rest_zeros, rest_ones)) - math.log(2)
+        if below is not None:
+            weighted = np.logaddexp(block, below) - math.log(2)
             stop = np.exp(block - math.log(2) - weighted)
-        levels.append(Level(np.unique(context), keys, *(x.astype(np.float32) for x in (kt_one(zeros, ones), stop, kt_one(rest_zeros, rest_ones)))))
-        deeper = keys, zeros, ones, weighted
-    levels.reverse()
-    return TreeModel(f"{[len(x.keys) for x in levels]} {sum(float(c.sum()) for c in counts)}", levels)
+        levels.insert(0, Level(keys, kt_one(zeros, ones).astype(np.float32), stop.astype(np.float32)))
+        if depth:
+            keys, place = np.unique((low_bytes(keys >> np.uint64(8), depth - 1) << np.uint64(8)) | low_bytes(keys, 1), return_inverse=True)
+            zeros, ones, below = (np.bincount(place, x, len(keys)).astype(float) for x in (zeros, ones, weighted))
+    return levels, (keys, zeros, ones, below)
 
 
 def byte_codes(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,50 +128,118 @@ def byte_codes(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.nd
     return codes[keep], begins
 
 
-def learn_tree(texts: DataFrame, depth: int = DEPTH, contexts: int = CONTEXTS) -> TreeModel:
-    """Count all contexts of up to ``depth`` bytes over all texts and weigh the tree.
+def squeeze(x: np.ndarray) -> bytes:
+    """Compress numbers; their bytes of equal weight stand together, as they are alike."""
+    raw = x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def unsqueeze(raw: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(raw[:8], "little")
+    flat = np.frombuffer(pa.decompress(raw[8:], size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(flat.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+
+
+PACKED = "part long, bucket long, ids binary, offsets binary, texts binary, codes binary, numbers binary"
+NODES = "key long, zeros double, ones double, below double"
+SCORES = "id long, n_tokens long, bytes long, bits double"
 
-    Every byte of every text is counted. Contexts rarer than one in ``contexts`` positions share one
-    estimate under their parent, at every corpus size alike; so a level has at most ``contexts`` contexts.
+
+def tree_scores(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """Learn the tree from the rows marked ``learn`` and score every text: its words and end, bytes and log2 probability.
+
+    Every context of up to ``depth`` bytes counts, however rare. A code is a byte with the ``depth`` bytes
+    before it. Texts are packed in parts, and the different codes of a part go to the bucket of their last
+    ``SHARED`` context bytes. A bucket so has all that its branches of the tree were learned from; it weighs
+    them and sends each part the probabilities of its codes. Only nodes of shorter contexts, of which there
+    are no more than pairs of bytes however long the texts, are summed over the buckets and known to all.
     """
-    def count(batches):
-        known, numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    top = min(SHARED, depth)
+
+    def merge(tagged: list[np.ndarray], numbers: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        known, place = np.unique(np.concatenate(tagged), return_inverse=True)
+        return [known], [np.bincount(place, np.concatenate(numbers), len(known)).astype(np.int64)]
+
+    def code_rows(part: int, tagged: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+        codes, place = np.unique(tagged >> np.uint64(1), return_inverse=True)
+        learned = np.bincount(place, numbers * (tagged & np.uint64(1)), len(codes)).astype(np.int64)
+        bucket = (mix(low_bytes(codes >> np.uint64(8), top)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        codes, learned = codes[order], learned[order]
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+        return batch_of([(part, b, b"", b"", b"", squeeze(np.diff(codes[x:y], prepend=np.uint64(0))), squeeze(learned[x:y]))
+                         for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if x < y], PACKED)
+
+    def pack(batches):
+        part, size, tagged, numbers = TaskContext.get().partitionId() << 32, 0, [], []
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0), BYTES_AT_ONCE):
-                codes, new = np.unique(byte_codes(data, offsets, depth)[0], return_counts=True)
-                known, place = np.unique(np.append(known, codes), return_inverse=True)
-                numbers = np.bincount(place, np.append(numbers, new), len(known)).astype(np.int64)
-                if len(known) > 1 << 21:
-                    yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(numbers)], names=["code", "n"])
-                    known, numbers = known[:0], numbers[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(numbers)], names=["code", "n"])
-
-    full = materialize(texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
-    least = (full.agg(F.sum("n")).first()[0] or 0) / contexts
-    masks = F.array(*[F.lit((1 << 8 * (d + 1)) - 1) for d in range(depth + 1)])
-    grams = full.select("n", "code", F.posexplode(masks).alias("depth", "mask")) \
-        .groupBy("depth", F.col("code").bitwiseAND(F.col("mask")).alias("gram")).agg(F.sum("n").alias("n"))
-    context = F.shiftright("gram", 8)
-    frequent = grams.groupBy("depth", context.alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-    kept = grams.withColumn("context", context).join(frequent, ["depth", "context"]).select("depth", "gram", "n").toArrow()
-    level, gram, n = (kept[c].to_numpy() for c in ("depth", "gram", "n"))
-    return build_tree([gram[level == d].view(np.uint64) for d in range(depth + 1)], [n[level == d] for d in range(depth + 1)])
-
-
-def tree_scores(model: TreeModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """log2 probability of each text. Codes met before in this process are looked up in a table of fixed size."""
-    cache = process_cache("tree")
-    if cache.get("name") != model.name:
-        cache.update(name=model.name, codes=np.full(1 << CACHE_BITS, np.uint64(2**64 - 1)), values=np.zeros(1 << CACHE_BITS, np.float32))
-    codes, begins = byte_codes(data, offsets, len(model.levels) - 1)
-    slots = ((codes * np.uint64(MULTIPLIER)) >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
-    values = cache["values"][slots].astype(float)
-    new = np.flatnonzero(cache["codes"][slots] != codes)
-    distinct, first, place = np.unique(codes[new], return_index=True, return_inverse=True)
-    found = model.log2_probability(distinct)
-    values[new] = found[place]
-    cache["codes"][slots[new[first]]], cache["values"][slots[new[first]]] = distinct, found
-    return np.diff(np.append(0.0, np.cumsum(values))[begins])
+            ids, learn = batch.column(0).to_numpy(), np.array(batch.column(2).to_pylist(), np.uint64)
+            for start, end, data, offsets in text_slices(batch.column(1), BYTES_AT_ONCE):
+                codes = byte_codes(data, offsets, depth)[0]
+                new, times = np.unique((codes << np.uint64(1)) | np.repeat(learn[start:end], np.diff(offsets) + 1), return_counts=True)
+                tagged.append(new)
+                numbers.append(times)
+                size += len(codes)
+                yield batch_of([(part, -1, ids[start:end].tobytes(), offsets.tobytes(), squeeze(data), b"", b"")], PACKED)
+                if len(tagged) > 4:
+                    tagged, numbers = merge(tagged, numbers)
+                if size >= PART_BYTES:
+                    yield code_rows(part, *(x[0] for x in merge(tagged, numbers)))
+                    part, size, tagged, numbers = part + 1, 0, [], []
+        if tagged:
+            yield code_rows(part, *(x[0] for x in merge(tagged, numbers)))
+
+    def branches(table: pa.Table):
+        """The codes of each row, the different ones among them with their places, and what ``weigh`` makes of those learned."""
+        rows = [np.cumsum(unsqueeze(raw, np.uint64)) for raw in table["codes"].to_pylist()]
+        codes, place = np.unique(np.concatenate(rows), return_inverse=True)
+        learned = np.bincount(place, np.concatenate([unsqueeze(raw, np.int64) for raw in table["numbers"].to_pylist()]), len(codes))
+        return rows, codes, place, *weigh(count_bits(codes[learned > 0], learned[learned > 0]), range(top, depth + 1))
+
+    def nodes_above(table: pa.Table) -> pa.Table:
+        keys, *sums = branches(table)[-1]
+        return pa.table([keys.view(np.int64), *sums], names=["key", "zeros", "ones", "below"])
+
+    packed = materialize(texts.select("id", "text", "learn").mapInArrow(pack, PACKED))
+    codes = packed.where("bucket >= 0")
+    above = codes.groupBy("bucket").applyInArrow(nodes_above, NODES) \
+        .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).orderBy("key").toArrow()
+    shared = weigh((above["key"].to_numpy().view(np.uint64), *(above[c].to_numpy() for c in ("zeros", "ones", "below"))), range(top))[0]
+    shared = texts.sparkSession.sparkContext.broadcast(shared)
+
+    def answer(table: pa.Table) -> pa.Table:
+        rows, codes, place, levels, _ = branches(table)
+        values, at, out = log2_probability([*shared.value, *levels], codes).astype(np.float32), 0, []
+        for part, raw, row in zip(table["part"].to_pylist(), table["codes"].to_pylist(), rows):
+            out.append((part, 0, b"", b"", b"", raw, squeeze(values[place[at:at + len(row)]])))
+            at += len(row)
+        return pa.Table.from_batches([batch_of(out, PACKED)])
+
+    def score(table: pa.Table) -> pa.Table:
+        answers = table.filter(pc.greater_equal(table["bucket"], 0))
+        known = np.concatenate([np.cumsum(unsqueeze(raw, np.uint64)) for raw in answers["codes"].to_pylist()])
+        values = np.concatenate([unsqueeze(raw, np.float32) for raw in answers["numbers"].to_pylist()])
+        order = np.argsort(known)
+        known, values = known[order], values[order]
+        slot_of = np.zeros(1 << SLOT_BITS, np.int32)  # most codes are found by their hash, the others by search
+        slot_of[slots(known)] = np.arange(len(known))
+        out = []
+        for ids, offsets, raw in zip(*(table.filter(pc.less(table["bucket"], 0))[c].to_pylist() for c in ("ids", "offsets", "texts"))):
+            data, offsets = unsqueeze(raw, np.uint8), np.frombuffer(offsets, np.int64)
+            codes, begins = byte_codes(data, offsets, depth)
+            at = slot_of[slots(codes)]
+            other = np.flatnonzero(known[at] != codes)
+            at[other] = np.searchsorted(known, codes[other])
+            bits = np.diff(np.append(0.0, np.cumsum(values[at], dtype=float))[begins])
+            out.append((np.frombuffer(ids, np.int64), np.diff(find_words(data, offsets).texts) + 1, np.diff(offsets) + 1, bits))
+        return pa.table([np.concatenate(x) for x in zip(*out)], names=["id", "n_tokens", "bytes", "bits"])
+
+    return packed.where("bucket < 0").union(codes.groupBy("bucket").applyInArrow(answer, PACKED)).groupBy("part").applyInArrow(score, SCORES)
+
+
+def slots(codes: np.ndarray) -> np.ndarray:
+    return ((codes * np.uint64(MULTIPLIER)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 WORD_SUMS = "part long, ids binary, logs binary, known binary"
@@ -252,7 +307,7 @@ def word_frequency_sums(docs: DataFrame) -> DataFrame:
         .groupBy("id").agg(F.sum("logs").alias("logs"), F.sum("n_known").alias("n_known"))
 
 
-def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH, contexts: int = CONTEXTS) -> DataFrame:
+def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH) -> DataFrame:
     """Log10 probability of each whole text under a context tree learned from the rows where ``learn`` holds.
 
     Columns: the id, n_tokens (words and one end), n_known, train_tokens, base_score, score and
@@ -265,24 +320,11 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")) \
         .where("id IS NOT NULL")
-    model = docs.sparkSession.sparkContext.broadcast(learn_tree(texts.where("learn").select("text"), depth, contexts))
-
-    def score(batches):
-        for batch in batches:
-            sizes, lengths, logs = [], [], []
-            for _, _, data, offsets in text_slices(batch.column(1), BYTES_AT_ONCE):
-                logs.append(tree_scores(model.value, data, offsets))
-                sizes.append(np.diff(find_words(data, offsets).texts) + 1)
-                lengths.append(np.diff(offsets) + 1)
-            if logs:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(np.concatenate(x)) for x in (sizes, lengths, logs)]],
-                                                 names=["id", "n_tokens", "bytes", "bits"])
-
     sums = materialize(word_frequency_sums(texts))
     ends = texts.where("learn").count()
     total = sums.where("id IS NULL").first()
     tokens, distinct = int(total["logs"]) + ends if total else ends, (total["n_known"] if total else 0) + (ends > 0)
-    scored = texts.select("id", "text").mapInArrow(score, "id long, n_tokens long, bytes long, bits double")
+    scored = tree_scores(texts, depth)
     words = sums.where("id IS NOT NULL").withColumnRenamed("id", "word_id")
     return scored.join(words, F.col("id") == F.col("word_id"), "left").select(
         F.col("id").alias(id_col), "n_tokens", (F.coalesce("n_known", F.lit(0)) + int(ends > 0)).alias("n_known"),

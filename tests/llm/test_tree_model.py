@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from searchlake.llm.tree_model import EDGE, build_tree, score_texts
+from searchlake.llm.tree_model import EDGE, count_bits, log2_probability, score_texts, weigh
 
 
 def low(text):
@@ -53,24 +53,30 @@ def weighted_tree(texts, depth):
     return score
 
 
-def test_equals_plain_weighting_when_no_context_is_rare(make_docs):
+def test_equals_plain_weighting(make_docs):
     train = ["abracadabra", "Abba abc", None, "é"]
     rows = [(i, t) for i, t in enumerate(train)] + [(10, "abrac"), (11, "")]
-    got = {r.doc_id: r.score for r in score_texts(make_docs(rows), F.col("doc_id") < 10, depth=2, contexts=10**9).collect()}
+    got = {r.doc_id: r.score for r in score_texts(make_docs(rows), F.col("doc_id") < 10, depth=2).collect()}
     plain = weighted_tree(train, 2)
     for i, text in rows[:1] + rows[4:]:
         assert got[i] == pytest.approx(plain(text) * math.log10(2), rel=1e-3)
 
 
+def test_rare_contexts_count_in_long_texts(make_docs):
+    """One made-up word among 400,000 bytes still makes its own letters probable, as in the plain weighting."""
+    rows = [(0, "ab" * 200_000), (1, "xqzjk"), (2, "xqzjk"), (3, "kjzqx")]
+    got = {r.doc_id: r.score for r in score_texts(make_docs(rows), F.col("doc_id") < 2).collect()}
+    assert got[2] == got[1] > got[3] + 3
+
+
 def test_probabilities_of_all_next_bytes_sum_to_one():
     rng = np.random.default_rng(1)
     full = rng.integers(97, 101, (3000, 3)).astype(np.uint64)
     codes = full[:, 0] << np.uint64(16) | full[:, 1] << np.uint64(8) | full[:, 2]
-    grams = [np.unique(codes & np.uint64((1 << 8 * d) - 1), return_counts=True) for d in (1, 2, 3)]
-    model = build_tree([g for g, _ in grams], [c for _, c in grams])
+    levels, _ = weigh(count_bits(*np.unique(codes, return_counts=True)), range(3))
     for context in (b"ab", b"zz", b"za"):
         following = np.uint64(int.from_bytes(context, "big") << 8) | np.arange(256, dtype=np.uint64)
-        assert np.exp2(model.log2_probability(following)).sum() == pytest.approx(1, abs=1e-4)
+        assert np.exp2(log2_probability(levels, following)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_baseline_and_held_out_quality(make_docs):
