@@ -1,9 +1,9 @@
 """Streaming jobs.
 
 * ``daily_search_totals``: per-client daily search totals from the impression stream. An
-  impression counts only when logged before its UTC day's start plus the allowed lateness;
-  copies are dropped within the watermark; day rows are upserted as they change and their
-  state is dropped once the watermark passes the day plus the lateness.
+  impression counts only when logged before its UTC day's start plus the allowed lateness.
+  The narrow rows that count are kept per micro-batch and summed on read, so the order in
+  which files arrive does not matter.
   ``closed_daily_search_totals`` appends each day once, when it closes.
 * ``daily_sessions``: per-client daily sessions, pageviews, purchases and revenue from the
   hit stream, whose narrow rows are kept per micro-batch and summed on read.
@@ -27,61 +27,65 @@ from searchlake.operators.publishing import keep_latest
 from searchlake.operators.traffic import daily_sessions
 from searchlake.plans.common import AS_OF, SEARCH_TABLE
 from searchlake.plans.responses import search_facts
-from searchlake.session import run_folder
+from searchlake.session import has_data, run_folder
 from searchlake.sources import responses as rs
-from searchlake.streaming.sinks import merge_into, replace_partitions, run_available_now, upsert_latest
+from searchlake.streaming.sinks import merge_into, replace_partitions, run_available_now
 from searchlake.tables import API_RESPONSES, RANK_OBSERVATIONS, SEARCH_IMPRESSIONS, WEB_HITS, stream_table
 from searchlake.functions.json import bad_page_reason, is_good_page
 from searchlake.operators.publishing import load_log
 
 LATENESS_DAYS = 3
 SERIES_BUCKETS = 64
+IMPRESSION_COLUMNS = ("impression_id", "client_id", "clicked", "position")
 SESSION_COLUMNS = ("hit_id", "client_id", "session_id", "hit_ts", "hit_type", "revenue")
 
 
 # ---------------------------------------------------------------- search totals
 
-def daily_search_totals_stream(impressions: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Streaming aggregate (update mode) of counted impressions per client and UTC day."""
-    on_time = F.unix_micros("logged_at") < day_start_micros(utc_day("event_ts")) + F.lit(lateness_days * MICROS_PER_DAY)
-    return (
-        impressions.where(on_time)
-        .withWatermark("event_ts", f"{lateness_days} days")
-        .dropDuplicatesWithinWatermark(["impression_id"])
-        .groupBy("client_id", F.window("event_ts", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("impressions"), F.count_if("clicked").alias("clicks"),
-             F.avg("position").alias("position"))
-        .select("client_id", utc_day(F.col("w.start")).alias("day"), "impressions", "clicks",
-                (F.col("clicks") / F.col("impressions")).alias("ctr"), "position")
-    )
+def run_landed_impressions(stream: DataFrame, target: str, checkpoint: str, lateness_days: int = LATENESS_DAYS) -> None:
+    """Keep what daily totals need of the impressions logged in time, one folder per micro-batch.
 
+    A replayed batch overwrites its own folder. Only an impression's own times decide whether it counts.
+    """
+    day = utc_day("event_ts")
+    on_time = F.unix_micros("logged_at") < day_start_micros(day) + F.lit(lateness_days * MICROS_PER_DAY)
 
-def closed_daily_search_totals(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Append each client-day's totals exactly once, after the watermark has closed the day.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    Append mode with the Parquet file sink: the sink's commit log makes output exactly-once
-    across restarts. Days still open when the input ends are emitted by later micro-batches.
-    """
-    query = (daily_search_totals_stream(stream).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).option("path", target).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available_now(stream.where(on_time).select(*IMPRESSION_COLUMNS, day.alias("day"), "logged_at"), checkpoint, handle)
 
 
-def run_daily_search_totals(stream: DataFrame, target: str, checkpoint: str, staging: str) -> None:
-    """Run the daily-totals stream into a keyed table upserted per micro-batch."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, batch_id, target, ["client_id", "day"], "day", staging)
+def daily_search_totals(landed: DataFrame) -> DataFrame:
+    """Totals per client and UTC day of landed impressions; copies count once."""
+    return (
+        landed.select(*IMPRESSION_COLUMNS, "day").distinct().groupBy("client_id", "day")
+        .agg(F.count(F.lit(1)).alias("impressions"), F.count_if("clicked").alias("clicks"), F.avg("position").alias("position"))
+        .select("client_id", "day", "impressions", "clicks", (F.col("clicks") / F.col("impressions")).alias("ctr"), "position")
+    )
+
 
-    run_available_now(daily_search_totals_stream(stream), checkpoint, handle, output_mode="update")
+def closed_daily_search_totals(stream: DataFrame, target: str, checkpoint: str, lateness_days: int = LATENESS_DAYS) -> None:
+    """Append each client-day's totals exactly once, after the day has closed.
+
+    All available input is read first. A day is closed when an impression was logged after its start plus
+    the lateness. Client-days that ``target`` has are left out, so a stopped run is completed by the next.
+    """
+    spark = stream.sparkSession
+    run_landed_impressions(stream, f"{checkpoint}/impressions", f"{checkpoint}/stream", lateness_days)
+    landed = spark.read.parquet(f"{checkpoint}/impressions")
+    latest = landed.agg(F.max(F.unix_micros("logged_at"))).first()[0]
+    closed = daily_search_totals(landed.where(day_start_micros("day") + F.lit(lateness_days * MICROS_PER_DAY) <= F.lit(latest)))
+    if has_data(spark, target):
+        closed = closed.join(spark.read.parquet(target), ["client_id", "day"], "left_anti")
+    closed.write.mode("append").parquet(target)
 
 
 def stream_daily_search_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Run the daily-totals stream over the folder's impressions and return the totals."""
+    """Run the impression stream over the folder's impressions and return the daily totals."""
     base = run_folder(spark, "daily-search-totals")
-    run_daily_search_totals(stream_table(spark, root, SEARCH_IMPRESSIONS), f"{base}/totals", f"{base}/checkpoint",
-                            f"{base}/staging")
-    return spark.read.parquet(f"{base}/totals").select("client_id", "day", "impressions", "clicks", "ctr",
-                                                       "position")
+    run_landed_impressions(stream_table(spark, root, SEARCH_IMPRESSIONS), f"{base}/impressions", f"{base}/checkpoint")
+    return daily_search_totals(spark.read.parquet(f"{base}/impressions"))
 
 
 # ---------------------------------------------------------------- sessions

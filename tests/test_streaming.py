@@ -9,7 +9,7 @@ from searchlake.plans import keywords, responses
 from searchlake.operators.traffic import daily_sessions
 from searchlake.streaming import jobs
 from searchlake.tables import (
-    WEB_HITS, read_table, stream_table, table_path,
+    SEARCH_IMPRESSIONS, WEB_HITS, read_table, stream_table, table_path,
 )
 from tests.compare import normalize
 
@@ -58,6 +58,20 @@ def test_daily_search_totals_drop_late_rows(spark, data_dir):
     assert _rows(jobs.stream_daily_search_totals(spark, root)) == _rows(batch)
 
 
+def test_daily_search_totals_of_impressions_in_any_order(spark, data_dir, scratch_dir):
+    """Files with recent days come first, one per micro-batch, and the older impressions still count."""
+    root = os.path.join(data_dir, "sf0.001")
+    path, target = table_path(scratch_dir, SEARCH_IMPRESSIONS), f"{scratch_dir}/impressions"
+    imp = read_table(spark, root, SEARCH_IMPRESSIONS)
+    middle = imp.agg(F.timestamp_micros(F.median(F.unix_micros("event_ts")).cast("long"))).first()[0]
+    for part in (imp.where(F.col("event_ts") >= middle), imp.where(F.col("event_ts") < middle)):
+        part.repartition(2, F.rand(1)).write.mode("append").parquet(path)
+    jobs.run_landed_impressions(stream_table(spark, scratch_dir, SEARCH_IMPRESSIONS, max_bytes_per_trigger=1), target, f"{scratch_dir}/checkpoint")
+    expected = _rows(jobs.stream_daily_search_totals(spark, root))
+    assert _rows(jobs.daily_search_totals(spark.read.parquet(target))) == expected
+    assert _rows(jobs.stream_daily_search_totals(spark, scratch_dir)) == expected
+
+
 def test_closed_days_are_emitted_once_and_final(spark, data_dir, scratch_dir):
     from pyspark.sql import functions as F
     from searchlake.tables import SEARCH_IMPRESSIONS
