@@ -15,11 +15,16 @@ BLOCK_WORDS = 64
 
 @dataclass(frozen=True)
 class Template:
-    """Words of a license text. A phrase must stand word for word, a notice be contained to the threshold."""
+    """Words of a license text. A phrase must stand word for word, a notice be contained to the threshold.
+
+    ``mark`` is a pattern of what tells a notice from those of similar licenses. It must be found in the
+    words, which stand between single spaces; a dot follows the last word of a text.
+    """
 
     label: str
     text: str
     phrase: bool = False
+    mark: str = ""
 
     @property
     def words(self) -> list[str]:
@@ -35,12 +40,28 @@ PHRASES = (
     Template("apache-2", "apache license version 2", True),
     Template("cc-by-nc", "cc by nc", True),
 )
+CC, NC, SA, ND = " creative commons attribution", " non ?commercial", " share ?alike ", r" no ?deriv\S* "
+NO_VERSION = r"(?: (?!version )\S+){0,12}"
 #: Opening words of well-known license notices.
 NOTICES = (
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    Template("apache-2", "licensed under the apache license you may not use this file except in compliance with the license"),
-    Template("cc-by-nc", "creative commons attribution noncommercial license"),
-    Template("gpl-3", "licensed under the gnu general public license version 3"),
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", mark=" any person obtaining a copy "),
+    Template("apache-2", "licensed under the apache license you may not use this file except in compliance with the license",
+             mark=" apache license (?!version 1 |1 )"),
+    Template("cc-by", "creative commons attribution license", mark=rf"{CC}(?!{NC} |{SA}|{ND}) \S+ "),
+    Template("cc-by-sa", "creative commons attribution sharealike license", mark=CC + SA),
+    Template("cc-by-nd", "creative commons attribution noderivatives license", mark=CC + ND),
+    Template("cc-by-nc", "creative commons attribution noncommercial license", mark=rf"{CC}{NC}(?!{SA}|{ND}) \S+ "),
+    Template("cc-by-nc-sa", "creative commons attribution noncommercial sharealike license", mark=CC + NC + SA),
+    Template("cc-by-nc-nd", "creative commons attribution noncommercial noderivatives license", mark=CC + NC + ND),
+    Template("gpl-2", "licensed under the gnu general public license version 2", mark=f" gnu general public license{NO_VERSION} version 2 "),
+    Template("gpl-3", "licensed under the gnu general public license version 3", mark=f" gnu general public license{NO_VERSION} version 3 "),
+    Template("lgpl-2.1", "licensed under the gnu lesser general public license version 2 1", mark=f" lesser general public license{NO_VERSION} version 2 1 "),
+    Template("lgpl-3", "licensed under the gnu lesser general public license version 3", mark=f" lesser general public license{NO_VERSION} version 3 "),
+    Template("agpl-3", "licensed under the gnu affero general public license version 3", mark=f" affero general public license{NO_VERSION} version 3 "),
+    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", mark=" mozilla public license (v|version) 2 "),
+    Template("mpl-2", "licensed under the mozilla public license version 2", mark=" mozilla public license (v|version) 2 "),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided",
+             mark=" with or without fee is hereby granted provided "),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
 )
 
@@ -68,7 +89,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     frequency over all texts. A block and a template can only match if they share one of the
     template's rarest words (prefix filter), the block holds enough template words (length filter) and
     enough of them are left after the first shared one (positional filter). The pairs that pass are
-    compared exactly; phrases must also stand word for word. Only template words, whose number is a
+    compared exactly; phrases must also stand word for word, and notices show their mark. Only template words, whose number is a
     parameter, reach the driver.
 
     Null and empty texts have no words. Rows that repeat an id share one result over all of them.
@@ -83,9 +104,9 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
         ranks, needed = sorted({rank[word] for word in t.words}), t.needed(threshold)
         for place, r in enumerate(ranks[:len(ranks) - needed + 1]):
             prefixes.add(order[r - 1])
-            rows.append((i, t.label, t.phrase, t.words, ranks, needed, r, len(ranks) - place))
+            rows.append((i, t.label, t.phrase, t.mark, t.words, ranks, needed, r, len(ranks) - place))
     table = docs.sparkSession.createDataFrame(
-        rows, "template int, label string, phrase boolean, phrase_words array<string>, template_ranks array<int>, "
+        rows, "template int, label string, phrase boolean, mark string, phrase_words array<string>, template_ranks array<int>, "
               "needed int, rank int, template_left int")
 
     rare = F.lit(sorted(prefixes))
@@ -103,15 +124,17 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
         .join(F.broadcast(table), "rank")  # a few rows per template
         .where((F.size("ranks") >= F.col("needed")) & (F.least(F.size("ranks") - F.col("place"), "template_left") >= F.col("needed")))
         .groupBy("id", "first", "template", "words")
-        .agg(*[F.first(c).alias(c) for c in ("label", "phrase", "phrase_words", "template_ranks", "needed", "ranks")])
+        .agg(*[F.first(c).alias(c) for c in ("label", "phrase", "mark", "phrase_words", "template_ranks", "needed", "ranks")])
     )
     starts = F.filter(
         F.sequence(F.lit(0), F.least(F.size("words"), F.lit(BLOCK_WORDS)) - 1),
         lambda i: F.slice("words", i + 1, F.size("phrase_words")) == F.col("phrase_words"))
+    ends_text = F.when(F.size("words") < BLOCK_WORDS + overlap, ". ").otherwise("")
+    marked = F.regexp_like(F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "), ends_text), F.col("mark"))
     found = (
         pairs.withColumn("shared", F.size(F.array_intersect("ranks", "template_ranks"))).where("shared >= needed")
         .withColumn("starts", F.when(F.col("phrase"), starts))
-        .where(~F.col("phrase") | (F.size("starts") > 0))
+        .where(F.when(F.col("phrase"), F.size("starts") > 0).otherwise(marked))
         .groupBy("id").agg(
             F.sum(F.when(F.col("phrase"), F.size("starts")).otherwise(0)).alias("n_base"),
             F.min(F.col("first") + F.array_min("starts")).cast("long").alias("first_word"),

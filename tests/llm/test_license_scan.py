@@ -37,6 +37,21 @@ def test_notices_by_containment(make_docs):
     assert got[1].score == 1.0 and 0.8 <= got[2].score < 1 and got[3].score == 0
 
 
+def test_similar_notices_get_their_own_label(make_docs):
+    cc, gnu = "Creative Commons Attribution", "licensed under the GNU"
+    notices = {
+        f"{cc}-ShareAlike License": "cc-by-sa", f"{cc}-NonCommercial 4.0 International License": "cc-by-nc", f"{cc} 4.0 License": "cc-by",
+        f"License: {cc}": "cc-by", f"{cc}-NonCommercial-ShareAlike License": "cc-by-nc-sa", f"{cc}-NoDerivatives License": "cc-by-nd",
+        f"{gnu} General Public License version 2": "gpl-2", f"{gnu} General Public License, version 3": "gpl-3",
+        f"{gnu} Lesser General Public License version 2.1": "lgpl-2.1", f"{gnu} Lesser General Public License version 3": "lgpl-3",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that": "isc",
+    }
+    rows = [(i, "x " * before + text) for before in (0, 60, 80) for i, text in enumerate(notices, 100 * before)]
+    got = {r.doc_id: r.labels for r in scan_licenses(make_docs(rows)).collect()}
+    assert [got[i] for i, _ in rows] == 3 * list(notices.values())
+
+
 def test_empty_and_repeated_rows(make_docs):
     assert scan_licenses(make_docs([])).count() == 0
     rows = scan_licenses(make_docs([(1, "cc by nc"), (1, "cc by nc")])).collect()
