@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlake.llm import exact_dedup, language_id, license_scan, mixing, ngram_join, packing, substring_dedup, tree_model, vector_search, warc
+from searchlake.llm import exact_dedup, language_id, license_scan, mixing, ngram_join, packing, quality, substring_dedup, tree_model, vector_search, warc
 from searchlake.session import run_folder
 from searchlake.tables import read_table
 
@@ -82,3 +82,12 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     fold = language_id.fold("doc_id", 7)
     scored = tree_model.score_texts(documents(spark, tables_dir), fold != 2)
     return scored.select("doc_id", (fold == 2).alias("held_out"), *scored.columns[1:])
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good each document is, by a model that never saw the labels of every fifth document."""
+    features = quality.text_features(documents(spark, tables_dir))
+    fold = language_id.fold("doc_id", 5)
+    good = read_table(spark, tables_dir, "labels").where((fold != 0) & (F.col("quality") == 1))
+    scored = quality.score_quality(features, quality.fit_quality(features, good.select("doc_id"))).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
