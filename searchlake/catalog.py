@@ -82,6 +82,15 @@ JOBS = {
     "untracked_search_queries": crossings.untracked_search_queries,
     "landing_page_outcomes": crossings.landing_page_outcomes,
     "monthly_client_scorecard": crossings.monthly_client_scorecard,
+    "keyword_rank_history": keywords.keyword_rank_history,
+    "session_purchase_paths": traffic.session_purchase_paths,
+    "credit_revenue_to_channels": traffic.credit_revenue_to_channels,
+    "search_days_with_ranks": crossings.search_days_with_ranks,
+    "suspicious_load_days": nightly.suspicious_load_days,
+    "own_click_curve": search.own_click_curve,
+    "trailing_visitors": traffic.trailing_visitors,
+    "broken_pages_with_traffic": crossings.broken_pages_with_traffic,
+    "misspelled_brand_queries": crossings.misspelled_brand_queries,
     # nightly run, its logs and repairs
     "incomplete_report_pulls": responses.incomplete_report_pulls,
     "traffic_load_log": nightly.traffic_load_log,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from searchlake.session import has_data
 from searchlake.sources.responses import KEYWORD_DIMENSION_COLUMNS
-from searchlake.streaming.sinks import finish_merge, swap_in
+from searchlake.streaming.sinks import finish_merge, in_partitions, swap_in
 
 AUTO = "auto"
 COMPLETE = "Complete"
@@ -54,33 +54,42 @@ def keep_latest(rows: DataFrame, keys, preference) -> DataFrame:
     )
 
 
-def merge_rows(existing: DataFrame, staged: DataFrame, keys, preference) -> DataFrame:
-    """Union existing and staged rows, drop null keys, keep the preferred row per key.
+def merge_rows(existing: DataFrame, staged: DataFrame, keys, preference, null_keys: bool = False) -> DataFrame:
+    """Union existing and staged rows, keep the preferred row per key; rows with a null key are dropped unless ``null_keys``.
 
-    Staged rows win ties on the preference columns through the ``_staged`` flag.
+    Staged rows win ties on the preference columns through the ``_staged`` flag. A column that only one side has is null on the other.
     """
-    both = existing.withColumn("_staged", F.lit(0)).unionByName(staged.withColumn("_staged", F.lit(1)))
-    for k in keys:
+    both = existing.withColumn("_staged", F.lit(0)).unionByName(staged.withColumn("_staged", F.lit(1)), allowMissingColumns=True)
+    for k in () if null_keys else keys:
         both = both.where(F.col(k).isNotNull())
     pref = list(preference)
     pref.insert(1, "_staged")
     return keep_latest(both, keys, pref).drop("_staged")
 
 
-def publish(spark: SparkSession, staged: DataFrame, target: str, keys, preference, partition_col: str,
-            staging: str) -> None:
+def read_grown(spark: SparkSession, path: str) -> DataFrame:
+    """A published table that gained columns over time: rows written before a column existed read as null there."""
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
+def publish(spark: SparkSession, staged: DataFrame, target: str, keys, preference, partition_by: str | list[str],
+            staging: str, grows: bool = False) -> None:
     """Merge ``staged`` into the Parquet table at ``target``, replacing only touched partitions.
 
     Use the same ``staging`` in every run: a merge that was stopped while it replaced partitions is finished first.
+    With ``grows``, ``staged`` may have other columns than the table: new ones are added, and missing ones stay
+    null in the new rows. Read such a table with :func:`read_grown`.
     """
-    finish_merge(spark, target, partition_col, staging)
+    partition_cols = [partition_by] if isinstance(partition_by, str) else partition_by
+    finish_merge(spark, target, partition_cols, staging)
     if staged.isEmpty():
         return
     if has_data(spark, target):
-        existing = spark.read.parquet(target).join(staged.select(partition_col).distinct(), partition_col, "left_semi")
+        stored = read_grown(spark, target) if grows else spark.read.parquet(target).select(*staged.columns)
+        existing = in_partitions(stored, staged, partition_cols)
     else:
         existing = spark.createDataFrame([], staged.schema)
-    swap_in(merge_rows(existing.select(*staged.columns), staged, keys, preference), target, partition_col, staging)
+    swap_in(merge_rows(existing, staged, keys, preference, null_keys=grows), target, partition_cols, staging)
 
 
 def append_facts(df: DataFrame, target: str, partition_cols=(), fmt: str = "parquet",

@@ -8,6 +8,10 @@ follows is partial (map-side) before its own, much smaller, shuffle.
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +20,10 @@ from searchlake.functions.text import local_flag, question_flag
 from searchlake.operators.filters import filter_dimensions
 from searchlake.session import materialize
 
+# Functions of this module travel to the executors by value, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def dedupe_impressions(impressions: DataFrame) -> DataFrame:
     """Drop re-delivered copies. Copies share every column, so a distinct over the projected
     columns (which include ``impression_id``) equals a dedup by id, and it stays a hash
@@ -230,3 +238,32 @@ def heavy_queries(impressions: DataFrame, share: float = 0.01) -> DataFrame:
         .where(F.col("impressions") >= F.lit(share) * F.col("n"))
         .select("client_id", "query", F.col("impressions").cast("double").alias("est_impressions"))
     )
+
+
+def never_rising(clicks: list[int], impressions: list[int]) -> list[float]:
+    """The rates that never rise and lie closest to clicks / impressions, each rate weighted by its impressions.
+
+    Neighbours that would rise are pooled until none does; whole numbers are compared, so nothing is rounded before the end.
+    """
+    pools: list[list[int]] = []
+    for c, n in zip(clicks, impressions):
+        pools.append([c, n, 1])
+        while len(pools) > 1 and pools[-1][0] * pools[-2][1] > pools[-2][0] * pools[-1][1]:
+            c, n, size = pools.pop()
+            pools[-1] = [pools[-1][0] + c, pools[-1][1] + n, pools[-1][2] + size]
+    return [c / n for c, n, size in pools for _ in range(size)]
+
+
+def click_curve(impressions: DataFrame) -> DataFrame:
+    """Click rate by device and position over all clients, raw and smoothed so that a worse position never has a higher rate.
+
+    Only the totals per device and position, a few hundred rows, reach the smoothing.
+    """
+    totals = dedupe_impressions(impressions.select("impression_id", "device", "position", "clicked")).groupBy("device", "position").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_if("clicked").alias("clicks"))
+
+    def smooth(device: pd.DataFrame) -> pd.DataFrame:
+        device = device.sort_values("position")
+        return device.assign(raw_rate=device.clicks / device.impressions, click_rate=never_rising(device.clicks.tolist(), device.impressions.tolist()))
+
+    return totals.groupBy("device").applyInPandas(smooth, "device string, position int, impressions long, clicks long, raw_rate double, click_rate double")

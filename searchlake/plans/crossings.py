@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchlake.functions.dates import month_start, utc_day
-from searchlake.functions.text import normalized_query, url_host, url_path
+from searchlake.functions.text import brand_terms, normalized_query, url_host, url_path
+from searchlake.operators.keywords import latest_known
 from searchlake.operators.search import dedupe_impressions, search_measures
 from searchlake.operators.traffic import dedupe_hits
+from searchlake.plans.responses import crawl_error_report
 from searchlake.tables import CLIENT_REGISTRY, RANK_OBSERVATIONS, SEARCH_IMPRESSIONS, WEB_HITS, read_table
 
 REVENUE = "decimal(28,2)"
@@ -36,7 +38,7 @@ def competing_search_pages(spark: SparkSession, root: str) -> DataFrame:
 def untracked_search_queries(spark: SparkSession, root: str) -> DataFrame:
     """Queries that bring a rank-tracked client impressions but are none of its tracked keywords."""
     tracked = read_table(spark, root, RANK_OBSERVATIONS).select("client_id", "keyword").distinct()
-    impressions = read_table(spark, root, SEARCH_IMPRESSIONS).join(tracked, "client_id", "left_semi")
+    impressions = read_table(spark, root, SEARCH_IMPRESSIONS).join(tracked.select("client_id").distinct(), "client_id", "left_semi")
     keywords = tracked.select("client_id", normalized_query("keyword").alias("query"))
     return (
         known_queries(impressions).groupBy("client_id", "query").agg(*search_measures())
@@ -68,10 +70,61 @@ def landing_page_outcomes(spark: SparkSession, root: str) -> DataFrame:
                        F.coalesce("revenue", F.lit(0)).cast(REVENUE).alias("revenue"))
 
 
+def own_domains(registry: DataFrame) -> DataFrame:
+    return registry.select("client_id", F.regexp_replace(F.lower(url_host("site_url")), "^www[.]", "").alias("own_domain"))
+
+
+def search_days_with_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Each tracked keyword's daily search performance beside the latest rank of the client's own domain known on that day."""
+    observed = read_table(spark, root, RANK_OBSERVATIONS).groupBy("client_id", "domain", normalized_query("keyword").alias("query"), F.col("observed_on").alias("day")) \
+        .agg(F.min("rank").alias("rank"))
+    tracked = observed.select("client_id", "query").distinct()
+    impressions = read_table(spark, root, SEARCH_IMPRESSIONS).join(tracked.select("client_id").distinct(), "client_id", "left_semi")
+    days = known_queries(impressions, "event_ts").groupBy("client_id", utc_day("event_ts").alias("day"), "query").agg(*search_measures()) \
+        .join(tracked, ["client_id", "query"], "left_semi")
+    own = observed.join(own_domains(read_table(spark, root, CLIENT_REGISTRY)), "client_id").where(F.lower("domain") == F.col("own_domain")) \
+        .groupBy("client_id", "query", "day").agg(F.min("rank").alias("known_rank"))
+    known = own.select("client_id", "query", "day", F.struct(F.col("day").alias("rank_day"), "known_rank").alias("known"))
+    return latest_known(days, known, ["client_id", "query"], "known").select(
+        "client_id", "day", "query", "impressions", "clicks", "position", "known.rank_day", "known.known_rank")
+
+
+def page_text(url) -> F.Column:
+    """What follows the host of a URL, query string included, without one leading slash."""
+    return F.regexp_replace(F.regexp_replace(url, "^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", ""), "^/", "")
+
+
+def broken_pages_with_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Pages with crawl errors that still appear in search, with the impressions and clicks at stake."""
+    errors = crawl_error_report(spark, root).where(F.col("page_url").isNotNull()) \
+        .groupBy("client_id", F.regexp_replace("page_url", "^/", "").alias("path")).agg(
+            F.sort_array(F.collect_set("category")).alias("categories"), F.min("first_detected").alias("first_detected"),
+            F.max("last_crawled").alias("last_crawled"))
+    impressions = read_table(spark, root, SEARCH_IMPRESSIONS).select("impression_id", "client_id", page_text("page").alias("path"), "clicked") \
+        .join(errors.select("client_id", "path"), ["client_id", "path"], "left_semi")
+    seen = dedupe_impressions(impressions).groupBy("client_id", "path").agg(F.count(F.lit(1)).alias("impressions"), F.count_if("clicked").alias("clicks"))
+    return errors.join(seen, ["client_id", "path"])
+
+
+def misspelled_brand_queries(spark: SparkSession, root: str, most_edits: int = 2) -> DataFrame:
+    """Queries that differ from one of the client's brand terms by one or two characters, with the clicks they bring.
+
+    A client has two terms at most, so each distinct query is compared with these and no other pair is ever made.
+    """
+    terms = read_table(spark, root, CLIENT_REGISTRY).select(
+        "client_id", F.array_distinct(F.filter(F.transform(brand_terms("name", "extra_brand"), normalized_query), lambda t: t != "")).alias("terms"))
+    queries = known_queries(read_table(spark, root, SEARCH_IMPRESSIONS)).groupBy("client_id", "query").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_if("clicked").alias("clicks"))
+    near = F.filter(F.col("terms"), lambda t: F.abs(F.length(t) - F.length("query")) <= most_edits)
+    edits = F.transform(near, lambda t: F.struct(F.levenshtein("query", t, most_edits).alias("edits"), t.alias("brand_term")))
+    nearest = F.array_min(F.filter(edits, lambda e: e["edits"] >= 0))
+    return queries.join(terms, "client_id").withColumn("nearest", nearest).where(F.col("nearest.edits") > 0) \
+        .select("client_id", "query", "nearest.brand_term", "nearest.edits", "impressions", "clicks")
+
+
 def monthly_client_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One line per client and month: search performance, traffic, and keywords its own domain is observed for."""
-    registry = read_table(spark, root, CLIENT_REGISTRY).select(
-        "client_id", F.regexp_replace(F.lower(url_host("site_url")), "^www[.]", "").alias("own_domain"))
+    registry = own_domains(read_table(spark, root, CLIENT_REGISTRY))
     search = (
         dedupe_impressions(read_table(spark, root, SEARCH_IMPRESSIONS).select("impression_id", "client_id", "event_ts", "clicked", "position"))
         .groupBy("client_id", month_start(utc_day("event_ts")).alias("month")).agg(*search_measures()))
@@ -157,3 +210,13 @@ SELECT client_id, CAST(month AS DATE) AS month, count(*) FILTER (WHERE kind = 'i
        count(DISTINCT keyword) FILTER (WHERE domain = own_domain AND rank BETWEEN 1 AND 10) AS page_one_keywords
 FROM facts JOIN own USING (client_id) GROUP BY 1, 2
 """
+
+SEARCH_DAYS_WITH_RANKS_SQL = f"""
+WITH {_QUERIES.replace('page, clicked', 'event_ts, clicked')},
+o AS (SELECT client_id, lower(domain) AS domain, observed_on, rank, trim(regexp_replace(lower(keyword), '{_SPACE}', ' ', 'g')) AS query FROM rank_observations),
+d AS (SELECT client_id, CAST(timezone('UTC', event_ts) AS DATE) AS day, query, count(*) AS impressions, count(*) FILTER (WHERE clicked) AS clicks,
+             avg(position) AS position FROM imp WHERE query <> '' AND (client_id, query) IN (SELECT (client_id, query) FROM o) GROUP BY ALL),
+k AS (SELECT o.client_id, query, observed_on AS rank_day, min(rank) AS known_rank FROM o JOIN client_registry r USING (client_id)
+      WHERE domain = regexp_replace(regexp_extract(lower(site_url), '^([a-z][a-z0-9+.-]*://)?([^/?#:]*)', 2), '^www[.]', '') GROUP BY ALL)
+SELECT d.*, rank_day, known_rank FROM d ASOF LEFT JOIN k ON d.client_id = k.client_id AND d.query = k.query AND d.day >= k.rank_day
+"""

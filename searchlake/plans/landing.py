@@ -93,8 +93,8 @@ def run_dedupe_published(spark: SparkSession, published_path: str, staging: str)
 
     The repaired rows go to staging first, because a table cannot be overwritten while it is read.
     """
-    finish_merge(spark, published_path, "report_date", staging)
-    swap_in(dedupe_published(spark.read.parquet(published_path)), published_path, "report_date", staging)
+    finish_merge(spark, published_path, ["report_date"], staging)
+    swap_in(dedupe_published(spark.read.parquet(published_path)), published_path, ["report_date"], staging)
 
 
 def quarantine_clients(registry: DataFrame, specs: DataFrame, path: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlake.functions.dates import utc_day
 from searchlake.operators import publishing, search
 from searchlake.operators import registry as reg
+from searchlake.operators.anomalies import unusual_days
 from searchlake.plans import loads
 from searchlake.plans.common import AS_OF
-from searchlake.session import has_data, run_folder
+from searchlake.session import has_data, materialize, run_folder
 from searchlake.streaming.sinks import finish_merge, swap_in
 from searchlake.tables import (
     CLICK_CURVE, CLIENT_REGISTRY, PUBLISHED_SEARCH_PAGES, RANK_OBSERVATIONS, REPORT_SPECS, SEARCH_IMPRESSIONS, WEB_HITS, read_table,
@@ -105,10 +108,26 @@ def nightly_client_loads(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
     return run_nightly_loads(spark, root, run_folder(spark, "nightly"), as_of)
 
 
+def suspicious_load_days(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Days with far fewer or far more search or traffic rows than the client usually has on that weekday."""
+    def counts(loader: str, table: str, ts: str) -> DataFrame:
+        return read_table(spark, root, table).groupBy(F.lit(loader).alias("loader"), "client_id", utc_day(ts).alias("day")) \
+            .agg(F.count(F.lit(1)).alias("row_count"))
+
+    both = counts("search", SEARCH_IMPRESSIONS, "event_ts").unionByName(counts("traffic", WEB_HITS, "hit_ts"))
+    return unusual_days(both, ["loader", "client_id"], as_of)
+
+
 # ---------------------------------------------------------------- late data
 
 def stale_days(published: DataFrame, impressions: DataFrame) -> DataFrame:
-    """Published client days with an impression logged on or after the day of their latest load."""
+    """Published client days with an impression logged on or after the day of their latest load.
+
+    What was logged before the earliest of these loads cannot make a day stale and is not read.
+    """
+    earliest = published.agg(F.min("load_date")).first()[0]
+    if earliest is not None:
+        impressions = impressions.where(F.col("logged_at") >= F.lit(dt.datetime.combine(earliest, dt.time(0), tzinfo=dt.timezone.utc)))
     loaded = published.groupBy("client_id", F.col("report_date").alias("day")).agg(F.max("load_date").alias("loaded"))
     logged = impressions.groupBy("client_id", utc_day("event_ts").alias("day")).agg(F.max("logged_at").alias("logged_at"))
     return logged.join(loaded, ["client_id", "day"]).where(utc_day("logged_at") >= F.col("loaded")).select("client_id", "day")
@@ -116,7 +135,12 @@ def stale_days(published: DataFrame, impressions: DataFrame) -> DataFrame:
 
 def restated_rows(published: DataFrame, impressions: DataFrame, as_of=AS_OF) -> DataFrame:
     """Published rows of all stale client days, computed anew from all their impressions."""
-    rows = search.with_day(impressions).join(stale_days(published, impressions), ["client_id", "day"], "left_semi")
+    stale = materialize(stale_days(published, impressions))
+    span = stale.agg(F.min("day"), F.max("day")).first()
+    if span[0] is not None:  # only files with these days are read again
+        start, end = (dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc) for day in (span[0], span[1] + dt.timedelta(days=1)))
+        impressions = impressions.where((F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(end)))
+    rows = search.with_day(impressions).join(stale, ["client_id", "day"], "left_semi")
     report = search.search_report(rows.drop("day"), ["page"])
     return report.select(
         "client_id", F.lit(publishing.AUTO).alias("input_type"), F.lit(as_of).alias("load_date"), F.col("day").alias("report_date"),
@@ -133,7 +157,7 @@ def run_restatement(spark: SparkSession, impressions: DataFrame, target: str, st
 
     Other clients and days stay as they are. Use the same ``staging`` in every run: a stopped one is finished first.
     """
-    finish_merge(spark, target, "report_date", staging)
+    finish_merge(spark, target, ["report_date"], staging)
     if not has_data(spark, target):
         return
     published = spark.read.parquet(target)
@@ -142,7 +166,7 @@ def run_restatement(spark: SparkSession, impressions: DataFrame, target: str, st
     days = fresh.select("client_id", "report_date").distinct()
     kept = published.join(days.select("report_date").distinct(), "report_date", "left_semi") \
         .join(days, ["client_id", "report_date"], "left_anti")
-    swap_in(kept.select(*fresh.columns).unionByName(fresh), target, "report_date", staging)
+    swap_in(kept.select(*fresh.columns).unionByName(fresh), target, ["report_date"], staging)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -183,3 +207,14 @@ FROM imp WHERE (client_id, day) IN (
     ON p.client_id = i.client_id AND p.report_date = i.day WHERE i.logged >= p.loaded)
 GROUP BY client_id, day, page
 """
+
+SUSPICIOUS_LOAD_DAYS_SQL = """
+WITH c AS (SELECT 'search' AS loader, client_id, CAST(timezone('UTC', event_ts) AS DATE) AS day, count(*) AS n FROM search_impressions GROUP BY ALL
+           UNION ALL SELECT 'traffic', client_id, CAST(timezone('UTC', hit_ts) AS DATE), count(*) FROM web_hits GROUP BY ALL),
+d AS (SELECT loader, client_id, CAST(unnest(generate_series(min(day), DATE '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS day FROM c GROUP BY loader, client_id),
+f AS (SELECT loader, client_id, day, coalesce(n, 0) AS row_count FROM d LEFT JOIN c USING (loader, client_id, day)),
+e AS (SELECT *, median(row_count) OVER (PARTITION BY loader, client_id, dayofweek(day)) AS expected FROM f),
+s AS (SELECT *, median(abs(row_count - expected)) OVER (PARTITION BY loader, client_id, dayofweek(day)) AS spread FROM e)
+SELECT loader, client_id, day, row_count, expected, spread, CASE WHEN row_count < expected THEN 'low' ELSE 'high' END AS problem
+FROM s WHERE abs(row_count - expected) > 5 * greatest(spread, 1, sqrt(expected))
+"""

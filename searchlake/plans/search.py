@@ -94,6 +94,11 @@ def branded_search_share(spark: SparkSession, root: str) -> DataFrame:
     return search.branded_share(per_query, classify_queries(per_query, read_table(spark, root, CLIENT_REGISTRY)))
 
 
+def own_click_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Click rates by device and position from the clients' own impressions."""
+    return search.click_curve(_impressions(spark, root))
+
+
 def paginate_search_report(spark: SparkSession, root: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The daily page report cut into numbered fixed-size pages per client and day."""
     report = search_page_report(spark, root)
@@ -333,3 +338,13 @@ c AS (SELECT client_id, query, count(*) AS n FROM imp GROUP BY 1, 2),
 t AS (SELECT client_id, sum(n) AS total FROM c GROUP BY 1)
 SELECT client_id, query, CAST(n AS DOUBLE) AS est_impressions FROM c JOIN t USING (client_id) WHERE n >= 0.01 * total
 """
+
+OWN_CLICK_CURVE_SQL = """
+WITH imp AS (SELECT DISTINCT impression_id, device, position, clicked FROM search_impressions),
+t AS (SELECT device, position, count(*) AS impressions, count(*) FILTER (WHERE clicked) AS clicks FROM imp GROUP BY ALL),
+pool AS (SELECT a.device, a.position AS first, b.position AS last, sum(c.clicks) / sum(c.impressions) AS rate
+         FROM t a JOIN t b ON a.device = b.device AND a.position <= b.position JOIN t c ON a.device = c.device AND c.position BETWEEN a.position AND b.position
+         GROUP BY ALL),
+best AS (SELECT device, first, position, max(rate) AS rate FROM pool JOIN t USING (device) WHERE position BETWEEN first AND last GROUP BY ALL)
+SELECT device, position, impressions, clicks, clicks / impressions AS raw_rate, min(rate) AS click_rate FROM t JOIN best USING (device, position) GROUP BY ALL
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlake.operators import registry as reg
+from searchlake.operators import visits
 from searchlake.operators.traffic import daily_sessions, traffic_report
+from searchlake.session import run_folder
 from searchlake.tables import CLIENT_REGISTRY, REPORT_SPECS, WEB_HITS, read_table
 
 
@@ -29,6 +31,23 @@ def daily_session_totals(spark: SparkSession, root: str) -> DataFrame:
     return daily_sessions(read_table(spark, root, WEB_HITS))
 
 
+def session_purchase_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that viewed a page, then reached a goal and then purchased, and how long each step took."""
+    return visits.purchase_paths(read_table(spark, root, WEB_HITS))
+
+
+def credit_revenue_to_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and revenue per client and month, credited to the channel that last brought the visitor."""
+    return visits.channel_revenue(read_table(spark, root, WEB_HITS))
+
+
+def trailing_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct visitors over the last 7 and 28 days, from daily summaries written to the shared folder."""
+    folder = run_folder(spark, "visitors")
+    visits.visitor_summaries(read_table(spark, root, WEB_HITS)).write.parquet(folder)
+    return visits.trailing_visitors(spark.read.parquet(folder))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _DIM_VALUE = """CASE {d} WHEN 'date' THEN strftime(date, '%Y-%m-%d') WHEN 'deviceCategory' THEN device_category
@@ -79,3 +98,29 @@ client_specs AS (SELECT r.client_id, s.* FROM client_registry r JOIN specs s ON
 {TRAFFIC_REPORT_BODY_SQL}
 SELECT client_id, spec_name, date, dims, metric, value FROM report
 """
+
+_HITS = "hits AS (SELECT DISTINCT hit_id, client_id, session_id, hit_ts, hit_type, source, medium, revenue FROM web_hits)"
+
+SESSION_PURCHASE_PATHS_SQL = f"""
+WITH {_HITS},
+v AS (SELECT client_id, session_id, min((hit_ts, hit_id)) AS v FROM hits WHERE hit_type = 'pageview' GROUP BY ALL),
+g AS (SELECT client_id, session_id, v, min((hit_ts, hit_id)) AS g FROM v JOIN hits USING (client_id, session_id)
+      WHERE hit_type = 'goal' AND (hit_ts, hit_id) > v GROUP BY ALL),
+p AS (SELECT client_id, session_id, v, g, min((hit_ts, hit_id)) AS p FROM g JOIN hits USING (client_id, session_id)
+      WHERE hit_type = 'purchase' AND (hit_ts, hit_id) > g GROUP BY ALL)
+SELECT client_id, session_id, v[1] AS viewed_at, g[1] AS goal_at, p[1] AS purchased_at,
+       CAST(floor((epoch_us(g[1]) - epoch_us(v[1])) / 1000000) AS BIGINT) AS seconds_to_goal,
+       CAST(floor((epoch_us(p[1]) - epoch_us(g[1])) / 1000000) AS BIGINT) AS seconds_to_purchase
+FROM p
+"""
+
+CREDIT_REVENUE_TO_CHANNELS_SQL = f"""
+WITH {_HITS},
+s AS (SELECT client_id, session_id, split_part(session_id, '.', 1) AS visitor, min((hit_ts, hit_id)) AS start,
+             arg_min(source, (hit_ts, hit_id)) AS source, arg_min(medium, (hit_ts, hit_id)) AS medium FROM hits GROUP BY ALL),
+c AS (SELECT a.client_id, a.session_id, arg_max(b.source, b.start) AS source, arg_max(b.medium, b.start) AS medium
+      FROM s a LEFT JOIN s b ON a.client_id = b.client_id AND a.visitor = b.visitor AND b.start <= a.start AND b.source <> '(direct)' GROUP BY ALL)
+SELECT client_id, CAST(date_trunc('month', timezone('UTC', hit_ts)) AS DATE) AS month, coalesce(c.source, '(direct)') AS source,
+       coalesce(c.medium, '(none)') AS medium, count(*) AS purchases, CAST(coalesce(sum(revenue), 0) AS DECIMAL(28, 2)) AS revenue
+FROM hits JOIN c USING (client_id, session_id) WHERE hit_type = 'purchase' GROUP BY ALL
+"""

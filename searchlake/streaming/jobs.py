@@ -2,9 +2,7 @@
 
 * ``daily_search_totals``: per-client daily search totals from the impression stream. An
   impression counts only when logged before its UTC day's start plus the allowed lateness.
-  The narrow rows that count are kept per micro-batch and summed on read, so the order in
-  which files arrive does not matter.
-  ``closed_daily_search_totals`` appends each day once, when it closes.
+  Each day is added up once, when it closes; until then its narrow rows are the stream's state.
 * ``daily_sessions``: per-client daily sessions, pageviews, purchases and revenue from the
   hit stream, whose narrow rows are kept per micro-batch and summed on read.
 * ``latest_keyword_ranks``: an upserted table of each series' latest observed day and that
@@ -29,7 +27,7 @@ from searchlake.plans.common import AS_OF, SEARCH_TABLE
 from searchlake.plans.responses import search_facts
 from searchlake.session import has_data, run_folder
 from searchlake.sources import responses as rs
-from searchlake.streaming.sinks import merge_into, replace_partitions, run_available_now
+from searchlake.streaming.sinks import in_partitions, merge_into, replace_partitions, run_available_now
 from searchlake.tables import API_RESPONSES, RANK_OBSERVATIONS, SEARCH_IMPRESSIONS, WEB_HITS, stream_table
 from searchlake.functions.json import bad_page_reason, is_good_page
 from searchlake.operators.publishing import load_log
@@ -45,47 +43,70 @@ SESSION_COLUMNS = ("hit_id", "client_id", "session_id", "hit_ts", "hit_type", "r
 def run_landed_impressions(stream: DataFrame, target: str, checkpoint: str, lateness_days: int = LATENESS_DAYS) -> None:
     """Keep what daily totals need of the impressions logged in time, one folder per micro-batch.
 
-    A replayed batch overwrites its own folder. Only an impression's own times decide whether it counts.
+    A replayed batch overwrites its own folder. Only an impression's own times decide whether it counts. One more row
+    per micro-batch, without a day, holds the latest time at which any of its impressions was logged.
     """
     day = utc_day("event_ts")
     on_time = F.unix_micros("logged_at") < day_start_micros(day) + F.lit(lateness_days * MICROS_PER_DAY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        rows = batch.where("on_time").drop("on_time")
+        clock = batch.agg(F.max("logged_at").alias("logged_at"))
+        rows.unionByName(clock, allowMissingColumns=True).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    run_available_now(stream.where(on_time).select(*IMPRESSION_COLUMNS, day.alias("day"), "logged_at"), checkpoint, handle)
+    run_available_now(stream.select(*IMPRESSION_COLUMNS, day.alias("day"), "logged_at", on_time.alias("on_time")), checkpoint, handle)
 
 
 def daily_search_totals(landed: DataFrame) -> DataFrame:
     """Totals per client and UTC day of landed impressions; copies count once."""
     return (
-        landed.select(*IMPRESSION_COLUMNS, "day").distinct().groupBy("client_id", "day")
+        landed.where(F.col("day").isNotNull()).select(*IMPRESSION_COLUMNS, "day").distinct().groupBy("client_id", "day")
         .agg(F.count(F.lit(1)).alias("impressions"), F.count_if("clicked").alias("clicks"), F.avg("position").alias("position"))
         .select("client_id", "day", "impressions", "clicks", (F.col("clicks") / F.col("impressions")).alias("ctr"), "position")
     )
 
 
-def closed_daily_search_totals(stream: DataFrame, target: str, checkpoint: str, lateness_days: int = LATENESS_DAYS) -> None:
-    """Append each client-day's totals exactly once, after the day has closed.
+def run_daily_search_totals(stream: DataFrame, base: str, lateness_days: int = LATENESS_DAYS, at_end: bool = False) -> DataFrame:
+    """Read all available impressions, emit the totals of each day that has closed since, and return all emitted so far.
 
-    All available input is read first. A day is closed when an impression was logged after its start plus
-    the lateness. Client-days that ``target`` has are left out, so a stopped run is completed by the next.
+    A day closes when an impression is logged at its start plus the lateness or later. ``at_end`` says that the table
+    ends here, which closes all days. Days close only after all available files were read, so their order does not matter.
+
+    The state is the rows of open days. Each closing writes the totals of its days and the rows still open under
+    ``base``, then a line that makes both count. A run that stopped before that line closes the same days again, so no day is
+    lost or emitted twice, and rows of closed days are never read again.
     """
     spark = stream.sparkSession
-    run_landed_impressions(stream, f"{checkpoint}/impressions", f"{checkpoint}/stream", lateness_days)
-    landed = spark.read.parquet(f"{checkpoint}/impressions")
-    latest = landed.agg(F.max(F.unix_micros("logged_at"))).first()[0]
-    closed = daily_search_totals(landed.where(day_start_micros("day") + F.lit(lateness_days * MICROS_PER_DAY) <= F.lit(latest)))
-    if has_data(spark, target):
-        closed = closed.join(spark.read.parquet(target), ["client_id", "day"], "left_anti")
-    closed.write.mode("append").parquet(target)
+    run_landed_impressions(stream, f"{base}/impressions", f"{base}/checkpoint", lateness_days)
+    done = spark.read.parquet(f"{base}/closings").orderBy(F.desc("closing")).first() if has_data(spark, f"{base}/closings") else None
+    closing, read_through, latest = (done["closing"] + 1, done["batch"], done["logged_at"]) if done else (0, -1, None)
+    landed = spark.read.parquet(f"{base}/impressions").where(F.col("batch") > read_through)
+    news = landed.agg(F.max("batch").alias("batch"), F.max(F.unix_micros("logged_at")).alias("logged_at")).first()
+    if news["batch"] is None and not at_end:
+        return emitted_totals(spark, base)
+    latest = max((t for t in (latest, news["logged_at"]) if t is not None), default=0)
+    rows = landed.drop("batch").where(F.col("day").isNotNull())
+    if done:
+        rows = rows.unionByName(spark.read.parquet(f"{base}/open/closing={done['closing']}"))
+        closed_before = F.lit(done["logged_at"])
+        rows = rows.where(day_start_micros("day") + F.lit(lateness_days * MICROS_PER_DAY) > closed_before)
+    over = F.lit(True) if at_end else day_start_micros("day") + F.lit(lateness_days * MICROS_PER_DAY) <= F.lit(latest)
+    daily_search_totals(rows.where(over)).write.mode("overwrite").parquet(f"{base}/totals/closing={closing}")
+    rows.where(~over).write.mode("overwrite").parquet(f"{base}/open/closing={closing}")
+    through = read_through if news["batch"] is None else news["batch"]
+    spark.createDataFrame([(closing, through, latest)], "closing long, batch long, logged_at long").coalesce(1).write.mode("append").parquet(f"{base}/closings")
+    return emitted_totals(spark, base)
+
+
+def emitted_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Totals of the days whose closing was finished."""
+    closings = spark.read.parquet(f"{base}/closings").select("closing")
+    return spark.read.parquet(f"{base}/totals").join(closings, "closing", "left_semi").drop("closing")
 
 
 def stream_daily_search_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Run the impression stream over the folder's impressions and return the daily totals."""
-    base = run_folder(spark, "daily-search-totals")
-    run_landed_impressions(stream_table(spark, root, SEARCH_IMPRESSIONS), f"{base}/impressions", f"{base}/checkpoint")
-    return daily_search_totals(spark.read.parquet(f"{base}/impressions"))
+    """Run the impression stream over the folder's impressions to their end and return the daily totals."""
+    return run_daily_search_totals(stream_table(spark, root, SEARCH_IMPRESSIONS), run_folder(spark, "daily-search-totals"), at_end=True)
 
 
 # ---------------------------------------------------------------- sessions
@@ -154,7 +175,7 @@ def run_landed_search_responses(stream: DataFrame, landings: str, published: str
                    lambda rows: keep_latest(rows, key, ["landed_at", "response_id"]),
                    staging)
         touched = pages.select("request_date").distinct()
-        current = (spark.read.parquet(landings).join(touched, "request_date", "left_semi").drop("_params")
+        current = (in_partitions(spark.read.parquet(landings), touched, ["request_date"]).drop("_params")
                    .withColumn("good", is_good_page("http_status", "body")).persist())
         try:
             replace_partitions(search_facts(current.where("good").drop("good"), as_of), published, "date",

@@ -93,3 +93,50 @@ def test_two_incremental_search_loads_equal_one_full_load(spark, data_dir, scrat
     got = sorted(tuple(r) for r in spark.read.parquet(steps.published).select(*facts).collect())
     want = sorted(tuple(r) for r in spark.read.parquet(full.published).select(*facts).collect())
     assert got == want and got
+
+
+def test_keyword_table_follows_its_spec(spark, data_dir, scratch_dir):
+    """A made-up older spec lacks two measures; the table gains them, and loaded rows stay as they are."""
+    import datetime as dt
+
+    import pytest
+    from pyspark.sql import functions as F
+    root = os.path.join(data_dir, "sf0.001")
+    registry, specs, observations = (read_table(spark, root, t) for t in (CLIENT_REGISTRY, "report_specs", "rank_observations"))
+    now = specs.where("spec_name = 'keyword_ranks'")
+    older = now.withColumn("metrics", F.array(F.lit("rank")))
+    months = [(older, dt.date(2023, 11, 1), dt.date(2023, 12, 1)), (now, dt.date(2024, 1, 1), dt.date(2024, 2, 1)), (now, dt.date(2024, 1, 1), dt.date(2024, 2, 1))]
+    tables = []
+    for spec, first, last in months:
+        loads.run_rank_backfill(spark, registry, spec, observations, first, last, f"{scratch_dir}/t", f"{scratch_dir}/s")
+        tables.append([r.asDict() for r in publishing.read_grown(spark, f"{scratch_dir}/t").collect()])
+    added = {"blended_rank": None, "search_volume": None}
+    assert not added.keys() & tables[0][0].keys() and tables[0][0].keys() | added.keys() == tables[1][0].keys()
+
+    def key(row):
+        return sorted((name, repr(value)) for name, value in row.items())
+
+    old = [r for r in tables[1] if r["time"] < dt.date(2024, 1, 1)]
+    assert sorted(map(key, old)) == sorted(key(r | added) for r in tables[0])
+    assert any(r["blended_rank"] for r in tables[1]) and sorted(map(key, tables[2])) == sorted(map(key, tables[1]))
+    with pytest.raises(ValueError, match="mood"):
+        loads.keyword_sync_rows(registry, now.withColumn("metrics", F.array(F.lit("mood"))), observations)
+    fewer = now.withColumn("dimensions", F.array_remove("dimensions", "search_engine"))
+    assert "search_engine" not in loads.keyword_sync_rows(registry, fewer, observations).columns
+
+
+def test_second_traffic_night_leaves_older_days_untouched(spark, data_dir, scratch_dir):
+    import datetime as dt
+    import glob
+    root = os.path.join(data_dir, "sf0.001")
+    registry, specs, hits = (read_table(spark, root, t) for t in (CLIENT_REGISTRY, "report_specs", "web_hits"))
+    targets = _targets(f"{scratch_dir}/traffic")
+
+    def files():
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{targets.published}/*/*/*.parquet")}
+
+    registry = loads.run_traffic_sync(spark, registry, specs, hits, targets, f"{scratch_dir}/snap1", dt.date(2024, 3, 1))
+    before = files()
+    loads.run_traffic_sync(spark, registry, specs, hits, targets, f"{scratch_dir}/snap2", dt.date(2024, 3, 15))
+    after = files()
+    assert before and before.items() <= after.items() and len(after) > len(before)

@@ -260,9 +260,11 @@ def test_filters(spark):
 
 def test_keyword_report_column_layout():
     from searchlake.operators.publishing import report_columns
-    from searchlake.plans.loads import GROUP_DIMENSIONS, RANK_COLUMNS
+    from searchlake.operators.keywords import GROUP_DIMENSIONS
     dims = ["domain", "domain:raw_name", "keyword", "search_engine", "search_engine:id[0]", "search_engine[0]", "time"]
-    assert report_columns(dims, ["rank", "search_volume", "blended_rank"]) == list(RANK_COLUMNS[4:])
+    assert report_columns(dims, ["rank", "search_volume", "blended_rank"]) == [
+        "domain", "domain_raw_name", "keyword", "search_engine", "search_engine_device_id", "search_engine_device", "time",
+        "blended_rank", "rank", "search_volume"]
     group_dims = [d if d != "keyword" else "keywordgroup" for d in dims]
     assert report_columns(group_dims, [])[:7] == list(GROUP_DIMENSIONS)
 

@@ -1,5 +1,6 @@
 """Streams end equal to their batch jobs, and a restart neither loses nor repeats input."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -72,20 +73,56 @@ def test_daily_search_totals_of_impressions_in_any_order(spark, data_dir, scratc
     assert _rows(jobs.stream_daily_search_totals(spark, scratch_dir)) == expected
 
 
-def test_closed_days_are_emitted_once_and_final(spark, data_dir, scratch_dir):
-    from pyspark.sql import functions as F
-    from searchlake.tables import SEARCH_IMPRESSIONS
+def test_days_are_emitted_once_when_they_close(spark, data_dir, scratch_dir):
+    """Impressions come in three deliveries by the time they were logged; a run in between finds nothing new."""
+    root = os.path.join(data_dir, "sf0.001")
+    imp = read_table(spark, root, SEARCH_IMPRESSIONS)
+    cuts = imp.agg(*[F.timestamp_micros(F.percentile(F.unix_micros("logged_at"), p).cast("long")) for p in (0.4, 0.8)]).first()
+    parts = [imp.where(F.col("logged_at") < cuts[0]), imp.where((F.col("logged_at") >= cuts[0]) & (F.col("logged_at") < cuts[1])),
+             imp.where(F.col("logged_at") >= cuts[1])]
+    base, seen, emitted = f"{scratch_dir}/totals", {}, []
+    for i, part in enumerate(parts):
+        part.repartition(2, F.rand(1)).write.mode("append").parquet(table_path(scratch_dir, SEARCH_IMPRESSIONS))
+        for _ in range(2):
+            stream = stream_table(spark, scratch_dir, SEARCH_IMPRESSIONS, max_bytes_per_trigger=1)
+            rows = {(r.client_id, r.day): tuple(r) for r in jobs.run_daily_search_totals(stream, base, at_end=i == 2).collect()}
+            assert all(rows[key] == row for key, row in seen.items())
+            seen = rows
+        emitted.append(len(rows))
+    assert 0 < emitted[0] < emitted[1] < emitted[2]
+    assert _rows(spark.createDataFrame(list(seen.values()), jobs.stream_daily_search_totals(spark, root).schema)) == _rows(jobs.stream_daily_search_totals(spark, root))
+    last = imp.agg(F.max("event_ts")).first()[0].date()
+    assert max(day for _, day in seen) == last
+    assert spark.read.parquet(f"{base}/open").where(F.col("closing") == F.lit(spark.read.parquet(f"{base}/closings").count() - 1)).count() == 0
+
+
+def test_a_too_late_impression_closes_its_day(spark, scratch_dir):
+    ts = lambda text: dt.datetime.fromisoformat(text + "+00:00")
+    rows = [(1, 7, ts("2024-01-01T10:00:00"), ts("2024-01-01T11:00:00"), True, 3), (2, 7, ts("2024-01-01T10:00:00"), ts("2024-01-09T00:00:00"), True, 9)]
+    spark.createDataFrame(rows, "impression_id long, client_id long, event_ts timestamp, logged_at timestamp, clicked boolean, position int") \
+        .coalesce(1).write.parquet(table_path(scratch_dir, SEARCH_IMPRESSIONS))
+    totals = jobs.run_daily_search_totals(stream_table(spark, scratch_dir, SEARCH_IMPRESSIONS), f"{scratch_dir}/totals")
+    assert [tuple(r) for r in totals.collect()] == [(7, dt.date(2024, 1, 1), 1, 1, 1.0, 3.0)]
+
+
+def test_stopped_closing_is_repeated(spark, data_dir, scratch_dir):
+    """A run that wrote totals but not its closing line: the next run emits the same days once."""
     root = os.path.join(data_dir, "sf0.001")
-    final = {(r[0], r[1]): tuple(r) for r in jobs.stream_daily_search_totals(spark, root).collect()}
-    for run in range(2):
-        jobs.closed_daily_search_totals(stream_table(spark, root, SEARCH_IMPRESSIONS), f"{scratch_dir}/closed",
-                                        f"{scratch_dir}/ckpt")
-    closed = spark.read.parquet(f"{scratch_dir}/closed")
-    rows = closed.collect()
-    assert rows and len(rows) == closed.select("client_id", "day").distinct().count()
-    assert all(tuple(r) == final[(r[0], r[1])] for r in rows)
-    last_event = read_table(spark, root, SEARCH_IMPRESSIONS).agg(F.max("event_ts")).first()[0].date()
-    assert max(r["day"] for r in rows) < last_event
+    stream, base = stream_table(spark, root, SEARCH_IMPRESSIONS), f"{scratch_dir}/totals"
+    jobs.run_landed_impressions(stream, f"{base}/impressions", f"{base}/checkpoint")
+    jobs.daily_search_totals(spark.read.parquet(f"{base}/impressions")).limit(5).write.parquet(f"{base}/totals/closing=0")
+    assert _rows(jobs.run_daily_search_totals(stream, base, at_end=True)) == _rows(jobs.stream_daily_search_totals(spark, root))
+
+
+def test_landed_pages_without_a_date_are_loaded(spark, scratch_dir):
+    body = '{"rows":[{"keys":["/a"],"clicks":1,"impressions":2,"ctr":0.5,"position":3.0}]}'
+    schema = ("response_id long, kind string, client_id long, account_id long, request_date date, page_index int, request_params map<string,string>, "
+              "landed_at timestamp, http_status int, body string")
+    landed = dt.datetime(2024, 1, 3)
+    rows = [(i, "search", 7, None, day, 0, {"startRow": "0"}, landed, 200, body) for i, day in enumerate([dt.date(2024, 1, 1), None])]
+    spark.createDataFrame(rows, schema).write.parquet(table_path(scratch_dir, "api_responses"))
+    got = jobs.stream_landed_search_responses(spark, scratch_dir)
+    assert _rows(got) == _rows(responses.load_search_responses(spark, scratch_dir)) and got.count() == 2
 
 
 def _split_files(root, name, dest, order_col, parts):
