@@ -123,3 +123,13 @@ def materialize(df):
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{root}/searchlake/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def write_out(df, label: str):
+    """Write ``df`` as Parquet to a new folder under the shared root and read it back.
+
+    Spark then knows its real size: a join with it becomes a broadcast where it is small, and a shuffle where it is not.
+    """
+    folder = run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
