@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchlake.session import write_out
+
 #: Runs of white space that differ from one single space.
 LONG_GAPS = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
 
@@ -42,6 +44,11 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those whose text a document with a smaller id has; all columns stay."""
-    dropped = group_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("dropped_id"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """The documents without those whose text a document with a smaller id has; all columns stay.
+
+    Rows without an id stay. Of rows that repeat an id, only those with a copied text go.
+    """
+    dropped = write_out(group_copies(docs, id_col, text_col).where(~F.col("kept") & F.col(id_col).isNotNull())
+                        .select(F.col(id_col).alias("dropped_id"), F.col("text_sha256").alias("dropped_text")), "copies")
+    same = (docs[id_col] == dropped["dropped_id"]) & (F.sha2(normalized(docs[text_col]), 256) == dropped["dropped_text"])
+    return docs.join(dropped, same, "left_anti")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import sys
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,12 @@ from searchlake.llm.words import find_words, process_cache, text_slices
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Runs of word characters that are no digits; they may hold signs such as fractions, which are no letters.
+WORDS = re.compile(r"[^\W\d_]+")
 KNOWN_TOKENS = 500_000
 
 
-@dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(NamedTuple):
     """Log frequency of words and padded character n-grams (``longest`` to 1) in each language.
 
     ``rows`` maps a word, or an n-gram after a zero byte, to a row of ``scores`` (a column per language).
@@ -48,7 +48,7 @@ class LanguageModel:
 
     def score_token(self, token: str) -> tuple[np.ndarray, bool]:
         """Summed scores of the words in a token, and whether it has a letter."""
-        words = LETTERS.findall(token.lower())
+        words = letter_runs(token.lower())
         total = np.zeros(len(self.languages))
         for word in words:
             if found := self.rows_of(word):
@@ -109,6 +109,14 @@ def log_frequency(counts: np.ndarray) -> np.ndarray:
     return np.log(counts + 0.5) - np.log(counts.sum(axis=0) + 0.5 * max(len(counts), 1))
 
 
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters: characters whose Unicode category begins with L."""
+    runs = WORDS.findall(text)
+    if text.isascii() or all(run.isalpha() for run in runs):
+        return runs
+    return "".join(c if c.isalpha() else " " for run in runs for c in [*run, " "]).split()
+
+
 class TokenScores:
     """Scores of the tokens met so far in this Python process, found by hash; it starts again when full."""
 
@@ -175,11 +183,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     Texts that are null or have no letter get ``und`` and 0, as does every text if nothing could be learned.
     Ties go to the first language by name; repeated rows are rated alike; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def rate(batches):
+        own = LanguageModel(*shared.value)
         for batch in batches:
-            languages, sure = classify(shared.value, batch.column(1))
+            languages, sure = classify(own, batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(sure, pa.float64())],
                                              names=["id", "lang_pred", "score"])
 
@@ -192,8 +201,17 @@ def fold(id_col: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds, F.lit(0))
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that have an identified language; the rest have no text, no letter or no clear winner."""
-    rejected = identify_languages(docs, model, id_col, text_col) \
-        .where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select(F.col(id_col).alias("rejected_id"))
-    return docs.join(rejected, docs[id_col].eqNullSafe(rejected["rejected_id"]), "left_anti")
+def drop_unidentified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The documents that have an identified language; the rest have no text, no letter or no clear winner.
+
+    Each row is judged by its own text and passes through whole, so null and repeated ids make no difference.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def keep(batches):
+        own = LanguageModel(*shared.value)
+        for batch in batches:
+            languages, sure = classify(own, batch.column(text_col))
+            yield batch.filter(pa.array([lang != UNKNOWN and score >= least_score for lang, score in zip(languages, sure)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

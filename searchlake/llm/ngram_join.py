@@ -13,15 +13,30 @@ from pyspark.sql import functions as F
 
 from searchlake.llm.components import components
 from searchlake.llm.words import find_words, mix, ngram_hashes, text_slices
-from searchlake.session import materialize
+from searchlake.session import materialize, write_out
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: The first fragment of the n-gram order, as a part of all hashes, that rules most documents out.
 FIRST_FRAGMENT = 0.25
-FRAGMENTS = 16
-#: Members of a family that one task compares with as many others.
+FRAGMENTS = 8
+#: Where each fragment of the n-gram order but the first begins.
+BORDERS = np.array([i * 2**64 // FRAGMENTS for i in range(1, FRAGMENTS)], np.uint64)
+#: Members of a family that one task compares with as many others, and members of small families that share a cell.
 DOCUMENTS_PER_BLOCK = 128
+DOCUMENTS_PER_CELL = 1024
+BYTES_PER_BATCH = 16 << 20
+SALTS = np.array([3, 5, 7], np.uint64)
+DEALT = "cell long, fragment long, family long, low long, high long, block long, id long, size long, grams binary"
+OVERLAPS = "cell long, family long, low long, high long, ids binary, sizes binary, left binary, right binary, pairs binary, counts binary"
+
+
+def batch_of(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows of numbers and packed columns as a batch."""
+    fields = [f.split() for f in schema.split(", ")]
+    columns = zip(*rows) if rows else [[]] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64() if kind == "long" else pa.binary()) for c, (_, kind) in zip(columns, fields)],
+                                      names=[name for name, _ in fields])
 
 
 def shingle_sets(column: pa.Array, n: int):
@@ -78,20 +93,35 @@ def ngram_rows(docs: DataFrame, n: int, early: bool = False) -> DataFrame:
     return docs.mapInArrow(rows, "id long, gram long")
 
 
-def link_cell(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links between ``left`` and ``right`` members (indexes into ``sets``).
-
-    The n-gram order is cut into fragments. Each fragment counts its own overlaps through an index of
-    its n-grams, the counts are summed per pair, and the exact threshold is applied to the sums.
-    """
-    sizes = np.array([len(s) for s in sets])
-    grams = np.concatenate([sets[i] for i in right])
-    owners = np.repeat(np.arange(len(right)), sizes[right])
+def fragment_overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs with a common n-gram in one fragment (left place times the number on the right, plus right place) and how many they share."""
+    grams = np.concatenate(right)
+    owners = np.repeat(np.arange(len(right)), [len(x) for x in right])
     order = np.argsort(grams, kind="stable")
     grams, owners = grams[order], owners[order]
-    borders = np.array([min(i * 2**64 // FRAGMENTS, 2**64 - 1) for i in range(1, FRAGMENTS)], np.uint64)
-    cuts = [0, *np.searchsorted(grams, borders).tolist(), len(grams)]
-    root = list(range(len(sets)))
+    pairs, counts = [], []
+    for i, own in enumerate(left):
+        first, last = np.searchsorted(grams, own), np.searchsorted(grams, own, "right")
+        many = last - first
+        places = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+        shared = np.bincount(owners[places], minlength=len(right))
+        found = np.flatnonzero(shared)
+        pairs.append(i * len(right) + found)
+        counts.append(shared[found])
+    return np.concatenate(pairs), np.concatenate(counts)
+
+
+def link_pairs(ids: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray, counts: np.ndarray,
+               percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the links among members, from the partial overlaps of all fragments.
+
+    ``left`` and ``right`` are places in ``ids``; the overlaps are summed per pair before the exact threshold.
+    """
+    pairs, inverse = np.unique(pairs, return_inverse=True)
+    overlap = np.bincount(inverse, counts, len(pairs)).astype(np.int64)
+    a, b = left[pairs // len(right)], right[pairs % len(right)]
+    close = (100 * overlap >= percent * (sizes[a] + sizes[b] - overlap)) & (a != b)
+    root = list(range(len(ids)))
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -100,21 +130,11 @@ def link_cell(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, perce
         return i
 
     links = []
-    for i in left.tolist():
-        own, overlap = sets[i], np.zeros(len(right), np.int64)
-        parts = np.split(own, np.searchsorted(own, borders))
-        for part, a, b in zip(parts, cuts, cuts[1:]):
-            first, last = np.searchsorted(grams[a:b], part), np.searchsorted(grams[a:b], part, "right")
-            count = last - first
-            if total := int(count.sum()):
-                places = a + np.repeat(first - np.cumsum(count) + count, count) + np.arange(total)
-                overlap += np.bincount(owners[places], minlength=len(right))
-        union = len(own) + sizes[right] - overlap
-        for j in right[(100 * overlap >= percent * union) & (right != i)].tolist():
-            a, b = find(i), find(j)
-            if a != b:
-                root[max(a, b)] = min(a, b)
-                links.append((i, j))
+    for i, j in zip(a[close].tolist(), b[close].tolist()):
+        x, y = find(i), find(j)
+        if x != y:
+            root[max(x, y)] = min(x, y)
+            links.append((int(ids[i]), int(ids[j])))
     return links
 
 
@@ -129,8 +149,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
        misses few of its n-grams elsewhere, so this fragment cannot hold too many that are its own alone.
     3. Of the rest, documents that share one of their rarest n-grams (prefix filter) form families.
        Families are found by links to one member per n-gram, never by listing pairs.
-    4. Overlaps inside a family are counted fragment by fragment and summed per pair, in cells of bounded
-       size. A cell returns only links that connect new documents, fewer than it has documents.
+    4. Inside a family, each fragment of the n-gram order counts its own overlaps in a group of its own, and these are
+       summed per pair, in cells of bounded size. A cell returns only links that connect new documents, fewer than it has documents.
 
     Null, empty and blank texts have no n-grams and stay alone. Rows without an id take no part; rows
     that repeat an id share its component. An empty table gives no rows; other columns are ignored.
@@ -152,9 +172,9 @@ def find_families(texts: DataFrame, sets: DataFrame, n: int, percent: int) -> Da
     alone = ngram_rows(texts, n, early=True).groupBy("gram").agg(F.min("id").alias("key"), F.max("id").alias("last")) \
         .where(F.col("key") == F.col("last")).groupBy("key").agg(F.count(F.lit(1)).alias("alone"))
     spare = F.col("size") - least_overlap(F.col("size"), percent)
-    open_sets = materialize(
+    open_sets = write_out(
         sets.join(alone, "key", "left").where(F.coalesce("alone", F.lit(0)) <= spare)
-        .select(F.col("first").alias("open_id"), least_overlap(F.col("size"), percent).alias("needed")))
+        .select(F.col("first").alias("open_id"), least_overlap(F.col("size"), percent).alias("needed")), "open-sets")
     grams = ngram_rows(texts.join(open_sets, F.col("id") == F.col("open_id"), "left_semi"), n)
     counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
     own = Window.partitionBy("id")
@@ -171,38 +191,69 @@ def find_families(texts: DataFrame, sets: DataFrame, n: int, percent: int) -> Da
 def family_links(texts: DataFrame, families: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all documents of a family that belong together.
 
-    A large family is cut into blocks, and each pair of blocks is a cell of its own; small ones share a cell.
+    A large family is cut into blocks, and each pair of blocks is a cell of its own; small families share cells. The n-grams of
+    a cell's members are dealt to one group per fragment of the n-gram order. Each counts the partial overlaps there, packed in one row
+    per family, and these are summed per pair in the cell.
     """
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / DOCUMENTS_PER_BLOCK).alias("blocks"))
-    shared_cells = families.count() // DOCUMENTS_PER_BLOCK + 1
-    block = F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks"))
-    cells = (
-        families.join(sizes, "family").withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select(F.col("id").alias("member"), "family", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(shared_cells)))
-                .otherwise(F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other"))).alias("cell"))
-    )
+    shared_cells = families.count() // DOCUMENTS_PER_CELL + 1
+    placed = write_out(families.join(sizes, "family").select(
+        F.col("id").alias("member"), "family", "blocks", F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")).alias("block")), "families")
 
-    def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("family", "ascending"), ("low", "ascending"), ("high", "ascending"), ("id", "ascending")])
-        ids, block = table["id"].to_numpy(), table["block"].to_numpy()
-        sets = list(shingle_sets(table["text"], n))
+    def deal(batches):
+        for batch in batches:
+            rows, held = [], 0
+            columns = [batch.column(c).to_pylist() for c in ("id", "family", "blocks", "block")]
+            for grams, id_, family, blocks, block in zip(shingle_sets(batch.column("text"), n), *columns):
+                cuts = [0, *np.searchsorted(grams, BORDERS).tolist(), len(grams)]
+                parts = [grams[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+                for other in range(blocks):
+                    low, high = min(block, other), max(block, other)
+                    cell = family % shared_cells if blocks == 1 else -1 - int(mix(np.array([family, low, high], np.int64).view(np.uint64) * SALTS).sum() >> np.uint64(1))
+                    rows += [(cell, f, family, low, high, block, id_, len(grams), part) for f, part in enumerate(parts)]
+                    held += 8 * len(grams)
+                    if held > BYTES_PER_BATCH:
+                        yield batch_of(rows, DEALT)
+                        rows, held = [], 0
+            yield batch_of(rows, DEALT)
+
+    def members(table: pa.Table):
+        """The table sorted by family, block pair and id, and where each family's block pair begins and ends."""
+        table = table.sort_by([(c, "ascending") for c in ("family", "low", "high", "id")])
         keys = np.stack([table[c].to_numpy() for c in ("family", "low", "high")])
-        borders = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), len(ids)]
-        found = []
+        return table, [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1).tolist(), len(table)]
+
+    def count(table: pa.Table) -> pa.Table:
+        table, borders = members(table)
+        cell, fragment = table["cell"][0].as_py(), table["fragment"][0].as_py()
+        grams = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
+        family, low, high, block, ids, sizes = (table[c].to_numpy() for c in ("family", "low", "high", "block", "id", "size"))
+        out = []
         for a, b in zip(borders, borders[1:]):
-            low, high = np.flatnonzero(block[a:b] == keys[1, a]), np.flatnonzero(block[a:b] == keys[2, a])
-            if len(low) and len(high):
-                found += [(ids[a + i], ids[a + j]) for i, j in link_cell(sets[a:b], low, high, percent)]
+            left, right = np.flatnonzero(block[a:b] == low[a]), np.flatnonzero(block[a:b] == high[a])
+            if len(left) and len(right):
+                pairs, counts = fragment_overlaps([grams[a + i] for i in left], [grams[a + i] for i in right])
+                about = [x.astype(np.int64).tobytes() if fragment == 0 else b"" for x in (ids[a:b], sizes[a:b], left, right)]
+                out.append((cell, family[a], low[a], high[a], *about, pairs.astype(np.int64).tobytes(), counts.astype(np.int64).tobytes()))
+        return pa.Table.from_batches([batch_of(out, OVERLAPS)])
+
+    def link(table: pa.Table) -> pa.Table:
+        groups: dict[tuple, list] = {}
+        for row in table.to_pylist():
+            groups.setdefault((row["family"], row["low"], row["high"]), []).append(row)
+        found = []
+        for rows in groups.values():
+            about = next(r for r in rows if r["ids"])
+            numbers = [np.frombuffer(about[c], np.int64) for c in ("ids", "sizes", "left", "right")]
+            found += link_pairs(*numbers, *(np.frombuffer(b"".join(r[c] for r in rows), np.int64) for c in ("pairs", "counts")), percent)
         return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    rows = cells.join(texts, F.col("member") == F.col("id")).select("id", "text", "family", "block", "low", "high", "cell")
-    return rows.groupBy("cell").applyInArrow(link, "a long, b long")
+    dealt = texts.join(placed, F.col("id") == F.col("member")).select("id", "text", "family", "blocks", "block").mapInArrow(deal, DEALT)
+    return dealt.groupBy("cell", "fragment").applyInArrow(count, OVERLAPS).groupBy("cell").applyInArrow(link, "a long, b long")
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without those that a similar document with a smaller id stands for; all columns stay."""
-    dropped = near_duplicates(docs, n, percent, id_col, text_col).where(F.col(id_col) != F.col("component_id")) \
-        .select(F.col(id_col).alias("dropped_id"))
+    dropped = write_out(near_duplicates(docs, n, percent, id_col, text_col).where(F.col(id_col) != F.col("component_id"))
+                        .select(F.col(id_col).alias("dropped_id")), "near-copies")
     return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")

@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.llm.words import MULTIPLIER, Words, powers, find_words, mix, ngram_hashes, text_slices
+from searchlake.llm.words import MULTIPLIER, Words, bucket_count, find_words, mix, ngram_hashes, powers, text_slices
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -109,15 +109,13 @@ def repeated(names: np.ndarray, ids: np.ndarray, only_later: bool) -> tuple[np.n
     return out[0], out[1]
 
 
-def find_repeated(docs: DataFrame, name: Callable[[pa.RecordBatch], Iterator[tuple]], only_later: bool) -> DataFrame:
+def find_repeated(docs: DataFrame, name: Callable[[pa.RecordBatch], Iterator[tuple]], only_later: bool, buckets: int) -> DataFrame:
     """The places whose name occurs in another document, as one list per document.
 
     ``name`` yields ids, places and names for parts of a batch. Entries travel packed in binary columns to the bucket of
     their name, and the answers, packed too, back to the part of the table that they came from. What a part already shows as repeated is not compared again elsewhere, so a name that
     very many documents share costs a bucket one document per part.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def pack(batches):
         for batch in batches:
             for ids, places, names in name(batch):
@@ -226,7 +224,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     def with_places(found: DataFrame) -> DataFrame:
         return texts.join(found, F.col("id") == F.col("found_id"), "left").select("id", "text", "places")
 
-    shared = find_repeated(texts, symbols, only_later=False)
-    repeats = find_repeated(with_places(shared), windows, only_later=True)
+    buckets = bucket_count(texts)
+    shared = find_repeated(texts, symbols, only_later=False, buckets=buckets)
+    repeats = find_repeated(with_places(shared), windows, only_later=True, buckets=buckets)
     return with_places(repeats).mapInArrow(cut, "id long, n_words long, n_removed long, kept_text binary") \
         .select(F.col("id").alias(id_col), "n_words", "n_removed", F.col("kept_text").cast("string"))

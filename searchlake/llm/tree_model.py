@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import math
 import sys
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlake.llm.substring_dedup import batch_of
-from searchlake.llm.words import LOWERED, MULTIPLIER, find_words, mix, text_slices
+from searchlake.llm.words import LOWERED, MULTIPLIER, Words, bucket_count, find_words, mix, text_slices
 from searchlake.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,8 +45,7 @@ def kt_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return (ones + 0.5) / (zeros + ones + 1.0)
 
 
-@dataclass(frozen=True)
-class Level:
+class Level(NamedTuple):
     """Nodes of contexts of one length. A key is the context, then the bits of the next byte so far.
 
     ``stop`` is the posterior weight of the node's own estimate ``one`` (probability of a 1) against the deeper ones.
@@ -142,10 +141,16 @@ def unsqueeze(raw: bytes, kind: type) -> np.ndarray:
 
 PACKED = "part long, bucket long, ids binary, offsets binary, texts binary, codes binary, numbers binary"
 NODES = "key long, zeros double, ones double, below double"
-SCORES = "id long, n_tokens long, bytes long, bits double"
+SCORES = "id long, key long, n_tokens long, bytes long, bits double"
 
 
-def tree_scores(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
+def text_keys(ids: np.ndarray, words: Words) -> np.ndarray:
+    """A key for each text: its id and the words it has, in any order. Texts with one key have the same word counts."""
+    sums = np.append(np.uint64(0), np.cumsum(mix(words.hashes)))[words.texts]
+    return (mix(ids.astype(np.uint64)) + sums[1:] - sums[:-1]).view(np.int64)
+
+
+def tree_scores(texts: DataFrame, buckets: int, depth: int = DEPTH) -> DataFrame:
     """Learn the tree from the rows marked ``learn`` and score every text: its words and end, bytes and log2 probability.
 
     Every context of up to ``depth`` bytes counts, however rare. A code is a byte with the ``depth`` bytes
@@ -154,7 +159,6 @@ def tree_scores(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
     them and sends each part the probabilities of its codes. Only nodes of shorter contexts, of which there
     are no more than pairs of bytes however long the texts, are summed over the buckets and known to all.
     """
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     top = min(SHARED, depth)
 
     def merge(tagged: list[np.ndarray], numbers: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -206,11 +210,11 @@ def tree_scores(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
     above = codes.groupBy("bucket").applyInArrow(nodes_above, NODES) \
         .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).orderBy("key").toArrow()
     shared = weigh((above["key"].to_numpy().view(np.uint64), *(above[c].to_numpy() for c in ("zeros", "ones", "below"))), range(top))[0]
-    shared = texts.sparkSession.sparkContext.broadcast(shared)
+    shared = texts.sparkSession.sparkContext.broadcast([tuple(level) for level in shared])
 
     def answer(table: pa.Table) -> pa.Table:
         rows, codes, place, levels, _ = branches(table)
-        values, at, out = log2_probability([*shared.value, *levels], codes).astype(np.float32), 0, []
+        values, at, out = log2_probability([*(Level(*level) for level in shared.value), *levels], codes).astype(np.float32), 0, []
         for part, raw, row in zip(table["part"].to_pylist(), table["codes"].to_pylist(), rows):
             out.append((part, 0, b"", b"", b"", raw, squeeze(values[place[at:at + len(row)]])))
             at += len(row)
@@ -232,8 +236,9 @@ def tree_scores(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
             other = np.flatnonzero(known[at] != codes)
             at[other] = np.searchsorted(known, codes[other])
             bits = np.diff(np.append(0.0, np.cumsum(values[at], dtype=float))[begins])
-            out.append((np.frombuffer(ids, np.int64), np.diff(find_words(data, offsets).texts) + 1, np.diff(offsets) + 1, bits))
-        return pa.table([np.concatenate(x) for x in zip(*out)], names=["id", "n_tokens", "bytes", "bits"])
+            ids, words = np.frombuffer(ids, np.int64), find_words(data, offsets, lower=True)
+            out.append((ids, text_keys(ids, words), np.diff(words.texts) + 1, np.diff(offsets) + 1, bits))
+        return pa.table([np.concatenate(x) for x in zip(*out)], names=["id", "key", "n_tokens", "bytes", "bits"])
 
     return packed.where("bucket < 0").union(codes.groupBy("bucket").applyInArrow(answer, PACKED)).groupBy("part").applyInArrow(score, SCORES)
 
@@ -246,15 +251,13 @@ WORD_SUMS = "part long, ids binary, logs binary, known binary"
 WORD_BLOCKS = "bucket long, part long, ids binary, names binary, trained binary, spread binary, texts binary, times binary"
 
 
-def word_frequency_sums(docs: DataFrame) -> DataFrame:
-    """Per id: ``logs`` (sum over its words of log10(c + 1)) and ``n_known`` (words with c > 0).
+def word_frequency_sums(docs: DataFrame, buckets: int) -> DataFrame:
+    """Per key of texts: ``logs`` (sum over their words of log10(c + 1)) and ``n_known`` (words with c > 0).
 
-    ``c`` is the word's count in the documents marked ``learn``. The row with a null id has the number of
+    ``c`` is the word's count in the documents marked ``learn``. The row with a null key has the number of
     words learned from and of different ones. Counts of a word meet in the bucket of its hash, packed with
     the documents that hold it, so one shuffle both counts the words and sends the answer back.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def pack(batches):
         for batch in batches:
             all_ids, learn = batch.column(0).to_numpy(), np.array(batch.column(2).to_pylist(), bool)
@@ -269,12 +272,12 @@ def word_frequency_sums(docs: DataFrame) -> DataFrame:
                 cuts = np.searchsorted(names, [np.uint64(min(i * 2**64 // buckets, 2**64 - 1)) for i in range(buckets)] if buckets else [])
                 cuts = [*cuts.tolist(), len(names)]
                 part = int(mix(all_ids[start:end].astype(np.uint64)).sum().view(np.int64))
-                rows = []
+                keys, rows = text_keys(all_ids[start:end], words), []
                 for b, (x, y) in enumerate(zip(cuts, cuts[1:])):
                     if x < y:
                         inside = slice(borders[x], borders[y])
                         own, texts = np.unique(holder[inside], return_inverse=True)
-                        rows.append((b, part, all_ids[start + own].tobytes(), names[x:y].tobytes(), trained[x:y].tobytes(), spread[x:y].astype(np.int32).tobytes(),
+                        rows.append((b, part, keys[own].tobytes(), names[x:y].tobytes(), trained[x:y].tobytes(), spread[x:y].astype(np.int32).tobytes(),
                                      texts.astype(np.int32).tobytes(), times[inside].astype(np.int32).tobytes()))
                 yield batch_of(rows, WORD_BLOCKS)
 
@@ -299,12 +302,12 @@ def word_frequency_sums(docs: DataFrame) -> DataFrame:
         ids, where = np.unique(np.concatenate([np.zeros(0, np.int64), *[r[0] for r in own]]), return_inverse=True)
         logs, known = (np.bincount(where, np.concatenate([np.zeros(0), *[r[i] for r in own]]), len(ids)) for i in (1, 2))
         logs, known = ([*x.tolist(), *[float(r[i][0]) for r in totals]] for i, x in ((1, logs), (2, known)))
-        return pa.table({"id": pa.array([*ids.tolist(), *[None] * len(totals)], pa.int64()), "logs": pa.array(logs, pa.float64()),
+        return pa.table({"key": pa.array([*ids.tolist(), *[None] * len(totals)], pa.int64()), "logs": pa.array(logs, pa.float64()),
                          "n_known": pa.array([int(x) for x in known], pa.int64())})
 
     return docs.mapInArrow(pack, WORD_BLOCKS).groupBy("bucket").applyInArrow(count, WORD_SUMS) \
-        .groupBy("part").applyInArrow(add_up, "id long, logs double, n_known long") \
-        .groupBy("id").agg(F.sum("logs").alias("logs"), F.sum("n_known").alias("n_known"))
+        .groupBy("part").applyInArrow(add_up, "key long, logs double, n_known long") \
+        .groupBy("key").agg(F.sum("logs").alias("logs"), F.sum("n_known").alias("n_known"))
 
 
 def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH) -> DataFrame:
@@ -315,19 +318,21 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
     probability mixes Krichevsky-Trofimov estimates over the contexts of 0 to ``depth`` bytes, weighted by how well
     they explain the training texts. ``base_score`` is that of single words by add-one frequency.
 
-    Null and empty texts consist of their end. Rows without an id take no part; the words of rows that repeat an
-    id are counted together. An empty table gives no rows; other columns are ignored.
+    Null and empty texts consist of their end. Rows without an id take no part; rows that repeat an
+    id are scored each by its own text. An empty table gives no rows; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")) \
         .where("id IS NOT NULL")
-    sums = materialize(word_frequency_sums(texts))
+    buckets = bucket_count(texts)
+    sums = materialize(word_frequency_sums(texts, buckets))
     ends = texts.where("learn").count()
-    total = sums.where("id IS NULL").first()
+    total = sums.where("key IS NULL").first()
     tokens, distinct = int(total["logs"]) + ends if total else ends, (total["n_known"] if total else 0) + (ends > 0)
-    scored = tree_scores(texts, depth)
-    words = sums.where("id IS NOT NULL").withColumnRenamed("id", "word_id")
-    return scored.join(words, F.col("id") == F.col("word_id"), "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.coalesce("n_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
+    copies = F.count(F.lit(1)).over(Window.partitionBy("key"))  # repeated rows, whose words were summed up together
+    scored = tree_scores(texts, buckets, depth).withColumn("copies", copies)
+    words = sums.select("key", "n_known", "logs").where("key IS NOT NULL")
+    return scored.join(words, "key", "left").withColumn("logs", F.col("logs") / F.col("copies")).select(
+        F.col("id").alias(id_col), "n_tokens", (F.coalesce(F.expr("n_known DIV copies"), F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.coalesce("logs", F.lit(0.0)) + math.log10(ends + 1) - F.col("n_tokens") * math.log10(tokens + distinct + 1)).alias("base_score"),
         (F.col("bits") * math.log10(2)).alias("score"), (-F.col("bits") / F.col("bytes")).alias("bits_per_byte"))

@@ -13,6 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Functions of this module travel to the executors by value, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,6 +23,7 @@ WHITESPACE = np.zeros(256, bool)
 WHITESPACE[[0x20, *range(0x09, 0x0E)]] = True
 SLICE_BYTES = 4 << 20
 HASH_BLOCK_BYTES = 1 << 20
+BYTES_PER_BUCKET = 32 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
@@ -132,3 +135,12 @@ def ramp(lengths: np.ndarray) -> np.ndarray:
     """0, 1, ... for each length in turn: the positions inside consecutive groups of these lengths."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - lengths, lengths)
+
+
+def bucket_count(texts: DataFrame, text_col: str = "text") -> int:
+    """Into how many buckets the words or codes of all texts are dealt: one per shuffle partition, and more where the texts are large.
+
+    A bucket is held in one Python process, so its size must not grow with the table.
+    """
+    size = texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_BUCKET)

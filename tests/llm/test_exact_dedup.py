@@ -34,7 +34,12 @@ def test_drop_copies_keeps_columns_and_odd_names(make_docs):
     docs = make_docs(ROWS).withColumn("kept", F.lit("mine")).withColumn("hash", F.lit(1))
     left = drop_copies(docs)
     assert left.columns == docs.columns
-    assert {r.doc_id for r in left.collect()} == {1, 3, 4, 6, 7, 9, 11, 12}
+    assert {r.doc_id for r in left.collect()} == {None, 1, 3, 4, 6, 7, 9, 11, 12}
+
+
+def test_null_and_repeated_ids_lose_no_text(make_docs):
+    rows = [(None, "x"), (None, "y"), (1, "x"), (5, "x"), (5, "only here")]
+    assert {(r.doc_id, r.text) for r in drop_copies(make_docs(rows)).collect()} == {*rows} - {(5, "x")}
 
 
 def test_empty_table(make_docs):

@@ -1,11 +1,13 @@
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from searchlake.llm.queries import text_scores
 from searchlake.llm.tree_model import EDGE, count_bits, log2_probability, score_texts, weigh
 
 
@@ -105,3 +107,20 @@ def test_odd_tables(make_docs):
     assert score_texts(make_docs([]), F.lit(True)).count() == 0
     row = score_texts(make_docs([(1, "ab")]), F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (2, 0, 0) and row.score == pytest.approx(-24 * math.log10(2))
+
+
+def test_repeated_ids_are_scored_by_their_own_texts(make_docs):
+    rows = [(7, "a b c"), (7, "a b c"), (7, "c c"), (7, None), (8, "a b c")]
+    got = sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 9)) for r in score_texts(make_docs(rows), F.lit(True)).collect())
+    counts = Counter(w for _, t in rows for w in [*(t or "").split(), "end"])
+    total = sum(counts.values()) + len(counts) + 1
+    want = [(i, len(own), len(own), round(sum(math.log10((counts[w] + 1) / total) for w in own), 9)) for i, t in rows for own in [[*(t or "").split(), "end"]]]
+    assert got == sorted(want)
+
+
+def test_every_seventh_document_is_held_out(spark, make_docs, scratch_dir):
+    """The word that only held-out documents have stays unknown to the registered query."""
+    docs = make_docs([(i, "held" if zlib.crc32(str(i).encode()) % 7 == 2 else "learned") for i in range(60)])
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    for r in text_scores(spark, scratch_dir).collect():
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 7 == 2) and r.n_known == (1 if r.held_out else 2)
