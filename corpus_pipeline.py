@@ -34,8 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each tokenized piece in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_path())
+    """The place of each tokenized piece in sequences of 2048 tokens, which follow the training order."""
+    return packing.pack_documents(docs, tokenizer_path(), in_order=True)
 
 
 STAGES = [

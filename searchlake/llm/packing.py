@@ -19,6 +19,7 @@ from searchlake.llm.words import find_words, process_cache, ramp, text_slices
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DOCUMENTS_PER_GROUP = 40_000
+RUNS_PER_TASK = 1 << 10
 KNOWN_WORDS = 1_000_000
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
@@ -123,26 +124,26 @@ class WordTokens:
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
-    """Cut each document's ids, ``end_id`` included, into pieces of at most ``length`` (``PIECES``)."""
+    """Cut each document's ids, ``end_id`` included, into pieces of at most ``length`` (``PIECES``, and the document's ``run``)."""
     def cut(batches):
         cache = process_cache("word tokens")
         if tokenizer not in cache:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             cache[tokenizer] = WordTokens(tokenizer)
         for batch in batches:
-            ids = batch.column(0).to_pylist()
+            ids, runs = batch.column(0).to_pylist(), batch.column(2).to_pylist()
             for first, _, data, offsets in text_slices(batch.column(1)):
                 rows = []
                 for i, tokens in enumerate(cache[tokenizer].encode_texts(data, offsets), first):
                     tokens = np.append(tokens, np.uint32(end_id)).astype("<u4")
                     for piece, start in enumerate(range(0, len(tokens), length)):
                         part = tokens[start:start + length]
-                        rows.append((ids[i], piece, start, len(part), zlib.crc32(part)))
+                        rows.append((ids[i], piece, start, len(part), zlib.crc32(part), runs[i]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                    names=["id", "piece", "start", "length", "ids_crc32"])
+                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()))],
+                    names=["id", "piece", "start", "length", "ids_crc32", "run"])
 
-    return docs.mapInArrow(cut, PIECES)
+    return docs.mapInArrow(cut, PIECES + ", run long")
 
 
 class OpenBins:
@@ -196,7 +197,7 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0, id_col: str = "doc_id",
-                   text_col: str = "text", documents_per_group: int = DOCUMENTS_PER_GROUP) -> DataFrame:
+                   text_col: str = "text", documents_per_group: int = DOCUMENTS_PER_GROUP, in_order: bool = False) -> DataFrame:
     """Tokenize documents and pack them into few sequences of at most ``length`` tokens.
 
     One row per piece: the id, piece, start (the document's tokens before it), length, ids_crc32,
@@ -205,13 +206,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
 
     Pieces are dealt at random into groups of bounded size, and each group is packed by best-fit
     decreasing. A group of tens of thousands of pieces fills its sequences but for the last few,
-    so more groups cost next to nothing.
+    so more groups cost next to nothing. With ``in_order``, a group is a run of consecutive documents instead, so that
+    sequences keep the order in which a table was written, but for the places inside a group.
 
     Null and empty texts are one end token. Rows that repeat an id are packed each; an empty table
     gives no rows; other columns are ignored.
     """
-    groups = docs.count() // documents_per_group + 1
-    pieces = tokenized_pieces(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col)), tokenizer, length, end_id)
+    size = docs.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0)).alias("bytes")).first()
+    groups = max(size["rows"], size["bytes"] // length) // documents_per_group + 1  # a piece has a byte for each token at least
+    place = F.monotonically_increasing_id()  # the number of the task, and the place in it in the low 33 bits
+    run = F.shiftright(place, 33) * RUNS_PER_TASK + F.floor(place.bitwiseAND(F.lit((1 << 33) - 1)) / documents_per_group)
+    pieces = tokenized_pieces(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col), run.alias("run")), tokenizer, length, end_id)
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("id", "ascending"), ("piece", "ascending")])
@@ -220,6 +225,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
         return table.drop_columns(["group"]).append_column("sequence_id", pa.array([base + b for b in bins], pa.int64())) \
             .append_column("offset", pa.array(offsets, pa.int64()))
 
-    group = F.pmod(F.xxhash64("id", "piece"), F.lit(groups))
-    packed = pieces.withColumn("group", group).groupBy("group").applyInArrow(pack, PIECES + ", sequence_id long, offset long")
+    group = F.col("run") if in_order else F.pmod(F.xxhash64("id", "piece"), F.lit(groups))
+    packed = pieces.withColumn("group", group).drop("run").groupBy("group").applyInArrow(pack, PIECES + ", sequence_id long, offset long")
     return packed.withColumnRenamed("id", id_col)

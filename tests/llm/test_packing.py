@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from searchlake.llm.packing import WordTokens, best_fit, pack_documents
 from searchlake.llm.words import text_slices
@@ -71,3 +72,12 @@ def test_pieces_are_whole_and_gapless(make_docs, tokenizer):
 def test_empty_table_and_repeated_rows(make_docs, tokenizer):
     assert pack_documents(make_docs([]), tokenizer).count() == 0
     assert pack_documents(make_docs([(1, "a"), (1, "a")]), tokenizer).count() == 2
+
+
+def test_sequences_follow_the_order_of_the_table(make_docs, tokenizer):
+    docs = make_docs([(i, "a few words here") for i in range(3000)]).coalesce(1)
+    rows = pack_documents(docs.withColumn("run", F.lit("x")), tokenizer, in_order=True, documents_per_group=1000).collect()
+    runs = {}
+    for r in rows:
+        runs.setdefault(r.sequence_id >> 32, []).append(r.doc_id)
+    assert [(min(own), max(own)) for _, own in sorted(runs.items())] == [(0, 999), (1000, 1999), (2000, 2999)]

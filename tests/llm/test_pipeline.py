@@ -23,3 +23,8 @@ def test_stages_keep_clean_documents_and_columns(spark, make_docs, tokenizer, sc
     assert set(left[3]) <= set(left[2]) and max(left[3].count(i) for i in left[3]) == 2
     packed = run(spark, scratch_dir)
     assert {r.doc_id for r in packed.collect()} == set(left[3])
+
+
+def test_empty_table(spark, make_docs, tokenizer, scratch_dir):
+    make_docs([]).write.parquet(f"{scratch_dir}/documents.parquet")
+    assert run(spark, scratch_dir).count() == 0
