@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.session import write_out
+from searchlake.session import materialize
 
 #: Runs of white space that differ from one single space.
 LONG_GAPS = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
@@ -48,7 +48,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Rows without an id stay. Of rows that repeat an id, only those with a copied text go.
     """
-    dropped = write_out(group_copies(docs, id_col, text_col).where(~F.col("kept") & F.col(id_col).isNotNull())
-                        .select(F.col(id_col).alias("dropped_id"), F.col("text_sha256").alias("dropped_text")), "copies")
+    dropped = materialize(group_copies(docs, id_col, text_col).where(~F.col("kept") & F.col(id_col).isNotNull())
+                        .select(F.col(id_col).alias("dropped_id"), F.col("text_sha256").alias("dropped_text")))
     same = (docs[id_col] == dropped["dropped_id"]) & (F.sha2(normalized(docs[text_col]), 256) == dropped["dropped_text"])
     return docs.join(dropped, same, "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from searchlake.llm.components import components
 from searchlake.llm.words import find_words, mix, ngram_hashes, text_slices
-from searchlake.session import materialize, write_out
+from searchlake.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -23,7 +23,7 @@ FRAGMENTS = 8
 #: Where each fragment of the n-gram order but the first begins.
 BORDERS = np.array([i * 2**64 // FRAGMENTS for i in range(1, FRAGMENTS)], np.uint64)
 #: Members of a family that one task compares with as many others, and members of small families that share a cell.
-DOCUMENTS_PER_BLOCK = 128
+DOCUMENTS_PER_BLOCK = 512
 DOCUMENTS_PER_CELL = 1024
 BYTES_PER_BATCH = 16 << 20
 SALTS = np.array([3, 5, 7], np.uint64)
@@ -111,14 +111,17 @@ def fragment_overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> tuple[
     return np.concatenate(pairs), np.concatenate(counts)
 
 
-def link_pairs(ids: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray, counts: np.ndarray,
+def link_pairs(ids: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, fragments: list[tuple[np.ndarray, np.ndarray]],
                percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the links among members, from the partial overlaps of all fragments.
 
     ``left`` and ``right`` are places in ``ids``; the overlaps are summed per pair before the exact threshold.
     """
-    pairs, inverse = np.unique(pairs, return_inverse=True)
-    overlap = np.bincount(inverse, counts, len(pairs)).astype(np.int64)
+    total = np.zeros(len(left) * len(right), np.int64)
+    for pairs, counts in fragments:
+        total[pairs] += counts
+    pairs = np.flatnonzero(total)
+    overlap = total[pairs]
     a, b = left[pairs // len(right)], right[pairs % len(right)]
     close = (100 * overlap >= percent * (sizes[a] + sizes[b] - overlap)) & (a != b)
     root = list(range(len(ids)))
@@ -159,29 +162,37 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     summaries = materialize(set_summaries(texts, n))
     set_key = ["key", "check", "size"]
     sets = materialize(summaries.where("size > 0").groupBy(*set_key).agg(F.min("id").alias("first")))
-    families = find_families(texts, sets, n, percent)
-    merged = components(family_links(texts, families, n, percent))
+    open_texts = find_open_texts(texts, sets, n, percent)
+    merged = components(family_links(open_texts, find_families(open_texts, n, percent), n, percent))
     return (
         summaries.join(sets, set_key, "left").join(merged, F.col("first") == F.col("node"), "left")
         .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component_id"))
     )
 
 
-def find_families(texts: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
-    """``id`` and ``family`` of the documents that may have a partner; partners are in the same family."""
+def find_open_texts(texts: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """``id``, ``text`` and ``needed`` (the least overlap with a partner) of the documents that the first fragment does not rule out.
+
+    They are written once, so that later steps shuffle these few texts instead of all.
+    """
     alone = ngram_rows(texts, n, early=True).groupBy("gram").agg(F.min("id").alias("key"), F.max("id").alias("last")) \
         .where(F.col("key") == F.col("last")).groupBy("key").agg(F.count(F.lit(1)).alias("alone"))
     spare = F.col("size") - least_overlap(F.col("size"), percent)
-    open_sets = write_out(
+    open_sets = (
         sets.join(alone, "key", "left").where(F.coalesce("alone", F.lit(0)) <= spare)
-        .select(F.col("first").alias("open_id"), least_overlap(F.col("size"), percent).alias("needed")), "open-sets")
-    grams = ngram_rows(texts.join(open_sets, F.col("id") == F.col("open_id"), "left_semi"), n)
+        .select(F.col("first").alias("open_id"), least_overlap(F.col("size"), percent).alias("needed")))
+    return materialize(texts.join(open_sets, F.col("id") == F.col("open_id")).select("id", "text", "needed"))
+
+
+def find_families(open_texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """``id`` and ``family`` of the documents that may have a partner; partners are in the same family."""
+    grams = ngram_rows(open_texts.select("id", "text"), n)
     counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
     own = Window.partitionBy("id")
     place = F.row_number().over(own.orderBy("owners", "gram"))
     prefix = materialize(
         grams.join(counts, "gram").withColumn("place", place).withColumn("common", F.count(F.lit(1)).over(own))
-        .join(open_sets, F.col("id") == F.col("open_id")).where("place <= common - needed + 1").select("id", "gram"))
+        .join(open_texts.select("id", "needed").distinct(), "id").where("place <= common - needed + 1").select("id", "gram"))
     heads = prefix.groupBy("gram").agg(F.min("id").alias("head"))
     members = materialize(components(prefix.join(heads, "gram").select(F.col("id").alias("a"), F.col("head").alias("b"))))
     return members.select(F.col("node").alias("id"), F.col("component").alias("family")) \
@@ -197,8 +208,8 @@ def family_links(texts: DataFrame, families: DataFrame, n: int, percent: int) ->
     """
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / DOCUMENTS_PER_BLOCK).alias("blocks"))
     shared_cells = families.count() // DOCUMENTS_PER_CELL + 1
-    placed = write_out(families.join(sizes, "family").select(
-        F.col("id").alias("member"), "family", "blocks", F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")).alias("block")), "families")
+    placed = materialize(families.join(sizes, "family").select(
+        F.col("id").alias("member"), "family", "blocks", F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")).alias("block")))
 
     def deal(batches):
         for batch in batches:
@@ -234,7 +245,7 @@ def family_links(texts: DataFrame, families: DataFrame, n: int, percent: int) ->
             if len(left) and len(right):
                 pairs, counts = fragment_overlaps([grams[a + i] for i in left], [grams[a + i] for i in right])
                 about = [x.astype(np.int64).tobytes() if fragment == 0 else b"" for x in (ids[a:b], sizes[a:b], left, right)]
-                out.append((cell, family[a], low[a], high[a], *about, pairs.astype(np.int64).tobytes(), counts.astype(np.int64).tobytes()))
+                out.append((cell, family[a], low[a], high[a], *about, pairs.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes()))
         return pa.Table.from_batches([batch_of(out, OVERLAPS)])
 
     def link(table: pa.Table) -> pa.Table:
@@ -245,7 +256,7 @@ def family_links(texts: DataFrame, families: DataFrame, n: int, percent: int) ->
         for rows in groups.values():
             about = next(r for r in rows if r["ids"])
             numbers = [np.frombuffer(about[c], np.int64) for c in ("ids", "sizes", "left", "right")]
-            found += link_pairs(*numbers, *(np.frombuffer(b"".join(r[c] for r in rows), np.int64) for c in ("pairs", "counts")), percent)
+            found += link_pairs(*numbers, [(np.frombuffer(r["pairs"], np.int32), np.frombuffer(r["counts"], np.int32)) for r in rows], percent)
         return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     dealt = texts.join(placed, F.col("id") == F.col("member")).select("id", "text", "family", "blocks", "block").mapInArrow(deal, DEALT)
@@ -254,6 +265,6 @@ def family_links(texts: DataFrame, families: DataFrame, n: int, percent: int) ->
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without those that a similar document with a smaller id stands for; all columns stay."""
-    dropped = write_out(near_duplicates(docs, n, percent, id_col, text_col).where(F.col(id_col) != F.col("component_id"))
-                        .select(F.col(id_col).alias("dropped_id")), "near-copies")
+    dropped = materialize(near_duplicates(docs, n, percent, id_col, text_col).where(F.col(id_col) != F.col("component_id"))
+                        .select(F.col(id_col).alias("dropped_id")))
     return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
