@@ -24,8 +24,8 @@ FRAGMENTS = 8
 BORDERS = np.array([i * 2**64 // FRAGMENTS for i in range(1, FRAGMENTS)], np.uint64)
 #: Members of a family that one task compares with as many others, and members of small families that share a cell.
 DOCUMENTS_PER_BLOCK = 512
-DOCUMENTS_PER_CELL = 1024
-BYTES_PER_BATCH = 16 << 20
+DOCUMENTS_PER_CELL = 256
+BYTES_PER_BATCH = 4 << 20
 SALTS = np.array([3, 5, 7], np.uint64)
 DEALT = "cell long, fragment long, family long, low long, high long, block long, id long, size long, grams binary"
 OVERLAPS = "cell long, family long, low long, high long, ids binary, sizes binary, left binary, right binary, pairs binary, counts binary"

@@ -21,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DOCUMENTS_PER_GROUP = 40_000
 RUNS_PER_TASK = 1 << 10
 KNOWN_WORDS = 1_000_000
+SLICE_BYTES = 2 << 20  # finding words takes about 40 times as much memory
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -132,7 +133,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int)
             cache[tokenizer] = WordTokens(tokenizer)
         for batch in batches:
             ids, runs = batch.column(0).to_pylist(), batch.column(2).to_pylist()
-            for first, _, data, offsets in text_slices(batch.column(1)):
+            for first, _, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 rows = []
                 for i, tokens in enumerate(cache[tokenizer].encode_texts(data, offsets), first):
                     tokens = np.append(tokens, np.uint32(end_id)).astype("<u4")

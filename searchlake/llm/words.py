@@ -59,6 +59,7 @@ def process_cache(name: str) -> dict:
     if name != "powers":  # small, and shared by all
         for other in caches.keys() - {name, "powers"}:
             del caches[other]
+            pa.default_memory_pool().release_unused()
     return caches.setdefault(name, {})
 
 
