@@ -22,6 +22,7 @@ DEFAULT_CONF = {
 }
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 512 * 1024 * 1024
 
@@ -116,20 +117,16 @@ def spread_for_python(df, *cols):
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
 
-    Used where an expensive intermediate (for example Python-parsed cards) feeds several branches.
+    Used where an expensive intermediate (for example Python-parsed cards) feeds several branches. The shuffle files behind it
+    are no longer needed then and are removed at once, so a job of many steps takes the disk of its largest step only.
     """
     spark = df.sparkSession
     root = shared_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{root}/searchlake/checkpoints")
-    return df.checkpoint(eager=True)
-
-
-def write_out(df, label: str):
-    """Write ``df`` as Parquet to a new folder under the shared root and read it back.
-
-    Spark then knows its real size: a join with it becomes a broadcast where it is small, and a shuffle where it is not.
-    """
-    folder = run_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a new query, planned under this setting
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
