@@ -76,6 +76,7 @@ JOBS = {
     "enrich_locations_exact": locations.enrich_locations_exact,
     "enrich_locations_fuzzy": locations.enrich_locations_fuzzy,
     "location_match_audit": locations.location_match_audit,
+    "find_hotel_ratings": locations.find_hotel_ratings,
     "rating_summary_by_state": locations.rating_summary_by_state,
     # across sources
     "competing_search_pages": crossings.competing_search_pages,

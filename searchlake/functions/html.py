@@ -88,12 +88,22 @@ def first_card(html: str | None) -> tuple[str | None, str | None]:
         return None, None
     name, open_end = found
     card, _ = _inner(html, name, open_end, len(html))
-    name_found = _first_with_classes(card, NAME_CLASSES)
-    if name_found is None:
-        return card, None
-    tag, name_open_end = name_found
-    card_name, _ = _inner(card, tag, name_open_end, len(card))
-    return card, card_name
+    return card, _card_name(card)
+
+
+def _card_name(card: str) -> str | None:
+    found = _first_with_classes(card, NAME_CLASSES)
+    return _inner(card, *found, len(card))[0] if found else None
+
+
+def all_cards(html: str | None) -> list[tuple[int, str, str | None]]:
+    """(start, card inner HTML, card name inner HTML) of every card of a page, in document order; cards may lie inside others."""
+    cards = []
+    for is_end, name, attrs, start, open_end in _tags(html or ""):
+        if not is_end and set(CARD_CLASS) <= _classes(attrs):
+            card, _ = _inner(html, name, open_end, len(html))
+            cards.append((start, card, _card_name(card)))
+    return cards
 
 
 CARD_TYPE = T.StructType([T.StructField("card_html", T.StringType()), T.StructField("card_name", T.StringType())])
@@ -108,3 +118,14 @@ def _cards_udf(html: pd.Series) -> pd.DataFrame:
 def result_card(html) -> Column:
     """Struct (card_html, card_name) of the first result card of each page."""
     return _cards_udf(html)
+
+
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), *CARD_TYPE.fields])))
+def _all_cards_udf(html: pd.Series) -> pd.Series:
+    names = ("start", *CARD_TYPE.names)
+    return pd.Series([[dict(zip(names, c)) for c in all_cards(h if isinstance(h, str) else None)] for h in html], dtype=object)
+
+
+def result_cards(html) -> Column:
+    """Array of structs (start, card_html, card_name) of all result cards of each page."""
+    return _all_cards_udf(html)

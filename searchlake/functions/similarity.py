@@ -110,6 +110,11 @@ def _scores_udf(left: pd.Series, right: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["ratio", "partial_ratio", "token_sort_ratio", "token_set_ratio"], dtype="int32")
 
 
+@F.pandas_udf(T.IntegerType())
+def _ratio_udf(left: pd.Series, right: pd.Series) -> pd.Series:
+    return pd.Series([ratio(_none(a), _none(b)) for a, b in zip(left, right)], dtype="int32")
+
+
 @F.pandas_udf(T.IntegerType())
 def _best_token_set_udf(text: pd.Series, terms: pd.Series) -> pd.Series:
     out = []
@@ -130,6 +135,11 @@ def similarity_scores(left, right) -> Column:
     return _scores_udf(left, right)
 
 
+def similarity_ratio(left, right) -> Column:
+    """The ``ratio`` of two string columns."""
+    return _ratio_udf(left, right)
+
+
 def best_token_set_ratio(text, terms) -> Column:
     """Highest token_set_ratio of any lower-cased term against the lower-cased text; 0 without terms."""
     return _best_token_set_udf(text, terms)

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlake.functions.html import result_card
+from searchlake.functions.html import result_card, result_cards
 from searchlake.functions.rating import diamond_rating
 from searchlake.functions.similarity import similarity_scores
+from searchlake.operators.name_search import best_names, sorted_words
 from searchlake.session import spread_for_python
 from searchlake.functions.text import ascii_only, clean_name, has_non_ascii, percent_encode
 
@@ -79,6 +80,34 @@ def ratings(cards: DataFrame) -> DataFrame:
     return cards.select("location_id", "page_id", diamond_rating("card_html").alias("rating"))
 
 
+def named_cards(pages: DataFrame) -> DataFrame:
+    """Every named card of every page, with its award and the sorted words of its name; the markup is left behind."""
+    cards = pages.select("page_id", "location_id", "fetched_at", F.inline(result_cards("html"))).where(F.col("card_name").isNotNull())
+    return cards.select("page_id", "location_id", "fetched_at", "start", "card_name", diamond_rating("card_html").alias("rating"),
+                        sorted_words("card_name").alias("key"))
+
+
+def best_cards(roster: DataFrame, cards: DataFrame, threshold: int = MATCH_THRESHOLD) -> DataFrame:
+    """Each location's most similar card among :func:`named_cards`, if it scores above the threshold.
+
+    The score is the higher token_sort_ratio of the raw and the clean hotel name. Ties go to cards on the location's own pages, then
+    to the latest page, the greatest page_id and the card that starts first. Cards of one name are first reduced to the best one
+    per location and the best of all, so a name on very many pages is joined as one row.
+    """
+    forms = F.array(sorted_words("hotel_name"), sorted_words(clean_name("hotel_name")))
+    names = roster.select(F.col("location_id").alias("id"), F.explode(forms).alias("key")).where("key <> ''")
+    matches = best_names(names, cards.select("key"), threshold + 1)
+    card = F.struct("fetched_at", "page_id", (-F.col("start")).alias("place"), "card_name", "rating")
+    own = cards.groupBy(F.col("key").alias("other"), F.col("location_id").alias("id")).agg(F.max(card).alias("own"))
+    latest = own.groupBy("other").agg(F.max("own").alias("latest"))
+    best = F.max(F.struct(F.col("own").isNotNull().alias("is_own"), F.coalesce("own", "latest").alias("card")))
+    return (
+        matches.join(latest, "other").join(own, ["other", "id"], "left")
+        .groupBy(F.col("id").alias("location_id"), "score").agg(best.alias("best"))
+        .select("location_id", "best.card.page_id", "best.card.card_name", "score", "best.card.rating")
+    )
+
+
 def name_pairs(roster: DataFrame, cards: DataFrame) -> DataFrame:
     """(location_id, name_form, name, card_name) for both name forms of every carded location."""
     names = roster.select("location_id", "hotel_name", clean_name("hotel_name").alias("clean_name"))

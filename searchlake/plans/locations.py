@@ -70,6 +70,11 @@ def location_match_audit(spark: SparkSession, root: str) -> DataFrame:
                            loc.best_scores(similarity))
 
 
+def find_hotel_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each roster hotel's most similar result card on any stored page, with its diamond award."""
+    return loc.best_cards(_roster(spark, root), materialize(loc.named_cards(read_table(spark, root, RESULT_PAGES))))
+
+
 def rating_summary_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Number of rated roster locations per state, category and award."""
     return loc.rating_summary(_roster(spark, root), location_ratings(spark, root))
