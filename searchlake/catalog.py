@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from searchlake.plans import crossings, keywords, loads, locations, nightly, registry, responses, search, traffic
+from searchlake.plans import crossings, keywords, landing, loads, locations, nightly, registry, responses, search, traffic
 from searchlake.streaming import jobs as streams
 
 JOBS = {
@@ -66,6 +66,7 @@ JOBS = {
     "sync_traffic_reports": loads.sync_traffic_reports,
     "sync_keyword_ranks": loads.sync_keyword_ranks,
     "sync_keyword_groups": loads.sync_keyword_groups,
+    "nightly_response_loads": landing.nightly_response_loads,
     # locations
     "clean_location_names": locations.clean_location_names,
     "validate_location_roster": locations.validate_location_roster,
