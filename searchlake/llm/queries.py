@@ -61,7 +61,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = run_folder(spark, "archive")
     warc.write_archive(warc.mark_revisits(read_table(spark, tables_dir, "pages")), archive)
     return warc.read_archive(spark, archive).select(
-        F.col("name").cast("long").alias("page_id"), "payload_bytes",
+        F.col("name").try_cast("long").alias("page_id"), "payload_bytes",
         F.coalesce(F.sha2("payload", 256), F.regexp_replace("digest", "^sha256:", "")).alias("payload_digest"),
         F.col("type").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"))
 

@@ -47,7 +47,7 @@ def test_pages_survive_the_archive(spark, scratch_dir):
 
 def test_missing_and_short_segments_are_reported(spark, scratch_dir):
     write_archive(mark_revisits(spark.createDataFrame([(1, "u", "x" * 5000), (2, "u", "y" * 5000)], SCHEMA)), f"{scratch_dir}/a", segment_bytes=1000)
-    lines = spark.read.option("lineSep", "\r\n\r\nWARC/1.").text(f"{scratch_dir}/a").where(~F.col("value").contains("<1/3>"))
+    lines = spark.read.option("lineSep", "\r\n\r\nWARC/1.").text(f"{scratch_dir}/a").where(~F.col("value").contains("<urn:page:1/3>"))
     lines.select(F.concat(F.lit("WARC/1."), F.regexp_replace("value", r"^WARC/1\.", ""))).coalesce(1).write.option("lineSep", "\r\n\r\n").text(f"{scratch_dir}/b")
     got = {r.name: (r.payload_bytes, r.payload) for r in read_archive(spark, f"{scratch_dir}/b").collect()}
     assert got == {"1": (None, None), "2": (5000, b"y" * 5000)}
@@ -63,3 +63,25 @@ def test_archive_job_on_a_table(spark, scratch_dir):
 def test_no_pages(spark, scratch_dir):
     write_archive(mark_revisits(spark.createDataFrame([], SCHEMA)), f"{scratch_dir}/a")
     assert read_archive(spark, f"{scratch_dir}/a").count() == 0
+
+
+def test_records_have_the_required_fields(spark, scratch_dir):
+    write_archive(mark_revisits(spark.createDataFrame(pages(), SCHEMA)), f"{scratch_dir}/a", segment_bytes=1000)
+    raw = [("WARC/1." + r.value.removeprefix("WARC/1.")) for r in spark.read.option("lineSep", NEXT_RECORD).text(f"{scratch_dir}/a").collect() if r.value.strip()]
+    kinds = set()
+    for text in raw:
+        fields = dict(line.split(": ", 1) for line in text.split("\r\n\r\n")[0].split("\r\n")[1:])
+        kinds.add(fields["WARC-Type"])
+        assert fields["WARC-Record-ID"].startswith("<urn:") and fields["WARC-Date"].endswith("Z") and int(fields["Content-Length"]) > 0
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+        assert ("Content-Type" in fields) == (fields["WARC-Type"] != "continuation")
+    assert kinds == {"response", "revisit", "continuation"}
+
+
+def test_repeated_and_null_ids_and_clashing_columns(spark, scratch_dir):
+    rows = [(1, "u", "x" * 5000, "a"), (1, "u", "y" * 4000, "b"), (1, "u", "x" * 5000, "c"), (None, "u", "z" * 3000, "d"), (2, None, "y" * 4000, "e")]
+    table = spark.createDataFrame(rows, SCHEMA + ", name string").withColumns({c: F.lit(1) for c in ("id", "payload", "digest", "first", "n", "refers_to")})
+    write_archive(mark_revisits(table), f"{scratch_dir}/a", segment_bytes=1000)
+    got = sorted((r.name, r.type, r.payload_bytes, r.refers_to or "", bytes(r.payload or b"")[:1]) for r in read_archive(spark, f"{scratch_dir}/a").collect())
+    assert got == [("1", "response", 4000, "", b"y"), ("1", "response", 5000, "", b"x"), ("1", "response", 5000, "", b"x"),
+                   ("2", "revisit", 4000, "1", b""), ("null", "response", 3000, "", b"z")]
