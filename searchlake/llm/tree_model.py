@@ -24,6 +24,8 @@ SHARED = 3
 PART_BYTES = 1 << 25  # the longer a part, the fewer different codes it has for its length
 EDGE = 0xFF  # never part of UTF-8: stands before each text and ends it
 SLOT_BITS = 21
+RECENT = 4
+PRIOR = 8.0  # occurrences in the text that weigh as much as all texts learned from
 BYTES_AT_ONCE = 1 << 20  # each byte takes up to about 80 bytes of memory while it is counted or scored
 
 
@@ -102,7 +104,8 @@ def weigh(nodes: tuple, depths: range) -> tuple[list[Level], tuple]:
         if below is not None:
             weighted = np.logaddexp(block, below) - math.log(2)
             stop = np.exp(block - math.log(2) - weighted)
-        levels.insert(0, Level(keys, kt_one(zeros, ones).astype(np.float32), stop.astype(np.float32)))
+        # Single precision would make a bit that was the same 2**24 times certain, and a text with the other bit impossible.
+        levels.insert(0, Level(keys, kt_one(zeros, ones), stop.astype(np.float32)))
         if depth:
             keys, place = np.unique((low_bytes(keys >> np.uint64(8), depth - 1) << np.uint64(8)) | low_bytes(keys, 1), return_inverse=True)
             zeros, ones, below = (np.bincount(place, x, len(keys)).astype(float) for x in (zeros, ones, weighted))
@@ -127,6 +130,25 @@ def byte_codes(data: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.nd
     return codes[keep], begins
 
 
+def earlier(keys: np.ndarray) -> np.ndarray:
+    """How often each key stands before its own place."""
+    order = np.argsort(keys, kind="stable")
+    new = np.append(True, keys[order[1:]] != keys[order[:-1]])[:len(keys)]
+    places, out = np.arange(len(keys)), np.empty(len(keys), np.int64)
+    out[order] = places - np.maximum.accumulate(np.where(new, places, 0))
+    return out
+
+
+def adapt(bits: np.ndarray, codes: np.ndarray, begins: np.ndarray, recent: int) -> np.ndarray:
+    """Log2 probabilities of the bytes of texts, once each text has also taught what followed the same ``recent`` bytes in it so far.
+
+    So a name or a pattern that only one text has is spelled out once, not each time it returns.
+    """
+    text = np.repeat(np.arange(len(begins) - 1, dtype=np.uint64), np.diff(begins)) << np.uint64(8 * recent + 8)
+    code = text | low_bytes(codes, recent + 1)
+    return np.log2((earlier(code) + PRIOR * np.exp2(bits)) / (earlier(code >> np.uint64(8)) + PRIOR))
+
+
 def squeeze(x: np.ndarray) -> bytes:
     """Compress numbers; their bytes of equal weight stand together, as they are alike."""
     raw = x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
@@ -235,7 +257,8 @@ def tree_scores(texts: DataFrame, buckets: int, depth: int = DEPTH) -> DataFrame
             at = slot_of[slots(codes)]
             other = np.flatnonzero(known[at] != codes)
             at[other] = np.searchsorted(known, codes[other])
-            bits = np.diff(np.append(0.0, np.cumsum(values[at], dtype=float))[begins])
+            adapted = adapt(values[at].astype(float), codes, begins, min(RECENT, depth))
+            bits = np.diff(np.append(0.0, np.cumsum(adapted))[begins])
             ids, words = np.frombuffer(ids, np.int64), find_words(data, offsets, lower=True)
             out.append((ids, text_keys(ids, words), np.diff(words.texts) + 1, np.diff(offsets) + 1, bits))
         return pa.table([np.concatenate(x) for x in zip(*out)], names=["id", "key", "n_tokens", "bytes", "bits"])
@@ -316,7 +339,7 @@ def score_texts(docs: DataFrame, learn, id_col: str = "doc_id", text_col: str =
     Columns: the id, n_tokens (words and one end), n_known, train_tokens, base_score, score and
     bits_per_byte (the code length). A-Z count as a-z. Each byte is coded as eight bits; each bit's
     probability mixes Krichevsky-Trofimov estimates over the contexts of 0 to ``depth`` bytes, weighted by how well
-    they explain the training texts. ``base_score`` is that of single words by add-one frequency.
+    they explain the training texts. What a text itself has shown up to a byte counts, too. ``base_score`` is that of single words by add-one frequency.
 
     Null and empty texts consist of their end. Rows without an id take no part; rows that repeat an
     id are scored each by its own text. An empty table gives no rows; other columns are ignored.

@@ -16,7 +16,7 @@ def low(text):
 
 
 def weighted_tree(texts, depth):
-    """Plain recursive context-tree weighting over (context, bits so far); returns the log2 probability of a text."""
+    """Plain recursive context-tree weighting over (context, bits so far), then over the text so far; returns the log2 probability of a text."""
     bits = []
     for text in texts:
         stream = bytes([EDGE] * depth) + low(text) + bytes([EDGE])
@@ -44,12 +44,16 @@ def weighted_tree(texts, depth):
     base = total(bits)
 
     def score(text):
-        stream, out = bytes([EDGE] * depth) + low(text) + bytes([EDGE]), 0.0
+        stream, out, seen = bytes([EDGE] * depth) + low(text) + bytes([EDGE]), 0.0, []
         for i in range(depth, len(stream)):
+            learned = 0.0
             for j in range(8):
                 node, bit = 1 << j | stream[i] >> 8 - j, stream[i] >> 7 - j & 1
                 some, before = base.get(node, ([], 0.0))
-                out += block([*some, (stream[i - depth:i], node, bit)], 0) - before
+                learned += block([*some, (stream[i - depth:i], node, bit)], 0) - before
+            followed = [b for context, b in seen if context == stream[i - depth:i]]
+            out += math.log((followed.count(stream[i]) + 8 * math.exp(learned)) / (len(followed) + 8))
+            seen.append((stream[i - depth:i], stream[i]))
         return out / math.log(2)
 
     return score
@@ -71,6 +75,25 @@ def test_rare_contexts_count_in_long_texts(make_docs):
     assert got[2] == got[1] > got[3] + 3
 
 
+def test_words_of_one_text_are_learned_from_it(make_docs):
+    """Made-up words that no other text has are spelled out a few times, not 300 times: a text that repeats them stays near its word frequencies."""
+    rng = random.Random(2)
+
+    def text(letters):
+        words = ["".join(rng.choice(letters) for _ in range(9)) for _ in range(6)]
+        return " ".join(rng.choice(words) for _ in range(300))
+
+    rows = [(i, text("abcdefgh")) for i in range(20)] + [(30, text("mnopqrst"))]
+    held_out = score_texts(make_docs(rows), F.col("doc_id") < 30).where("doc_id = 30").first()
+    assert held_out.n_known == 1 and held_out.score > 1.5 * held_out.base_score
+
+
+def test_bits_that_never_change_stay_uncertain():
+    """After 2**26 equal bytes another one is improbable, not impossible."""
+    levels, _ = weigh(count_bits(np.array([255], np.uint64), np.array([2**26])), range(1))
+    assert np.isfinite(log2_probability(levels, np.arange(256, dtype=np.uint64))).all()
+
+
 def test_probabilities_of_all_next_bytes_sum_to_one():
     rng = np.random.default_rng(1)
     full = rng.integers(97, 101, (3000, 3)).astype(np.uint64)
