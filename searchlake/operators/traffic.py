@@ -23,6 +23,7 @@ from searchlake.operators.filters import after_earliest
 METRICS = ("sessions", "bounces", "pageviews", "goalCompletionsAll", "transactions", "transactionRevenue",
            "timeOnPage")
 NO_VALUE = "0"
+HITS_PER_TASK = 250_000  # a task holds its hits several times: without copies, in order and by session
 
 
 def dedupe_hits(hits: DataFrame) -> DataFrame:
@@ -66,13 +67,14 @@ def session_hits(hits: DataFrame, after: DataFrame | None = None) -> DataFrame:
     The dedup, the session window and the per-session aggregation all reuse this one
     partitioning. With ``after`` (client_id, after_day), only sessions having a hit on a UTC
     day after the client's ``after_day`` are kept, whole, so sessions crossing midnight keep
-    their earlier hits.
+    their earlier hits. The more hits there are, the more partitions they get, so that one task's share stays the same.
     """
     if after is not None:
         hits = recent_sessions(hits, after)
+    partitions = max(hits.sparkSession.sparkContext.defaultParallelism, hits.count() // HITS_PER_TASK + 1)
     return dedupe_hits(
         hits.select("hit_id", "client_id", "session_id", "hit_ts", "hit_type", "page_path", "device_category",
-                    "source", "medium", "revenue").repartition("client_id", "session_id"))
+                    "source", "medium", "revenue").repartition(partitions, "client_id", "session_id"))
 
 
 def recent_sessions(hits: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from searchlake.operators import keywords as kw
 from searchlake.operators import locations as loc
-from searchlake.operators import periods, registry as reg
+from searchlake.operators import periods, registry as reg, traffic
 from searchlake.operators.traffic import traffic_report
 from searchlake.sources import responses as rs
 
@@ -284,3 +284,12 @@ def test_paginate_splits_a_hot_group_over_tasks(spark):
     others = {(r["client_id"], r["day"]): (r["row_number"], r["page_index"], r["start_row"]) for r in out
               if r["page"] in ("/only", "/x")}
     assert others == {(2, D(2024, 1, 1)): (0, 0, 0), (1, D(2024, 1, 2)): (0, 0, 0)}
+
+
+def test_tasks_of_traffic_reports_have_a_bounded_share_of_hits(spark, monkeypatch):
+    monkeypatch.setattr(traffic, "HITS_PER_TASK", 10)
+    hits = spark.range(400).selectExpr(
+        "id AS hit_id", "id DIV 2 % 5 AS client_id", "concat('s', id DIV 2) AS session_id", "timestamp_seconds(id) AS hit_ts", "'pageview' AS hit_type",
+        "'/' AS page_path", "'desktop' AS device_category", "'a' AS source", "'b' AS medium", "0.0 AS revenue")
+    shares = traffic.session_hits(hits).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r[1] for r in shares) == 400 and max(r[1] for r in shares) < 60
